@@ -1,6 +1,4 @@
-"""Ways to keep Spark from evaluating a costly expression more than once per row."""
-
-from collections.abc import Callable
+"""Keeping Spark from evaluating a costly expression more than once per row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +11,3 @@ def once(value: Column) -> Column:
     same text two or three times. It never does that with the output of a generator.
     """
     return F.explode(F.array(value))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed a single time however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]

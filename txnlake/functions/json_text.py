@@ -6,10 +6,10 @@ Spark's parsers stop after the first value and ignore whatever follows it. The d
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.evaluation import let
+from txnlake.functions.evaluation import once
 from txnlake.functions.numbers import is_finite
 from txnlake.schema import FIELD_TYPES, ddl
 
@@ -29,31 +29,29 @@ def encode_object(types: Mapping[str, str] = FIELD_TYPES) -> Column:
     return F.when(all_finite, text).otherwise(F.regexp_replace(text, quoted, "$1$2"))
 
 
-def decode_object(text: Column, types: Mapping[str, str] = FIELD_TYPES) -> Column:
-    """A struct of the given top-level keys, or null unless the text is one JSON object.
+def with_object(
+    rows: DataFrame, name: str, text: Column, types: Mapping[str, str] = FIELD_TYPES
+) -> DataFrame:
+    """Add a struct of the given top-level keys, which is null unless the text is one JSON object.
 
     Absent keys and values of another type give null fields, and numbers in text fields become text.
     """
-
-    def only_object(values: Column) -> Column:
-        record = F.get(values, 0)
-        for name, kind in types.items():
-            if kind == "double":
-                record = record.withField(name, _unless_quoted(record[name], name, text))
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), record)
-
-    schema = f"array<struct<{ddl(types)}>>"
-    return let(F.from_json(_enclosed(text), schema, _READ_OPTIONS), only_object)
-
-
-def decode_value(text: Column) -> Column:
-    """Any single JSON value as a variant, or null if the text is anything else."""
-    return let(
-        F.try_parse_json(_enclosed(text)).try_cast("array<variant>"),
-        lambda values: F.when(
-            (F.size(values) == 2) & F.is_variant_null(F.get(values, 1)), F.get(values, 0)
-        ),
-    )
+    values = F.col("_values")
+    record = F.get(values, 0)
+    for key, kind in types.items():
+        if kind == "double":
+            record = record.withField(key, _unless_quoted(record[key], key, text))
+    is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
+    parsed = F.from_json(_enclosed(text), f"array<struct<{ddl(types)}>>", _READ_OPTIONS)
+    decoded = once(F.when(is_alone, record))
+    return rows.withColumn("_values", parsed).withColumn(name, decoded).drop("_values")
+
+
+def with_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add any single JSON value as a variant, which is null if the text is anything else."""
+    decoded = F.expr("if(size(_values) = 2 AND is_variant_null(get(_values, 1)), _values[0], NULL)")
+    parsed = F.try_parse_json(_enclosed(text)).try_cast("array<variant>")
+    return rows.withColumn("_values", parsed).withColumn(name, once(decoded)).drop("_values")
 
 
 def json_type(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.evaluation import once
 from txnlake.functions.timestamps import parse_instant, utc_day
-from txnlake.operators.dedup import flag_repeats, keep_first
+from txnlake.operators.dedup import drop_first, keep_first, skip_unique
 from txnlake.schema import DETAIL_FIELDS, FIELDS
 
 LANDING_KEY = ("ingest_dt", "transaction_id")
@@ -55,12 +55,10 @@ def clean(raw: DataFrame, keys: Sequence[str] = LANDING_KEY) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that `clean` removes, unchanged, with a defect or "duplicate" as the `reason`."""
-    judged = with_event_ts(raw).withColumn("reason", first_defect())
-    flagged = flag_repeats(
-        judged, LANDING_KEY, [*SURVIVOR_ORDER, "source"], eligible=F.col("reason").isNull()
-    )
-    reason = F.coalesce("reason", F.when(F.col("is_repeat"), "duplicate"))
-    return flagged.select(*raw.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    defective = with_event_ts(raw).withColumn("reason", first_defect()).where("reason IS NOT NULL")
+    contested = usable_rows(skip_unique(raw, LANDING_KEY))
+    duplicates = drop_first(contested, LANDING_KEY, [*SURVIVOR_ORDER, "source"])
+    return defective.union(duplicates.withColumn("reason", F.lit("duplicate"))).drop("event_ts")
 
 
 def funnel(raw: DataFrame) -> DataFrame:

@@ -21,22 +21,27 @@ def keep_latest(rows: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> D
     return keep_first(rows, keys, [F.desc("ingest_ts")])
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], order: Order, eligible: Column) -> DataFrame:
-    """All rows, with `is_repeat` true on the eligible ones that aren't the first of their key.
+def skip_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs more than once, and now and then one whose key doesn't.
 
-    No row may be dropped here, so ranking by key would send all of a hot key to one task. Rows
-    first compete within their input partition; only those winners then meet under the bare key.
+    Most keys are unique, so this leaves little for costlier steps. Joining on a hash keeps the list
+    of keys small, and gives it a shuffle of its own, without which Spark can't split a hot key.
     """
-    salted = rows.withColumns({"_eligible": eligible, "_salt": F.spark_partition_id()})
-    scope = [*keys, "_eligible", "_salt"]
-    is_finalist = F.col("_eligible") & (F.col("_rank") == 1)
-    finals = _ranked(salted, scope, order).withColumn("_salt", F.when(~is_finalist, F.col("_salt")))
-    has_lost = F.col("_salt").isNotNull() | (F.col("_rank") > 1)
-    return (
-        _ranked(finals, scope, order)
-        .withColumn("is_repeat", F.col("_eligible") & has_lost)
-        .drop("_eligible", "_salt", "_rank")
-    )
+    repeated = rows.groupBy(*keys).count().where("count > 1")
+    hashes = repeated.select(F.xxhash64(*keys).alias("_hash"))
+    return rows.withColumn("_hash", F.xxhash64(*keys)).join(hashes, "_hash", "semi").drop("_hash")
+
+
+def drop_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows that `keep_first` leaves out.
+
+    Ranking them by key would send all of a hot key to one task. So rows first compete within their
+    input partition, and only those winners then meet under the bare key.
+    """
+    salted = [*keys, "_salt"]
+    heats = _ranked(rows.withColumn("_salt", F.spark_partition_id()), salted, order)
+    finals = _ranked(heats.withColumn("_salt", F.expr("if(_rank = 1, NULL, _salt)")), salted, order)
+    return finals.where("_salt IS NOT NULL OR _rank > 1").drop("_salt", "_rank")
 
 
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.evaluation import once
-from txnlake.functions.json_text import decode_object, decode_value
+from txnlake.functions.json_text import with_object, with_value
 from txnlake.functions.timestamps import landing_day
 from txnlake.operators.cleaning import usable_rows
 from txnlake.schema import FIELD_TYPES
@@ -24,12 +23,12 @@ def decode_messages(messages: DataFrame, types: Mapping[str, str] = FIELD_TYPES)
 
     The kind is `OBJECT`, `OTHER_VALUE` for other JSON, or `MALFORMED` for anything else.
     """
+    is_object = F.col("_record").isNotNull()
+    decoded = with_object(messages, "_record", payload_text(), types)
+    decoded = with_value(decoded, "_other", F.when(~is_object, payload_text()))
     kind = (
-        F.when(F.col("_record").isNotNull(), OBJECT)
-        .when(decode_value(payload_text()).isNotNull(), OTHER_VALUE)
-        .otherwise(MALFORMED)
+        F.when(is_object, OBJECT).when(F.col("_other").isNotNull(), OTHER_VALUE).otherwise(MALFORMED)
     )
-    decoded = messages.withColumn("_record", once(decode_object(payload_text(), types)))
     return decoded.select(*messages.columns, "_record.*", kind.alias("payload_kind"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.numbers import is_finite
 from txnlake.functions.timestamps import epoch_day, written_day
 from txnlake.operators.cleaning import usable_rows, with_event_ts
+from txnlake.operators.dedup import skip_unique
 from txnlake.schema import DETAIL_FIELDS, FIELDS, TEXT_FIELDS
 
 
@@ -41,7 +42,7 @@ def column_profile(raw: DataFrame, by: Sequence[str] = ("ingest_dt",)) -> DataFr
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """The ids with several usable rows: copies, versions, landing days and the fields in dispute."""
     versions = (
-        usable_rows(raw)
+        usable_rows(skip_unique(raw, ["transaction_id"]))
         .groupBy(*FIELDS)
         .agg(F.count("*").alias("copies"), F.collect_set("ingest_dt").alias("days"))
         .select(*FIELDS, "copies", F.posexplode("days").alias("day_no", "ingest_dt"))

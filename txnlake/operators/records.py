@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.csv_text import split_fields, split_records
 from txnlake.functions.evaluation import once
-from txnlake.functions.json_text import decode_object, decode_value, is_blank, is_string
+from txnlake.functions.json_text import is_blank, is_string, with_object, with_value
 from txnlake.functions.numbers import parse_number
 from txnlake.schema import FIELD_TYPES, FIELDS, TEXT_FIELDS, ddl
 
@@ -24,16 +24,15 @@ _UNCOERCED = f"struct<{ddl(FIELD_TYPES | dict.fromkeys(_NUMBER_TYPES, 'variant')
 
 def lenient_records(lines: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     """The eight fields of each JSON text, all null unless it is one object, and `keep`."""
-    decoded = lines.select(once(decode_object(F.col(text))).alias("_record"), *keep)
-    return decoded.select("_record.*", *keep)
+    return with_object(lines, "_record", F.col(text)).select("_record.*", *keep)
 
 
 def with_string_keys(lines: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """Add a column per top-level JSON key: its value if that is a string, else null."""
-    record = decode_object(F.col(text), dict.fromkeys(keys, "variant"))
+    decoded = with_object(lines, "_record", F.col(text), dict.fromkeys(keys, "variant"))
     values = {key: F.col("_record")[key] for key in keys}
     strings = {key: F.when(is_string(value), value.cast("string")) for key, value in values.items()}
-    return lines.withColumn("_record", once(record)).withColumns(strings).drop("_record")
+    return decoded.withColumns(strings).drop("_record")
 
 
 def jsonl_records(files: DataFrame) -> DataFrame:
@@ -46,10 +45,9 @@ def jsonl_records(files: DataFrame) -> DataFrame:
             *keep,
             (F.col("_index") + 1).cast("bigint").alias("line_no"),
             F.rtrim("line_text", F.lit("\r")).alias("line_text"),
-            once(decode_value(F.col("line_text"))).alias("_value"),
         )
     )
-    return _coerce_variants(lines, [*keep, "line_no", "line_text"])
+    return _coerce_variants(with_value(lines, "_value", F.col("line_text")), lines.columns)
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ def response_elements(responses: DataFrame) -> DataFrame:
         .when(F.col("_elements").isNull(), "shape")
     )
     unwrapped = (
-        responses.withColumn("_body", once(F.when(succeeded, decode_value(F.col("body")))))
+        with_value(responses, "_body", F.when(succeeded, F.col("body")))
         .withColumn("_elements", once(elements))
         .withColumn("fault", fault)
         .select(*keep, "fault", F.posexplode_outer("_elements").alias("element_no", "_value"))

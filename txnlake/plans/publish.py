@@ -63,4 +63,4 @@ def reconcile(origin: Table, target: str, summed: str) -> DataFrame:
 def _copy(table: Table, target: str, **scope: Collection) -> None:
     if not table.folder.exists():
         raise FileNotFoundError(f"there is no table at {table.path}")
-    replace(table, path=target).replace(table.read(**scope), **scope)
+    replace(table, path=target).replace(table.read(**scope), rebalance=False, **scope)

@@ -10,6 +10,13 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Compressing text costs more than the few reads of a cache save, and a small result shouldn't stay
+# spread over all the shuffle partitions.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -30,7 +37,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block reads more than once. Lost partitions are recomputed."""
-    rows.persist()
+    with settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

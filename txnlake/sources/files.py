@@ -31,8 +31,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a Hadoop glob pattern."""
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString()[len(self.uri) + 1 :] for status in found)
+        found = self._fs.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # Printing the array in the JVM takes one call instead of several for every path.
+        arrays = self._spark._jvm.org.apache.commons.lang3.ArrayUtils
+        printed = arrays.toString(self._hadoop.FileUtil.stat2Paths(found))[1:-1]
+        return sorted(path[1:] for path in f",{printed}".split(f",{self.uri}")[1:])
 
     def read_text(self, name: str) -> str | None:
         """The content of a small UTF-8 file, or None if there is no such file."""

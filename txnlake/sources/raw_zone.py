@@ -14,7 +14,7 @@ from txnlake.functions.json_text import encode_object, is_blank
 from txnlake.operators.records import lenient_records
 from txnlake.session import local_table
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import DATA_FILES, partition_glob, write_partitioned
+from txnlake.sources.tables import DATA_FILES, load, partition_glob, write_partitioned
 
 LAYOUT = ("dt", "source")
 LINES = "line_text string, ingest_dt string, source string, file_id string, block_start bigint"
@@ -51,10 +51,7 @@ class RawZone:
         stored = lines.select("line_text", F.col("ingest_dt").alias("dt"), "source")
         with self.folder.workspace() as staging:
             path = f"{self.root}/{staging}/{self.dataset}"
-            if rebalance:
-                write_partitioned(stored, path, LAYOUT, file_format="text", compression="none")
-            else:
-                stored.write.partitionBy(*LAYOUT).text(path)
+            write_partitioned(stored, path, LAYOUT, file_format="text", rebalance=rebalance)
             staged = self.folder.glob(f"{staging}/{self.dataset}/dt=*/source=*/{DATA_FILES}")
             self.folder.move({file: jsonl_name(file.partition("/")[2]) for file in staged})
 
@@ -96,9 +93,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], base: str) -> DataFram
     """The lines of raw files or folders below the dataset folder `base`."""
     if not paths:
         raise MissingInput("at least one path is needed to read raw lines")
-    return _as_lines(
-        spark.read.load(list(paths), "text", _STORED, basePath=base, pathGlobFilter=_FILE_NAMES)
-    )
+    return _as_lines(load(spark, paths, "text", _STORED, basePath=base, pathGlobFilter=_FILE_NAMES))
 
 
 def raw_rows(lines: DataFrame) -> DataFrame:

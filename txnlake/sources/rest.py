@@ -1,12 +1,12 @@
 """Fetching REST sources from the executors."""
 
-import urllib.error
-import urllib.request
 from collections import deque
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
+from urllib.error import HTTPError
 from urllib.parse import urlsplit
+from urllib.request import BaseHandler, OpenerDirector, build_opener
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ def fetch(
     fail_fast: bool = False,
     tasks: int | None = None,
     connections_per_task: int = 8,
-    handlers: Sequence[type[urllib.request.BaseHandler]] = (),
+    handlers: Sequence[type[BaseHandler]] = (),
 ) -> DataFrame:
     """GET each row's `url`, and add `http_status`, `body`, `fetch_error` and `fetched_at`.
 
@@ -33,22 +33,22 @@ def fetch(
     """
 
     # These are nested so that they travel with the job, and executors don't need this package.
-    def get(url: str) -> tuple[int | None, str | None, str | None]:
+    def get(opener: OpenerDirector, url: str) -> tuple[int | None, str | None, str | None]:
         try:
             if urlsplit(url).scheme not in ("http", "https"):
                 raise ValueError("not an HTTP or HTTPS address")
-            with urllib.request.build_opener(*handlers).open(url, timeout=timeout) as answer:
+            with opener.open(url, timeout=timeout) as answer:
                 charset = answer.headers.get_content_charset("utf-8")
                 return answer.status, answer.read().decode(charset), None
-        except urllib.error.HTTPError as error:
+        except HTTPError as error:
             with error:
                 return error.code, None, f"HTTP {error.code}"
         except (OSError, HTTPException, ValueError, LookupError) as error:
             return None, None, f"{type(error).__name__}: {error}"
 
-    def answered(request: pa.RecordBatch) -> pa.RecordBatch:
+    def answered(opener: OpenerDirector, request: pa.RecordBatch) -> pa.RecordBatch:
         url = request["url"][0].as_py()
-        status, body, error = get(url)
+        status, body, error = get(opener, url)
         if error and fail_fast:
             raise OSError(f"fetching {url} failed: {error}")
         return (
@@ -58,12 +58,13 @@ def fetch(
         )
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = build_opener(*handlers)
         # Bodies can be large, so only a few are held at a time.
         with ThreadPoolExecutor(connections_per_task) as pool:
             running = deque()
             for batch in batches:
                 for index in range(batch.num_rows):
-                    running.append(pool.submit(answered, batch.slice(index, 1)))
+                    running.append(pool.submit(answered, opener, batch.slice(index, 1)))
                     if len(running) > 2 * connections_per_task:
                         yield running.popleft().result()
             yield from (request.result() for request in running)

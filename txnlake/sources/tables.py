@@ -29,6 +29,8 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+# Enough that two large partitions rarely share a task. Spark merges the buckets that stay small.
+_LEAST_WRITE_BUCKETS = 256
 
 
 def write_partitioned(
@@ -37,17 +39,34 @@ def write_partitioned(
     partition_by: Sequence[str],
     mode: str = "append",
     file_format: str = "parquet",
+    rebalance: bool = True,
     **options: str,
 ) -> None:
     """Write rows into partition folders, by default as Snappy Parquet.
 
     "overwrite" replaces exactly the partitions that the rows fall in. Rows are rebalanced first, so
-    that a small partition becomes one file and a large one is written by many tasks.
+    that a small partition becomes one file and a large one is written by many tasks. Rows that are
+    already arranged by partition can do without.
     """
-    defaults = {"compression": "snappy", "partitionOverwriteMode": "dynamic"}
-    with settings(rows.sparkSession, _WRITE_SETTINGS):
-        writer = rows.hint("rebalance", *partition_by).write.options(**(defaults | options))
-        writer.save(path, file_format, mode, list(partition_by))
+    spark = rows.sparkSession
+    if rebalance:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_WRITE_BUCKETS)
+        rows = rows.hint("rebalance", buckets, *partition_by)
+    defaults = {
+        "compression": "none" if file_format == "text" else "snappy",
+        "partitionOverwriteMode": "dynamic",
+    }
+    with settings(spark, _WRITE_SETTINGS):
+        rows.write.save(path, file_format, mode, list(partition_by), **(defaults | options))
+
+
+def load(
+    spark: SparkSession, paths: Sequence[str], file_format: str, schema: str, **options: str
+) -> DataFrame:
+    """Read folders under a fixed schema, listing them with a task per core, not one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.load(list(paths), file_format, schema, **options)
 
 
 def require_format(spark: SparkSession, file_format: str) -> None:
@@ -131,14 +150,13 @@ class Table:
         leaves = self._leaves(scope)
         if not leaves:
             return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.format(self.file_format)
         if self.file_format == "delta":
-            rows = reader.load(self.path)
+            rows = self.spark.read.load(self.path, "delta")
         elif scope.keys().isdisjoint(self.partition_by):
-            rows = reader.load(self.path, schema=self.schema)
+            rows = load(self.spark, [self.path], "parquet", self.schema)
         else:
             paths = [f"{self.path}/{leaf}" for leaf in leaves]
-            rows = reader.load(paths, schema=self.schema, basePath=self.path)
+            rows = load(self.spark, paths, "parquet", self.schema, basePath=self.path)
         for column, values in scope.items():
             rows = rows.where(F.col(column).isin(list(values)))
         return rows.select(*self.columns)
@@ -150,12 +168,12 @@ class Table:
             return reader.load(self.path, ignoreChanges=True)
         return reader.load(self.path, schema=self.schema, ignoreMissingFiles=True)
 
-    def write(self, rows: DataFrame, mode: str = "append", **options: str) -> None:
+    def write(self, rows: DataFrame, mode: str = "append", **options) -> None:
         """Append rows, or with "overwrite" replace the partitions that they fall in."""
         stored = rows.select(*self.columns)
         write_partitioned(stored, self.path, self.partition_by, mode, self.file_format, **options)
 
-    def replace(self, rows: DataFrame, **scope: Collection) -> None:
+    def replace(self, rows: DataFrame, rebalance: bool = True, **scope: Collection) -> None:
         """Make `rows`, which must lie within a scope of partitions, all that this scope holds.
 
         Unlike a plain overwrite, this also empties the partitions that no longer get any row.
@@ -170,7 +188,7 @@ class Table:
             self.write(rows, "overwrite", partitionOverwriteMode="static", replaceWhere=where)
             return
         before = self._files(scope)
-        self.write(rows, "overwrite")
+        self.write(rows, "overwrite", rebalance=rebalance)
         # Every write names its files afresh, so a surviving file marks a partition that got no row.
         survivors = before and before & self._files(scope)
         for leaf in {dirname(file) for file in survivors}:

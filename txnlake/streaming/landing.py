@@ -55,7 +55,7 @@ def land_stream(
 
     def write(batch: DataFrame, path: str) -> None:
         options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": str(max_records or 0)}
-        write_partitioned(batch, path, layout, "overwrite", "text", compression="none", **options)
+        write_partitioned(batch, path, layout, "overwrite", "text", **options)
 
     def final_name(staged: str) -> str:
         name = jsonl_name(staged.removeprefix("dataset="))

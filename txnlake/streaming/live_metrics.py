@@ -19,7 +19,7 @@ from txnlake.operators.metrics import finish, merge_totals, negate_totals, total
 from txnlake.schema import METRIC_KEYS
 from txnlake.session import distinct_days, persisted
 from txnlake.sources.tables import Table
-from txnlake.streaming.runs import BatchHandler, StreamRun
+from txnlake.streaming.runs import StreamRun
 from txnlake.streaming.winners import new_winners
 
 SERVING_VIEW = (
@@ -76,50 +76,49 @@ def _maintain(
     entries = with_event_day(winners).select(
         "transaction_id", *keys, "amount", "item_count", "counts", "displaces", "first_seen"
     )
-    return run.for_each_batch(entries, _totals_sink(entries, keys, present, table, run))
-
-
-def _totals_sink(
-    entries: DataFrame,
-    keys: Sequence[str],
-    present: Callable[[DataFrame], DataFrame],
-    table: Table,
-    run: StreamRun,
-) -> BatchHandler:
-    spark = table.spark
     # All winners of an id are filed under the batch that first saw it, to be found without a scan.
     ledger = Table(
-        spark,
+        table.spark,
         f"{run.checkpoint}/ledger",
         f"{entries.schema.toDDL()}, batch_id bigint",
         ("first_seen", "batch_id"),
     )
 
-    def snapshot(batch_id: int) -> str:
-        # Two snapshots take turns, so a replayed batch finds the one it started from intact.
-        return f"{run.checkpoint}/totals/{batch_id % 2}"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            ledger.write(batch.withColumn("batch_id", F.lit(batch_id)), "overwrite")
-            losers = _displaced(ledger, batch.where("displaces"), batch_id).where("counts")
-            gains = totals(batch.where("counts"), keys)
-            with persisted(negate_totals(totals(losers, keys)).union(gains)) as changes:
-                days = distinct_days(changes, "dt")
-                reader = spark.read.schema(changes.schema)
-                parts = changes.union(reader.parquet(snapshot(batch_id - 1))) if batch_id else changes
-                merged = merge_totals(parts, keys).where("txn_count > 0")
-                merged.write.parquet(snapshot(batch_id), mode="overwrite")
-        touched = reader.parquet(snapshot(batch_id)).where(F.col("dt").isin(days))
-        table.replace(present(touched), dt=days)
-
-    return handle
-
-
-def _displaced(ledger: Table, displacing: DataFrame, batch_id: int) -> DataFrame:
-    """The ledger entries that the given rows take the place of."""
-    # At most one value for each batch that has run.
-    origins = [row.first_seen for row in displacing.select("first_seen").distinct().collect()]
-    earlier = ledger.read(first_seen=origins).where(F.col("batch_id") < batch_id)
-    same_ids = earlier.join(displacing, "transaction_id", "left_semi")
-    return keep_first(same_ids, ["transaction_id"], [F.desc("batch_id")])
+        gained, lost = _record(ledger, batch, batch_id)
+        changes = totals(gained, keys).union(negate_totals(totals(lost, keys)))
+        current = _advance(f"{run.checkpoint}/totals", changes, keys, batch_id)
+        days = distinct_days(current.where("changed"), "dt")
+        table.replace(present(current.where(F.col("dt").isin(days)).where("txn_count > 0")), dt=days)
+
+    return run.for_each_batch(entries, handle)
+
+
+def _record(ledger: Table, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Enter a batch's winners; return the entries that start to count and those that stop."""
+    with persisted(batch):
+        ledger.write(batch.withColumn("batch_id", F.lit(batch_id)), "overwrite", rebalance=False)
+        # At most one value for each batch that has run.
+        origins = [row.first_seen for row in batch.select("first_seen").distinct().collect()]
+    entries = ledger.read(first_seen=origins)
+    new = entries.where(F.col("batch_id") == batch_id)
+    earlier = entries.where(F.col("batch_id") < batch_id)
+    rivals = earlier.join(new.where("displaces"), "transaction_id", "left_semi")
+    displaced = keep_first(rivals, ["transaction_id"], [F.desc("batch_id")])
+    return new.where("counts"), displaced.where("counts")
+
+
+def _advance(path: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """Store the totals after a batch and return them, with `changed` on those that it moved.
+
+    Two snapshots take turns, so that a replayed batch finds the one it started from intact.
+    """
+    reader = changes.sparkSession.read
+    before, after = f"{path}/{(batch_id - 1) % 2}", f"{path}/{batch_id % 2}"
+    parts = changes.withColumn("changed", F.lit(True))
+    if batch_id:
+        earlier = reader.schema(changes.schema).parquet(before).where("txn_count > 0")
+        parts = parts.union(earlier.withColumn("changed", F.lit(False)))
+    merged = merge_totals(parts, keys, F.max("changed").alias("changed"))
+    merged.write.parquet(after, mode="overwrite")
+    return reader.schema(merged.schema).parquet(after)

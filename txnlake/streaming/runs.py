@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txnlake.operators.dedup import keep_first
 from txnlake.session import distinct_days, persisted, settings
 from txnlake.sources.files import Folder
 from txnlake.sources.tables import DATA_FILES, Table
@@ -90,7 +92,10 @@ def upsert_by_day(table: Table, keys: Sequence[str]) -> BatchHandler:
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with persisted(batch):
             days = distinct_days(batch, "dt")
-            unchanged = table.read(dt=days).join(batch, list(keys), "left_anti")
-            table.replace(unchanged.unionByName(batch), dt=days)
+            # A plan that named the batch twice would miss the cache and update the state again.
+            both = batch.withColumn("_age", F.lit(0)).unionByName(
+                table.read(dt=days).withColumn("_age", F.lit(1))
+            )
+            table.replace(keep_first(both, keys, ["_age"]), dt=days)
 
     return handle
