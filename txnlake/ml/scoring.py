@@ -14,7 +14,9 @@ ANSWER = ("model_dt", "high_value_score", "pred_is_high_value")
 ANSWER_SCHEMA = "model_dt string, high_value_score double, pred_is_high_value int"
 
 
-def with_margin(rows: DataFrame, models: Sequence[Model], choice: Column | None = None) -> DataFrame:
+def with_margin(
+    rows: DataFrame, models: Sequence[Model], choice: Column | None = None
+) -> DataFrame:
     """Add `margin`, the log-odds of being high-value, by the features that the models name.
 
     `choice` is the index of the model for each row, or null for none. The models must share their

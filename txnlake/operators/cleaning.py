@@ -43,14 +43,20 @@ def usable_rows(raw: DataFrame) -> DataFrame:
     return with_event_ts(raw).where(f"NOT ({' OR '.join(DEFECTS.values())})")
 
 
+def survivors(raw: DataFrame, keys: Sequence[str] = LANDING_KEY) -> DataFrame:
+    """The earliest usable row of each key. Of equal copies, that from the least `source` stays."""
+    tie_break = ["source"] if "source" in raw.columns else []
+    return keep_first(usable_rows(raw), keys, [*SURVIVOR_ORDER, *tie_break])
+
+
 def clean(raw: DataFrame, keys: Sequence[str] = LANDING_KEY) -> DataFrame:
-    """The earliest usable row of each key, with `event_ts`, `dt` and the processing time.
+    """The `survivors` of all sources together, with `event_ts`, `dt` and the processing time.
 
     Zero and infinite amounts, unknown currencies and empty strings stay: they are for the data
     contract to judge.
     """
-    survivors = keep_first(usable_rows(raw), keys, SURVIVOR_ORDER)
-    return with_event_day(survivors).withColumn("ingest_ts", F.current_timestamp())
+    rows = survivors(raw.drop("source"), keys)
+    return with_event_day(rows).withColumn("ingest_ts", F.current_timestamp())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -74,9 +80,8 @@ def funnel(raw: DataFrame) -> DataFrame:
             F.count_if(F.col("defect").isNull()).alias("usable"),
         )
     )
-    survivors = keep_first(usable_rows(raw), LANDING_KEY, [*SURVIVOR_ORDER, "source"])
     clean_rows = F.coalesce("count", F.lit(0))
-    return defects.join(survivors.groupBy(*keys).count(), keys, "left").select(
+    return defects.join(survivors(raw).groupBy(*keys).count(), keys, "left").select(
         *keys,
         "raw_rows",
         *DEFECTS,

@@ -52,7 +52,9 @@ def top_spenders(
     spending = totals(rows, [*market, "customer_id"])
     # Reading `txn_count` here too keeps both sides of the join on one shuffle.
     revenue = (
-        spending.where("txn_count > 0").groupBy(*market).agg(F.sum("amount_micros").alias("revenue"))
+        spending.where("txn_count > 0")
+        .groupBy(*market)
+        .agg(F.sum("amount_micros").alias("revenue"))
     )
     ranking = Window.partitionBy(*market).orderBy(F.desc("total_amount"), "customer_id")
     leaders = (

@@ -27,7 +27,9 @@ def decode_messages(messages: DataFrame, types: Mapping[str, str] = FIELD_TYPES)
     decoded = with_object(messages, "_record", payload_text(), types)
     decoded = with_value(decoded, "_other", F.when(~is_object, payload_text()))
     kind = (
-        F.when(is_object, OBJECT).when(F.col("_other").isNotNull(), OTHER_VALUE).otherwise(MALFORMED)
+        F.when(is_object, OBJECT)
+        .when(F.col("_other").isNotNull(), OTHER_VALUE)
+        .otherwise(MALFORMED)
     )
     return decoded.select(*messages.columns, "_record.*", kind.alias("payload_kind"))
 

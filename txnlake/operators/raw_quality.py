@@ -20,11 +20,8 @@ def column_profile(raw: DataFrame, by: Sequence[str] = ("ingest_dt",)) -> DataFr
         else f"'{name}', string(NULL), double({name})"
         for name in FIELDS
     ]
-    values = (
-        raw.selectExpr(*by, f"stack({len(cells)}, {', '.join(cells)}) AS (field_name, text, number)")
-        .groupBy(*by, "field_name", "text", "number")
-        .count()
-    )
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (field_name, text, number)"
+    values = raw.selectExpr(*by, stacked).groupBy(*by, "field_name", "text", "number").count()
     is_null = F.col("text").isNull() & F.col("number").isNull()
     empty_count = F.sum(F.when(F.col("text") == "", F.col("count")).otherwise(0))
     finite = F.when(is_finite(F.col("number")), F.col("number"))
@@ -40,7 +37,7 @@ def column_profile(raw: DataFrame, by: Sequence[str] = ("ingest_dt",)) -> DataFr
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """The ids with several usable rows: copies, versions, landing days and the fields in dispute."""
+    """The ids with several usable rows: copies, versions, landing days and disputed fields."""
     versions = (
         usable_rows(skip_unique(raw, ["transaction_id"]))
         .groupBy(*FIELDS)

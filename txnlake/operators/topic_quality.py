@@ -53,9 +53,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def missed_messages(messages: DataFrame) -> DataFrame:
     """The landing days that got messages after closing at midnight UTC, and so need a rerun."""
-    objects = decode_messages(messages, {"transaction_id": "variant", "event_time": "string"}).where(
-        F.col("payload_kind") == OBJECT
-    )
+    keys = {"transaction_id": "variant", "event_time": "string"}
+    objects = decode_messages(messages, keys).where(F.col("payload_kind") == OBJECT)
     close = (F.unix_date(F.col("ingest_dt").cast("date")).cast("bigint") + 1) * SECONDS_PER_DAY
     sent_id = F.col("transaction_id")
     per_id = (

@@ -49,7 +49,7 @@ def with_velocity(rows: DataFrame, busy: Sequence[str], minutes: int = 24 * 60)
 
 
 def _look_back(events: DataFrame, keys: Sequence[str], position: str, reach: int) -> DataFrame:
-    """Add `_prior`: the sums over the `reach` positions before a row, and the latest time before it.
+    """Add `_prior`: sums over the `reach` positions before a row, and the latest time before it.
 
     Spark adds up a sliding frame anew for each row. The difference of two growing frames is the
     same sum in linear time.

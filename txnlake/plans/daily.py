@@ -2,11 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame
-
 from txnlake.lake import Lake
 from txnlake.ml.features import DEFAULT_FEATURES, FeatureSpec
-from txnlake.plans.ingest import ingest_files, ingest_responses
+from txnlake.plans.ingest import Feeds, ingest_feeds
 from txnlake.plans.models import predict_day, train_day
 from txnlake.plans.process import process_day
 
@@ -18,8 +16,7 @@ STAGES = ("ingest", "process", "train", "predict")
 def run_day(
     lake: Lake,
     day: str,
-    responses: DataFrame | None = None,
-    files: DataFrame | None = None,
+    feeds: Feeds,
     spec: FeatureSpec = DEFAULT_FEATURES,
     mirror: Lake | None = None,
     start_at: str = "ingest",
@@ -30,15 +27,8 @@ def run_day(
     lake alone: a stopped run can go on from any of them with `start_at`, or simply be repeated,
     because processing removes the rows that were landed twice.
     """
-
-    def ingest() -> None:
-        if responses is not None:
-            ingest_responses(responses, lake.raw, day)
-        if files is not None:
-            ingest_files(files, lake.raw, day)
-
     actions = {
-        "ingest": ingest,
+        "ingest": lambda: ingest_feeds(feeds, lake.raw, day),
         "process": lambda: process_day(lake, day, mirror=mirror),
         "train": lambda: train_day(lake, day, spec, mirror),
         "predict": lambda: predict_day(lake, day, mirror),

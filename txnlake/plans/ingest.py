@@ -6,6 +6,8 @@ reports are also kept under `<raw zone>/rejected_deliveries/source=<feed>/`.
 
 import logging
 import uuid
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.timestamps import calendar_day
 from txnlake.operators.records import csv_records, jsonl_records, response_records
 from txnlake.schema import FIELDS
-from txnlake.session import persisted
+from txnlake.session import concurrently, persisted
 from txnlake.sources import rest
 from txnlake.sources.raw_zone import RawZone
 from txnlake.sources.tables import Table, materialized
@@ -23,6 +25,29 @@ log = logging.getLogger(__name__)
 _REJECTS_IN_LOG = 5
 
 
+@dataclass(frozen=True)
+class Feeds:
+    """Batch input: URLs still to fetch, responses already recorded, and delivered files."""
+
+    urls: DataFrame | None = None
+    responses: DataFrame | None = None
+    files: DataFrame | None = None
+
+
+def ingest_feeds(feeds: Feeds, zone: RawZone, day: str | None = None) -> list[DataFrame]:
+    """Land the feeds that are present, side by side, and return their reports."""
+    jobs = [
+        partial(job, feed, zone, day)
+        for job, feed in (
+            (ingest_urls, feeds.urls),
+            (ingest_responses, feeds.responses),
+            (ingest_files, feeds.files),
+        )
+        if feed is not None
+    ]
+    return concurrently(zone.spark, *jobs)
+
+
 def ingest_responses(responses: DataFrame, zone: RawZone, day: str | None = None) -> DataFrame:
     """Land recorded REST responses, of one landing day or of all, under `source=api`.
 
@@ -31,13 +56,13 @@ def ingest_responses(responses: DataFrame, zone: RawZone, day: str | None = None
     return _land_whole(response_records(_of_day(responses, day)), "fetch_id", zone, "api")
 
 
-def ingest_urls(urls: DataFrame, zone: RawZone, **fetch_options) -> DataFrame:
+def ingest_urls(urls: DataFrame, zone: RawZone, day: str | None = None, **options) -> DataFrame:
     """Fetch rows of `fetch_id`, `url` and `ingest_dt` across the cluster, and land the answers.
 
     The answers are stored first. Otherwise a lost executor could fetch one body to judge a response
-    by and another to land.
+    by and another to land. `options` are those of `rest.fetch`.
     """
-    with materialized(rest.fetch(urls, **fetch_options)) as responses:
+    with materialized(rest.fetch(_of_day(urls, day), **options)) as responses:
         return ingest_responses(responses, zone)
 
 

@@ -52,6 +52,8 @@ def compact(lines: DataFrame, target: RawZone, target_bytes: int = TARGET_FILE_B
         total += files
     if not plan:
         return
-    layout = lookup_table(target.spark, plan, "ingest_dt string, source string, first int, files int")
+    layout = lookup_table(
+        target.spark, plan, "ingest_dt string, source string, first int, files int"
+    )
     file_no = F.col("first") + F.pmod(F.hash(*lines.columns), F.col("files"))
     target.land_lines(kept.join(layout, folder).repartitionById(total, file_no), rebalance=False)

@@ -95,7 +95,7 @@ def checked(
     expected = local_table(raw.sparkSession, zip(days), "ingest_dt string")
     # A further rule that always passes reports the size of each day.
     counting = contract.expect_row_count()
-    with persisted(clean(raw.where(F.col("ingest_dt").isin(*days))).drop("source")) as rows:
+    with persisted(clean(raw.where(F.col("ingest_dt").isin(*days)))) as rows:
         failures, sizes = {}, {}
         for result in counting.report(rows, ["ingest_dt"], expected).collect():
             if result.rule_no == len(counting.rules):

@@ -23,7 +23,7 @@ def rescue_days(
 
     The days are left pending, so `finish_pending` or the next run publishes their metrics.
     """
-    with persisted(clean(raw.where(raw.ingest_dt.isin(*days))).drop("source")) as rows:
+    with persisted(clean(raw.where(raw.ingest_dt.isin(*days)))) as rows:
         store_apart(lake, rows, days, contract)
 
 

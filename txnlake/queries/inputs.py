@@ -13,7 +13,9 @@ from txnlake.streaming.runs import StreamRun
 
 SCHEMAS = {
     "raw_transactions": schema.RAW,
-    "raw_lines": "file_id bigint, line_no bigint, ingest_dt string, source string, line_text string",
+    "raw_lines": (
+        "file_id bigint, line_no bigint, ingest_dt string, source string, line_text string"
+    ),
     "topic_messages": schema.MESSAGES,
     "api_responses": schema.RESPONSES,
     "batch_files": schema.DELIVERED_FILES,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnlake.errors import ContractViolation, DataError
 from txnlake.plans import process
 from txnlake.plans.daily import run_day
-from txnlake.plans.ingest import ingest_files, ingest_responses
+from txnlake.plans.ingest import Feeds, ingest_feeds
 from txnlake.queries import sql_parts as sql
 from txnlake.queries.inputs import last_landing_day, new_lake, new_run, read, stream
 from txnlake.session import distinct_days, lookup_table
@@ -59,7 +59,7 @@ def process_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILL_OUTCOMES_SQL = f"""
     SELECT ingest_dt, raw_rows, coalesce(size, 0) AS clean_rows, coalesce(ok, false) AS passed,
         if(passed, size, 0) AS written_rows, if(passed, days, 0) AS event_days
-    FROM (SELECT ingest_dt, count(*) AS raw_rows FROM {sql.FILLED_LINES} GROUP BY ingest_dt)
+    FROM (SELECT ingest_dt, count(*) FILTER ({sql.IS_FILLED}) AS raw_rows FROM raw_lines GROUP BY 1)
     LEFT JOIN (
         SELECT ingest_dt, count(*) AS size, count(DISTINCT dt) AS days,
             bool_and({sql.CONFORMS}) AS ok
@@ -110,8 +110,7 @@ def all_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     consumer = land_stream(stream(spark, data_dir, "topic_messages"), lake.raw, new_run(spark))
     try:
-        ingest_responses(read(spark, data_dir, "api_responses"), lake.raw)
-        ingest_files(read(spark, data_dir, "batch_files"), lake.raw)
+        ingest_feeds(_batch_feeds(spark, data_dir), lake.raw)
         consumer.awaitTermination()
     finally:
         consumer.stop()
@@ -124,9 +123,14 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If the day's data stops a stage, that is logged and there are none.
     """
-    responses, files = read(spark, data_dir, "api_responses"), read(spark, data_dir, "batch_files")
-    lake = new_lake(spark)
-    if day := last_landing_day(responses.select("ingest_dt").union(files.select("ingest_dt"))):
+    feeds, lake = _batch_feeds(spark, data_dir), new_lake(spark)
+    landings = feeds.responses.select("ingest_dt").union(feeds.files.select("ingest_dt"))
+    if day := last_landing_day(landings):
         with suppress(DataError):
-            run_day(lake, day, responses, files)
+            run_day(lake, day, feeds)
     return lake.predictions.read()
+
+
+def _batch_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    responses, files = read(spark, data_dir, "api_responses"), read(spark, data_dir, "batch_files")
+    return Feeds(responses=responses, files=files)

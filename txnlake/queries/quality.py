@@ -38,7 +38,8 @@ _JUDGED_RAW = f"""(
             ORDER BY event_ts, {sql.FIELD_LIST}, source) > 1 THEN 'duplicate' END AS reason
     FROM {sql.timed("raw_transactions")})"""
 REJECTED_ROWS_SQL = f"""
-    SELECT {sql.FIELD_LIST}, ingest_dt, source, reason FROM {_JUDGED_RAW} WHERE reason IS NOT NULL"""
+    SELECT {sql.FIELD_LIST}, ingest_dt, source, reason
+    FROM {_JUDGED_RAW} WHERE reason IS NOT NULL"""
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,9 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_quality.repeated_ids(read(spark, data_dir, "raw_transactions"))
 
 
-_DIFFERING = ", ".join(f"if(count(DISTINCT {name}) > 1, '{name}', NULL)" for name in sql.FIELD_NAMES)
+_DIFFERING = ", ".join(
+    f"if(count(DISTINCT {name}) > 1, '{name}', NULL)" for name in sql.FIELD_NAMES
+)
 REPEATED_IDS_SQL = f"""
     SELECT transaction_id, count(*) AS copies, count(DISTINCT ({sql.FIELD_LIST})) AS versions,
         count(DISTINCT ingest_dt) AS landing_days, min(ingest_dt) AS first_ingest_dt,

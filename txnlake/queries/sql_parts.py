@@ -92,8 +92,10 @@ PASSING_RAW = of_passing_days(CLEAN_RAW)
 LATEST_HISTORY = """(SELECT * FROM processed_history
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_ts DESC) = 1)"""
 
-FILLED_LINES = r"(SELECT * FROM raw_lines WHERE regexp_matches(line_text, '\S'))"
-LINE_ROWS = decoded(f"(SELECT *, try_cast(line_text AS JSON) AS doc FROM {FILLED_LINES})")
+IS_FILLED = r"regexp_matches(line_text, '\S')"
+LINE_ROWS = decoded(
+    f"(SELECT *, try_cast(line_text AS JSON) AS doc FROM raw_lines WHERE {IS_FILLED})"
+)
 
 MESSAGE_DOCS = "(SELECT *, try_cast(try(decode(payload)) AS JSON) AS doc FROM topic_messages)"
 MESSAGE_ROWS = decoded(MESSAGE_DOCS)

@@ -31,7 +31,8 @@ def stream_land_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     It lands the messages up to the middle of the log's time span and stops, resumes for the rest,
     and starts a third time with nothing new.
     """
-    messages, zone, run = read(spark, data_dir, "topic_messages"), new_lake(spark).raw, new_run(spark)
+    messages = read(spark, data_dir, "topic_messages")
+    zone, run = new_lake(spark).raw, new_run(spark)
     topic_log = new_table(spark, "topic", schema.MESSAGES)
     arrived = F.unix_seconds("broker_ts")
     is_early = arrived <= messages.agg((F.min(arrived) + F.max(arrived)) / 2).first()[0]
@@ -81,7 +82,8 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-_LIVE_ROWS = f"(SELECT * FROM {sql.cleaned(sql.MESSAGE_ROWS, 'transaction_id')} WHERE {sql.CONFORMS})"
+_CLEAN_MESSAGES = sql.cleaned(sql.MESSAGE_ROWS, "transaction_id")
+_LIVE_ROWS = f"(SELECT * FROM {_CLEAN_MESSAGES} WHERE {sql.CONFORMS})"
 LIVE_METRICS_SQL = sql.metrics_of(_LIVE_ROWS)
 
 

@@ -1,9 +1,12 @@
 """Small helpers around the Spark session."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,21 +20,31 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_lock = threading.Lock()
+# Per session and setting: how many blocks are overriding it, and the value to go back to.
+_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the caller's."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for a block. Blocks may overlap; the last to end restores the caller's."""
+    with _lock:
+        for key, value in values.items():
+            blocks, original = _overrides.get((spark, key)) or (0, spark.conf.get(key, None))
+            _overrides[spark, key] = blocks + 1, original
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in values:
+                blocks, original = _overrides.pop((spark, key))
+                if blocks > 1:
+                    _overrides[spark, key] = blocks - 1, original
+                elif original is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, original)
 
 
 @contextmanager
@@ -45,6 +58,16 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs at the same time, in the caller's job group; return their results.
+
+    If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python rows, such as model terms, into a DataFrame of known size."""
     struct = StructType.fromDDL(schema)

@@ -9,12 +9,21 @@ from urllib.parse import urlsplit
 from urllib.request import BaseHandler, OpenerDirector, build_opener
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.timestamps import calendar_day
+from txnlake.session import local_table
+
 TIMEOUT_SECONDS = 10.0
 
 
+def url_table(spark: SparkSession, urls: Sequence[str], day: str) -> DataFrame:
+    """A list of addresses as fetches that are to land under the given day."""
+    rows = ((number, calendar_day(day), url) for number, url in enumerate(urls, start=1))
+    return local_table(spark, rows, "fetch_id bigint, ingest_dt string, url string")
+
+
 def fetch(
     urls: DataFrame,
     timeout: float = TIMEOUT_SECONDS,

@@ -137,8 +137,13 @@ class Table:
         return Folder(self.spark, self.path)
 
     @cached_property
+    def types(self) -> dict[str, str]:
+        fields = StructType.fromDDL(self.schema)
+        return {field.name: field.dataType.simpleString() for field in fields}
+
+    @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return list(self.types)
 
     def values(self, column: str, **scope: Collection) -> list[str]:
         """The values of a partition column that have ever been written within a scope."""
@@ -170,7 +175,7 @@ class Table:
 
     def write(self, rows: DataFrame, mode: str = "append", **options) -> None:
         """Append rows, or with "overwrite" replace the partitions that they fall in."""
-        stored = rows.select(*self.columns)
+        stored = rows.selectExpr([f"CAST(`{name}` AS {kind})" for name, kind in self.types.items()])
         write_partitioned(stored, self.path, self.partition_by, mode, self.file_format, **options)
 
     def replace(self, rows: DataFrame, rebalance: bool = True, **scope: Collection) -> None:

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.json_text import encode_object
-from txnlake.operators.messages import (
-    OBJECT,
-    OTHER_VALUE,
-    decode_messages,
-    with_landing_day,
-)
+from txnlake.operators.messages import OBJECT, OTHER_VALUE, decode_messages, with_landing_day
 from txnlake.schema import MESSAGES
 from txnlake.sources.raw_zone import LAYOUT, RawZone, jsonl_name
-from txnlake.sources.tables import write_partitioned
 from txnlake.sources.topic import Topic
 from txnlake.streaming.runs import StreamRun, append_once
 
@@ -53,18 +47,16 @@ def land_stream(
     messages = source if isinstance(source, DataFrame) else source.stream(zone.spark)
     layout = ("dataset", *LAYOUT)
 
-    def write(batch: DataFrame, path: str) -> None:
-        options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": str(max_records or 0)}
-        write_partitioned(batch, path, layout, "overwrite", "text", **options)
-
     def final_name(staged: str) -> str:
-        name = jsonl_name(staged.removeprefix("dataset="))
-        if name.startswith(REJECTED_DATASET):
-            log.warning("unreadable payloads are kept in %s/%s", zone.root, name)
-        return name
+        return jsonl_name(staged.removeprefix("dataset="))
+
+    def flush(batch: DataFrame, batch_id: int) -> None:
+        options = {"file_format": "text", "maxRecordsPerFile": max_records or 0}
+        for file in append_once(batch, batch_id, run, zone.folder, layout, final_name, **options):
+            if file.startswith(REJECTED_DATASET):
+                log.warning("unreadable payloads are kept in %s/%s", zone.root, file)
 
-    sink = append_once(run, zone.folder, len(layout), write, final_name)
-    return run.for_each_batch(_routed_lines(messages, zone.dataset), sink)
+    return run.for_each_batch(_routed_lines(messages, zone.dataset), flush)
 
 
 def rejected_payloads(zone: RawZone) -> DataFrame:

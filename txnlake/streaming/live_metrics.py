@@ -6,6 +6,7 @@ they displace. A batch costs in proportion to its own size, not to the history's
 """
 
 from collections.abc import Callable, Sequence
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from txnlake.operators.dedup import keep_first
 from txnlake.operators.messages import usable_messages
 from txnlake.operators.metrics import finish, merge_totals, negate_totals, totals
 from txnlake.schema import METRIC_KEYS
-from txnlake.session import distinct_days, persisted
+from txnlake.session import distinct_days
 from txnlake.sources.tables import Table
-from txnlake.streaming.runs import StreamRun
+from txnlake.streaming.runs import StreamRun, append_once
 from txnlake.streaming.winners import new_winners
 
 SERVING_VIEW = (
@@ -77,30 +78,27 @@ def _maintain(
         "transaction_id", *keys, "amount", "item_count", "counts", "displaces", "first_seen"
     )
     # All winners of an id are filed under the batch that first saw it, to be found without a scan.
-    ledger = Table(
-        table.spark,
-        f"{run.checkpoint}/ledger",
-        f"{entries.schema.toDDL()}, batch_id bigint",
-        ("first_seen", "batch_id"),
-    )
+    columns = f"{entries.schema.toDDL()}, batch_id bigint"
+    ledger = Table(table.spark, f"{run.checkpoint}/ledger", columns, ("first_seen",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        gained, lost = _record(ledger, batch, batch_id)
+        gained, lost = _record(batch, batch_id, run, ledger)
         changes = totals(gained, keys).union(negate_totals(totals(lost, keys)))
         current = _advance(f"{run.checkpoint}/totals", changes, keys, batch_id)
         days = distinct_days(current.where("changed"), "dt")
-        table.replace(present(current.where(F.col("dt").isin(days)).where("txn_count > 0")), dt=days)
+        of_those_days = current.where(F.col("dt").isin(days)).where("txn_count > 0")
+        table.replace(present(of_those_days), dt=days)
 
     return run.for_each_batch(entries, handle)
 
 
-def _record(ledger: Table, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def _record(
+    batch: DataFrame, batch_id: int, run: StreamRun, ledger: Table
+) -> tuple[DataFrame, DataFrame]:
     """Enter a batch's winners; return the entries that start to count and those that stop."""
-    with persisted(batch):
-        ledger.write(batch.withColumn("batch_id", F.lit(batch_id)), "overwrite", rebalance=False)
-        # At most one value for each batch that has run.
-        origins = [row.first_seen for row in batch.select("first_seen").distinct().collect()]
-    entries = ledger.read(first_seen=origins)
+    numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    files = append_once(numbered, batch_id, run, ledger.folder, ["first_seen"], rebalance=False)
+    entries = ledger.read(first_seen={dirname(file).removeprefix("first_seen=") for file in files})
     new = entries.where(F.col("batch_id") == batch_id)
     earlier = entries.where(F.col("batch_id") < batch_id)
     rivals = earlier.join(new.where("displaces"), "transaction_id", "left_semi")

@@ -5,13 +5,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnlake.operators.dedup import keep_first
-from txnlake.session import distinct_days, persisted, settings
+from txnlake.session import distinct_days, settings
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import DATA_FILES, Table
+from txnlake.sources.tables import (
+    DATA_FILES,
+    Table,
+    materialized,
+    partition_glob,
+    write_partitioned,
+)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -57,45 +61,47 @@ class StreamRun:
 
 
 def append_once(
+    batch: DataFrame,
+    batch_id: int,
     run: StreamRun,
     folder: Folder,
-    depth: int,
-    write: Callable[[DataFrame, str], None],
+    partition_by: Sequence[str],
     final_name: Callable[[str], str] = str,
-) -> BatchHandler:
-    """A sink that adds each micro-batch's files to a folder exactly once.
-
-    Spark's own file sink keeps a log that hides all other writers' files from readers. Here `write`
-    puts the batch in a staging path, `depth` partition levels deep, replacing any broken attempt.
-    The batch is then recorded as written and its files are moved in under their `final_name`. A
-    replay skips the writing and moves whatever is still there.
+    **options,
+) -> list[str]:
+    """Add a micro-batch's files to a folder exactly once, and return their names.
+
+    Spark's own file sink keeps a log that hides all other writers' files from readers. Here the
+    batch is written aside with `write_partitioned` and its `options`, replacing any broken attempt.
+    A receipt then lists its files, and these are moved in under their `final_name`. A replay that
+    finds its receipt only moves what is left.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staging = f"_streams/{run.stream_id(batch.sparkSession)}"
-        files, receipt = f"{staging}/files", f"{staging}/written_batch"
-        if folder.read_text(receipt) == str(batch_id):
-            # State is only saved for a batch that has been run through.
-            batch.write.save(format="noop", mode="append")
-        else:
-            write(batch, f"{folder.uri}/{files}")
-            folder.write_text(receipt, str(batch_id))
-        staged = folder.glob(f"{files}/{'*=*/' * depth}{DATA_FILES}")
-        folder.move({file: final_name(file.removeprefix(f"{files}/")) for file in staged})
-
-    return handle
+    staging = f"_streams/{run.stream_id(batch.sparkSession)}"
+    aside, receipt = f"{staging}/files/", f"{staging}/receipt.json"
+    recorded = json.loads(folder.read_text(receipt) or "{}")
+    is_replay = recorded.get("batch_id") == batch_id
+    if is_replay:
+        # State is only saved for a batch that has been run through.
+        batch.write.save(format="noop", mode="append")
+    else:
+        options["partitionOverwriteMode"] = "static"
+        write_partitioned(batch, f"{folder.uri}/{aside}", partition_by, "overwrite", **options)
+    staged = folder.glob(f"{aside}{partition_glob(partition_by, {})}/{DATA_FILES}")
+    moves = {file: final_name(file.removeprefix(aside)) for file in staged}
+    if not is_replay:
+        recorded = {"batch_id": batch_id, "files": list(moves.values())}
+        folder.write_text(receipt, json.dumps(recorded))
+    folder.move(moves)
+    return recorded["files"]
 
 
 def upsert_by_day(table: Table, keys: Sequence[str]) -> BatchHandler:
     """A sink that puts changed aggregates in a table partitioned by `dt`, rewriting their days."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        with persisted(batch):
-            days = distinct_days(batch, "dt")
-            # A plan that named the batch twice would miss the cache and update the state again.
-            both = batch.withColumn("_age", F.lit(0)).unionByName(
-                table.read(dt=days).withColumn("_age", F.lit(1))
-            )
-            table.replace(keep_first(both, keys, ["_age"]), dt=days)
+        with materialized(batch) as changed:
+            days = distinct_days(changed, "dt")
+            unchanged = table.read(dt=days).join(changed, list(keys), "left_anti")
+            table.replace(unchanged.unionByName(changed), dt=days)
 
     return handle

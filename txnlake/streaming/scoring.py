@@ -11,7 +11,8 @@ from txnlake.schema import REQUESTS
 from txnlake.streaming.runs import StreamRun
 
 SCORED_MESSAGES = (
-    f"msg_partition bigint, msg_offset bigint, transaction_id string, amount double, {ANSWER_SCHEMA}"
+    "msg_partition bigint, msg_offset bigint, "
+    f"transaction_id string, amount double, {ANSWER_SCHEMA}"
 )
 
 

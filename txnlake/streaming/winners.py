@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.operators.cleaning import SURVIVOR_ORDER, with_event_day
 from txnlake.operators.messages import usable_messages
-from txnlake.sources.tables import Table, write_partitioned
+from txnlake.sources.tables import Table
 from txnlake.streaming.runs import StreamRun, append_once
 
 
@@ -45,9 +45,7 @@ def clean_stream(messages: DataFrame, table: Table, run: StreamRun) -> Streaming
     """
     firsts = new_winners(usable_messages(messages), SURVIVOR_ORDER).where("NOT displaces")
 
-    def write(batch: DataFrame, path: str) -> None:
-        layout = table.partition_by
-        write_partitioned(batch, path, layout, "overwrite", partitionOverwriteMode="static")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, batch_id, run, table.folder, table.partition_by)
 
-    sink = append_once(run, table.folder, len(table.partition_by), write)
-    return run.for_each_batch(with_event_day(firsts).select(*table.columns), sink)
+    return run.for_each_batch(with_event_day(firsts).select(*table.columns), append)
