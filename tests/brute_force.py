@@ -81,41 +81,54 @@ def jsonl_records(text):
     return [strict(parse(line)) | {"line_no": number} for number, line in lines if line.strip()]
 
 
-def whole(records, day, source):
-    if any(record["error"] for record in records):
-        return []
-    where = {"ingest_dt": day, "source": source}
-    return [{name: record[name] for name in FIELDS} | where for record in records]
+def response_records(response):
+    body = parse(response["body"])
+    elements = body.get("data") if isinstance(body, dict) else body
+    if (response["http_status"] or 400) >= 400:
+        return [{"error": "http"}]
+    if not isinstance(elements, list):
+        return [{"error": "malformed" if body is NOT_JSON else "shape"}]
+    return [strict(element) for element in elements if isinstance(element, dict)]
+
+
+def fetches(responses):
+    return {("api", row["fetch_id"], row["ingest_dt"]): response_records(row) for row in responses}
+
+
+def drops(files):
+    readers = {"csv": csv_records, "jsonl": jsonl_records}
+    return {
+        ("files", *key): [row for f in drop for row in readers[f["file_format"]](f["file_text"])]
+        for key, drop in group(files, "drop_id", "ingest_dt").items()
+    }
+
+
+def landed(deliveries):
+    return [
+        {name: record[name] for name in FIELDS} | {"ingest_dt": day, "source": source}
+        for (source, _, day), records in deliveries.items()
+        if not any(record["error"] for record in records)
+        for record in records
+    ]
 
 
 def landed_responses(responses):
-    landed = []
-    for response in responses:
-        body = parse(response["body"])
-        elements = body.get("data") if isinstance(body, dict) else body
-        if (response["http_status"] or 400) < 400 and isinstance(elements, list):
-            records = [strict(element) for element in elements if isinstance(element, dict)]
-            landed += whole(records, response["ingest_dt"], "api")
-    return landed
+    return landed(fetches(responses))
 
 
 def landed_files(files):
-    readers, landed = {"csv": csv_records, "jsonl": jsonl_records}, []
-    for (_, day), drop in group(files, "drop_id", "ingest_dt").items():
-        records = [row for file in drop for row in readers[file["file_format"]](file["file_text"])]
-        landed += whole(records, day, "files")
-    return landed
+    return landed(drops(files))
 
 
 def landed_messages(messages):
     """Each payload that is an object, with its landing day."""
-    landed = []
+    objects = []
     for message in messages:
         if isinstance(value := parse(message["payload"]), dict):
             written = value.get("event_time")
             day = written[:10] if instant(written) else message["broker_ts"].date().isoformat()
-            landed.append((value, day))
-    return landed
+            objects.append((value, day))
+    return objects
 
 
 def usable(rows):

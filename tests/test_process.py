@@ -113,7 +113,13 @@ def test_a_custom_contract_takes_the_place_of_the_standard_one(lake):
 
 
 @pytest.mark.parametrize(
-    "step", [(process, "refresh_metrics"), (Warehouse, "export"), (Progress, "mark")]
+    "step",
+    [
+        (process, "_store_totals"),
+        (process, "_store_metrics"),
+        (Warehouse, "export"),
+        (Progress, "mark"),
+    ],
 )
 def test_a_stopped_run_keeps_the_marker_and_is_finished_from_the_lake(lake, monkeypatch, step):
     rows = frame(lake.spark, [on(DAY1, "a"), on(DAY2, "b"), on(DAY2, "late", event_time=DAY1)])

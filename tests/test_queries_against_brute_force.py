@@ -22,6 +22,18 @@ def test_drops_land_whole_or_not_at_all(spark, data_dir):
     assert_same_rows(ingestion.ingest_files_job(spark, data_dir), expected)
 
 
+def test_every_rejected_delivery_is_reported_with_a_reason(spark, data_dir):
+    drops = plain.drops(table(data_dir, "batch_files"))
+    deliveries = {key: records or [{"error": "no_records"}] for key, records in drops.items()}
+    deliveries |= plain.fetches(table(data_dir, "api_responses"))
+    expected = [
+        dict(zip(("source", "delivery_id", "ingest_dt"), key), reason=min(errors))
+        for key, records in deliveries.items()
+        if (errors := {record["error"] for record in records} - {None})
+    ]
+    assert_same_rows(ingestion.rejected_deliveries(spark, data_dir), expected)
+
+
 def records_of(data_dir, file_format, reader):
     return [
         row | {"file_id": file["file_id"]}

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_tables
 from tests.helpers import (
@@ -86,6 +87,17 @@ def test_formats_are_checked_before_any_work(lake):
         lake.with_format("Delta")
 
 
+def test_a_delta_table_replaces_a_scope_in_one_transaction(spark, tmp_path, monkeypatch):
+    """Delta itself isn't a dependency, so this checks only what it would be asked to do."""
+    calls = []
+    monkeypatch.setattr("txnlake.sources.tables.require_format", lambda *_: None)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, *args, **kw: calls.append((args, kw)))
+    Table(spark, str(tmp_path), COLUMNS, ("dt",), "delta").replace(rows_of(spark), dt=[DAY2, DAY1])
+    ((arguments, options),) = calls
+    assert arguments == (str(tmp_path), "delta", "overwrite", ["dt"])
+    assert options["replaceWhere"] == f"dt IN ('{DAY1}', '{DAY2}')"
+
+
 def test_any_table_is_published_with_its_layout_and_follows_changes(spark, table, tmp_path):
     target, origin = str(tmp_path / "copy"), Table.open(spark, table.path)
     assert publish_table(origin, target, days=[DAY2])

@@ -133,7 +133,7 @@ def profile_groups(rows: DataFrame, spec: FeatureSpec, group: Column) -> dict[ob
     )
     found = summary.limit(MAX_CATEGORIES + 1).collect()
     if len(found) > MAX_CATEGORIES:
-        raise Untrainable(f"the categorical features have over {MAX_CATEGORIES} values")
+        raise ValueError(f"the categorical features have over {MAX_CATEGORIES} values")
 
     seen = {row.key: {c: [] for c in texts} for row in found if row.is_whole}
     for row in found:

@@ -7,6 +7,7 @@ Rows with the same categories form a *cell*. A few sums per cell are enough to a
 whole gradient and Hessian, so those sums are all that leaves the executors.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -15,7 +16,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.errors import Untrainable
 from txnlake.ml.features import FeatureSpec, Profile, look_up
 from txnlake.session import lookup_table, persisted
 
@@ -30,6 +30,7 @@ _GRADIENT_TOLERANCE = 1e-6
 # A step is kept if it brings this part of the gain that its slope promised.
 _SUFFICIENT_GAIN = 0.1
 _SUMMATION_NOISE = 1e-11
+_SHORTEST_STEP = 1e-9
 # While a step promises this part of the whole objective, it falls short and is doubled.
 _FAR_FROM_MINIMUM = 0.2
 
@@ -59,6 +60,11 @@ class Fit:
         """The point that the next pass is to evaluate."""
         return self.point + self._length * self._step
 
+    def can_improve(self, max_iterations: int) -> bool:
+        """Whether another pass is worth making."""
+        is_stuck = self._length < _SHORTEST_STEP
+        return not (self.converged or is_stuck) and self.iterations < max_iterations
+
     def solution(self) -> tuple[float, tuple[float, ...]]:
         """The intercept and weights for features that aren't centred."""
         centres = np.divide(self.profile.means, self.profile.encoding.divisors)
@@ -114,29 +120,21 @@ def within_bounds(fits: Sequence[Fit]) -> bool:
 def solve(rows: DataFrame, group: Column, fits: Sequence[Fit], max_iterations: int) -> None:
     """Bring each fit to its minimum over the rows whose `group` is its key."""
     profiles = {fit.key: fit.profile for fit in fits}
-    group_numbers = {key: number for number, key in enumerate(profiles)}
     spec = fits[0].profile.encoding.spec
     cell = [f"p{index}" for index in range(len(spec.categorical))]
     aggregates = _cell_sums(len(spec.numeric))
 
     with persisted(_distinct_points(rows, group, profiles, spec)) as points:
-        for _ in range(max_iterations):
-            running = [fit for fit in fits if not fit.converged]
-            if not running:
-                return
-            trials = lookup_table(
-                rows.sparkSession,
-                ((n, group_numbers[fit.key], fit.trial) for n, fit in enumerate(running)),
-                "fit int, group_no int, w array<double>",
-            )
-            scored = _with_probability(points.join(trials, "group_no"), spec)
+        while running := [fit for fit in fits if fit.can_improve(max_iterations)]:
+            trials = {key: [] for key in profiles}
+            for number, fit in enumerate(running):
+                trials[fit.key].append({"fit": number, "w": fit.trial.tolist()})
+            scored = _score_trials(points, list(trials.values()), spec)
             found = np.array(scored.groupBy("fit", *cell).agg(*aggregates).collect(), dtype=float)
             owners, positions, sums = np.split(found, [1, 1 + len(cell)], axis=1)
             for number, fit in enumerate(running):
                 own = owners[:, 0] == number
                 fit.advance(positions[own].astype(int), sums[own])
-    if not all(fit.converged for fit in fits):
-        raise Untrainable(f"the fit did not converge in {max_iterations} iterations")
 
 
 def _distinct_points(
@@ -173,14 +171,22 @@ def _distinct_points(
     return points.selectExpr(*columns)
 
 
-def _with_probability(points: DataFrame, spec: FeatureSpec) -> DataFrame:
+def _score_trials(points: DataFrame, trials: list[list[dict]], spec: FeatureSpec) -> DataFrame:
+    """Each point once per trial of its group, with that trial's margin `z` and probability `p`."""
+    # Spark folds this into one constant, so a pass needs no join and reuses the compiled code.
+    by_group = F.from_json(
+        F.lit(json.dumps(trials)), "array<array<struct<fit int, w array<double>>>>"
+    )
     margin = [
         "element_at(w, -1)",
         *(f"w[{index}] * x{index}" for index in range(len(spec.numeric))),
         *(f"w[p{index}]" for index in range(len(spec.categorical))),
     ]
-    with_margin = points.selectExpr("*", f"{' + '.join(margin)} AS z")
-    return with_margin.selectExpr("*", "1 / (1 + exp(-z)) AS p")
+    return (
+        points.select("*", F.inline(F.get(by_group, "group_no")))
+        .selectExpr("*", f"{' + '.join(margin)} AS z")
+        .selectExpr("*", "1 / (1 + exp(-z)) AS p")
+    )
 
 
 def _cell_sums(numeric: int) -> list[Column]:

@@ -4,6 +4,7 @@ A model minimises `strength` times the summed log loss plus half the sum of its
 intercept isn't penalised.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from txnlake.ml import newton
 from txnlake.ml.features import DEFAULT_FEATURES, FeatureSpec, Profile, profile_groups
 from txnlake.ml.model import Model
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 500
 
 
@@ -63,6 +66,8 @@ def _solve(rows: DataFrame, group: Column, fits: Sequence[newton.Fit]) -> Iterat
             continue
         newton.solve(own_rows, group, batch, MAX_ITERATIONS)
         for done in batch:
+            if not done.converged:
+                log.warning("a fit stopped short of its minimum after %d passes", done.iterations)
             figures = (done.profile.rows, done.iterations, done.objective)
             yield Model(done.profile.encoding, *done.solution(), *figures, iso_seconds())
 

@@ -21,7 +21,7 @@ from txnlake.operators.contracts import STANDARD_CONTRACT, Contract, violation
 from txnlake.operators.metrics import finish, merge_totals, totals
 from txnlake.plans.publish import mirror_landing_days
 from txnlake.schema import METRIC_KEYS
-from txnlake.session import local_table, persisted
+from txnlake.session import concurrently, local_table, persisted
 
 log = logging.getLogger(__name__)
 
@@ -122,8 +122,12 @@ def finish_pending(lake: Lake, mirror: Lake | None = None) -> list[str]:
     """
     days = lake.progress.pending()
     if days:
-        refresh_metrics(lake, days)
-        lake.warehouse.export(finish(lake.totals.read(ingest_dt=days)))
+        _store_totals(lake, days)
+        concurrently(
+            lake.spark,
+            lambda: _store_metrics(lake, days),
+            lambda: lake.warehouse.export(finish(lake.totals.read(ingest_dt=days))),
+        )
         lake.progress.mark(days[-1])
         if mirror:
             mirror_landing_days(lake, mirror, days)
@@ -134,14 +138,22 @@ def finish_pending(lake: Lake, mirror: Lake | None = None) -> list[str]:
 
 def refresh_metrics(lake: Lake, days: Sequence[str]) -> None:
     """Rebuild the metrics of the event days on which the given landing days have or had rows."""
-    stored = lake.processed.read(ingest_dt=days)
-    lake.totals.replace(totals(stored, ["ingest_dt", *METRIC_KEYS]), ingest_dt=days)
-    event_days = lake.processed.values("dt", ingest_dt=days)
-    merged = merge_totals(lake.totals.read(dt=event_days), METRIC_KEYS)
-    lake.metrics.replace(finish(merged), dt=event_days)
+    _store_totals(lake, days)
+    _store_metrics(lake, days)
 
 
 def import_history(lake: Lake, processed: DataFrame) -> None:
     """Start a lake from rows that were processed elsewhere, and build their metrics."""
     lake.processed.write(processed, "overwrite")
     refresh_metrics(lake, lake.processed.values("ingest_dt"))
+
+
+def _store_totals(lake: Lake, days: Sequence[str]) -> None:
+    stored = lake.processed.read(ingest_dt=days)
+    lake.totals.replace(totals(stored, ["ingest_dt", *METRIC_KEYS]), ingest_dt=days)
+
+
+def _store_metrics(lake: Lake, days: Sequence[str]) -> None:
+    event_days = lake.processed.values("dt", ingest_dt=days)
+    merged = merge_totals(lake.totals.read(dt=event_days), METRIC_KEYS)
+    lake.metrics.replace(finish(merged), dt=event_days)

@@ -4,10 +4,14 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.errors import MissingInput
 from txnlake.lake import Lake
+from txnlake.session import concurrently
 from txnlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -25,20 +29,20 @@ def publish_table(table: Table, target: str, days: Collection[str] | None = None
 
 def mirror_landing_days(lake: Lake, mirror: Lake, days: Sequence[str]) -> bool:
     """Copy what processing wrote for some landing days to a second lake."""
-
-    def copy() -> None:
-        _copy(lake.processed, mirror.processed.path, ingest_dt=days)
-        _copy(lake.metrics, mirror.metrics.path, dt=lake.processed.values("dt", ingest_dt=days))
-        mirror.warehouse.export(lake.warehouse.read(days))
-
-    return attempt_copy(mirror.processed.path, copy)
+    event_days = lake.processed.values("dt", ingest_dt=days)
+    copies = (
+        lambda: _copy(lake.processed, mirror.processed.path, ingest_dt=days),
+        lambda: _copy(lake.metrics, mirror.metrics.path, dt=event_days),
+        lambda: mirror.warehouse.export(lake.warehouse.read(days)),
+    )
+    return attempt_copy(mirror.processed.path, lambda: concurrently(lake.spark, *copies))
 
 
-def attempt_copy(target: str, copy: Callable[[], None]) -> bool:
-    """Run a copy to a second store, turning any failure into a warning."""
+def attempt_copy(target: str, copy: Callable[[], object]) -> bool:
+    """Run a copy to a second store, turning a failure of Spark or of the store into a warning."""
     try:
         copy()
-    except Exception as error:
+    except (OSError, Py4JJavaError, PySparkException) as error:
         log.warning("the copy at %s is not up to date: %s", target, error)
         return False
     return True
@@ -62,5 +66,5 @@ def reconcile(origin: Table, target: str, summed: str) -> DataFrame:
 
 def _copy(table: Table, target: str, **scope: Collection) -> None:
     if not table.folder.exists():
-        raise FileNotFoundError(f"there is no table at {table.path}")
+        raise MissingInput(f"there is no table at {table.path}")
     replace(table, path=target).replace(table.read(**scope), rebalance=False, **scope)

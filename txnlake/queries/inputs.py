@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from txnlake import schema
 from txnlake.lake import Lake
-from txnlake.sources.files import new_shared_folder
+from txnlake.plans.ingest import Feeds
+from txnlake.sources.files import Folder, new_shared_folder
 from txnlake.sources.tables import Table
 from txnlake.streaming.runs import StreamRun
 
@@ -27,15 +28,31 @@ SCHEMAS = {
     ),
 }
 
+# The tables whose rows cost far more to parse than to shuffle, and a key that spreads them evenly.
+_COSTLY_ROWS = {
+    "api_responses": ["fetch_id"],
+    "batch_files": ["file_id"],
+    "topic_messages": ["msg_partition", "msg_offset"],
+}
+_ROW_GROUP_BYTES = 32 << 20
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(rows, data_dir, name)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream. Spark streams a single file only if a pattern names it."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(rows, data_dir, name)
+
+
+def batch_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    """The recorded REST responses and the delivered files."""
+    responses, files = read(spark, data_dir, "api_responses"), read(spark, data_dir, "batch_files")
+    return Feeds(responses=responses, files=files)
 
 
 def last_landing_day(rows: DataFrame) -> str | None:
@@ -62,3 +79,13 @@ def new_table(spark: SparkSession, name: str, columns: str, *partition_by: str)
 def new_run(spark: SparkSession) -> StreamRun:
     """A stream run that starts from the beginning and ends when its input is drained."""
     return StreamRun(new_shared_folder(spark, "checkpoint"), drain=True)
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Give every core some costly rows, if their table is too small for a row group each."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if name not in _COSTLY_ROWS:
+        return rows
+    is_small = Folder(spark, data_dir).size(f"{name}.parquet") < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, *_COSTLY_ROWS[name]) if is_small else rows

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from txnlake.errors import ContractViolation, DataError
 from txnlake.plans import process
 from txnlake.plans.daily import run_day
-from txnlake.plans.ingest import Feeds, ingest_feeds
+from txnlake.plans.ingest import ingest_feeds
 from txnlake.queries import sql_parts as sql
-from txnlake.queries.inputs import last_landing_day, new_lake, new_run, read, stream
+from txnlake.queries.inputs import batch_feeds, last_landing_day, new_lake, new_run, read, stream
 from txnlake.session import distinct_days, lookup_table
 from txnlake.streaming.landing import land_stream
 
@@ -110,7 +110,7 @@ def all_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     consumer = land_stream(stream(spark, data_dir, "topic_messages"), lake.raw, new_run(spark))
     try:
-        ingest_feeds(_batch_feeds(spark, data_dir), lake.raw)
+        ingest_feeds(batch_feeds(spark, data_dir), lake.raw)
         consumer.awaitTermination()
     finally:
         consumer.stop()
@@ -123,14 +123,9 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If the day's data stops a stage, that is logged and there are none.
     """
-    feeds, lake = _batch_feeds(spark, data_dir), new_lake(spark)
+    feeds, lake = batch_feeds(spark, data_dir), new_lake(spark)
     landings = feeds.responses.select("ingest_dt").union(feeds.files.select("ingest_dt"))
     if day := last_landing_day(landings):
         with suppress(DataError):
             run_day(lake, day, feeds)
     return lake.predictions.read()
-
-
-def _batch_feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    responses, files = read(spark, data_dir, "api_responses"), read(spark, data_dir, "batch_files")
-    return Feeds(responses=responses, files=files)

@@ -16,7 +16,7 @@ from txnlake.plans.publish import publish_table, reconcile
 from txnlake.plans.upsert import seed_current, upsert_days
 from txnlake.queries import sql_parts as sql
 from txnlake.queries.inputs import new_lake, new_table, read
-from txnlake.session import distinct_days
+from txnlake.session import concurrently, distinct_days
 from txnlake.sources.files import new_shared_folder
 
 log = logging.getLogger(__name__)
@@ -101,8 +101,11 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_table(table, target)
         return reconcile(table, target, items).select(F.lit(name).alias("table_name"), "*")
 
-    transactions = publish_twice("transactions", history, "item_count")
-    metrics = publish_twice("daily_metrics", summarize(history), "total_items")
+    transactions, metrics = concurrently(
+        spark,
+        lambda: publish_twice("transactions", history, "item_count"),
+        lambda: publish_twice("daily_metrics", summarize(history), "total_items"),
+    )
     return transactions.union(metrics).withColumnRenamed("published_total", "total_items")
 
 

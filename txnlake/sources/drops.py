@@ -15,7 +15,7 @@ def read_drops(spark: SparkSession, path: str, day: str) -> DataFrame:
     one row per line, so it may be of any size. A CSV file comes as one row, because its quoted line
     breaks leave no safe place to split it, and so has to fit into an executor's memory.
     """
-    if not Folder(spark, path).exists():
+    if not Folder(spark, path).has_file((".csv", ".jsonl")):
         raise MissingInput(f"there are no delivered files at {path}")
 
     def files(file_format: str, whole: bool) -> DataFrame:
@@ -30,7 +30,4 @@ def read_drops(spark: SparkSession, path: str, day: str) -> DataFrame:
             F.col("value").alias("file_text"),
         )
 
-    delivered = files("csv", whole=True).unionByName(files("jsonl", whole=False))
-    if not delivered.inputFiles():
-        raise MissingInput(f"there are no delivered files at {path}")
-    return delivered
+    return files("csv", whole=True).unionByName(files("jsonl", whole=False))

@@ -29,6 +29,20 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def has_file(self, suffixes: tuple[str, ...], name: str = "") -> bool:
+        """Whether a file below a folder has one of the suffixes. Listing stops at the first."""
+        if not self.exists(name):
+            return False
+        files = self._fs.listFiles(self._path(name), True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(suffixes):
+                return True
+        return False
+
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a Hadoop glob pattern."""
         found = self._fs.globStatus(self._path(pattern))

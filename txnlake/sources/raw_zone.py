@@ -14,12 +14,13 @@ from txnlake.functions.json_text import encode_object, is_blank
 from txnlake.operators.records import lenient_records
 from txnlake.session import local_table
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import DATA_FILES, load, partition_glob, write_partitioned
+from txnlake.sources.tables import DATA_FILES, load, write_partitioned
 
 LAYOUT = ("dt", "source")
 LINES = "line_text string, ingest_dt string, source string, file_id string, block_start bigint"
 _STORED = "value string, dt string, source string"
-_FILE_NAMES = "*.{jsonl,json}"
+_SUFFIXES = (".jsonl", ".json")
+_FILE_NAMES = "*{" + ",".join(_SUFFIXES) + "}"
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,13 @@ class RawZone:
             staged = self.folder.glob(f"{staging}/{self.dataset}/dt=*/source=*/{DATA_FILES}")
             self.folder.move({file: jsonl_name(file.partition("/")[2]) for file in staged})
 
-    def days(self, among: Collection[str] | None = None) -> list[str]:
+    def days(self) -> list[str]:
         """The landing days that have files, in order."""
-        folders = partition_glob(LAYOUT, {} if among is None else {"dt": among})
-        files = self.folder.glob(f"{self.dataset}/{folders}/{_FILE_NAMES}")
-        return sorted({file.split("/")[-3].removeprefix("dt=") for file in files})
+        folders = self.folder.glob(f"{self.dataset}/dt=*")
+        return list(filter(self.has_day, (folder.rpartition("=")[2] for folder in folders)))
+
+    def has_day(self, day: str) -> bool:
+        return self.folder.has_file(_SUFFIXES, f"{self.dataset}/dt={day}")
 
     def lines(self, days: Collection[str] | None = None) -> DataFrame:
         """Every line of the given landing days, which must all have files, or of the whole zone."""
@@ -67,7 +70,7 @@ class RawZone:
             if not self.folder.exists(self.dataset):
                 return local_table(self.spark, [], LINES)
             return read_lines(self.spark, [self.path], self.path)
-        if absent := sorted(set(days) - set(self.days(days))):
+        if absent := [day for day in days if not self.has_day(day)]:
             raise MissingInput(f"{self.path} has no files for {', '.join(absent)}")
         return read_lines(self.spark, [f"{self.path}/dt={day}" for day in set(days)], self.path)
 
