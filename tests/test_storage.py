@@ -170,6 +170,9 @@ def test_an_export_is_one_csv_per_day_and_keeps_any_text(spark, lake):
     header = Path(lake.warehouse.path, names[1]).read_text().splitlines()[0]
     assert header == "dt,country,payment_method,txn_count,total_amount,avg_amount,total_items"
 
+    lake.warehouse.export(frame(spark, [], columns), days=[DAY2])
+    assert_same_rows(lake.warehouse.read(), odd)
+
 
 def test_the_day_is_the_argument_else_the_markers_else_today(lake):
     assert lake.progress.choose_day() == today()

@@ -228,6 +228,23 @@ def test_later_files_displace_stored_and_quarantined_rows(spark, lake, run, monk
     assert lake.metrics.read().select("dt", "txn_count").collect() == [(DAY1, 3)]
 
 
+def test_jobs_can_be_started_on_an_empty_lake(spark, lake, topic, tmp_path):
+    view = Table(spark, str(tmp_path / "view"), live_metrics.SERVING_VIEW, ("dt",))
+    runs = [StreamRun(str(tmp_path / name), interval_seconds=0.2) for name in "ab"]
+    jobs = [
+        process_stream(lake, runs[0]),
+        live_metrics.serving_stream(topic.stream(), lake.processed.stream(), view, runs[1]),
+    ]
+    try:
+        lake.raw.land(frame(spark, [raw(ingest_dt=DAY2)]))
+        for job in jobs:
+            job.processAllAvailable()
+    finally:
+        for job in jobs:
+            job.stop()
+    assert view.read().select("dt", "batch_count", "live_count").collect() == [(DAY1, 1, 0)]
+
+
 def test_requests_are_answered_once_and_invalid_ones_kept_aside(spark, run, tmp_path):
     model = fit(frame(spark, odd_tables.processed_history(), schema.PROCESSED))
     requests, path = Table(spark, str(tmp_path / "in"), schema.REQUESTS), str(tmp_path / "out")

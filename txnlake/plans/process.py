@@ -126,7 +126,7 @@ def finish_pending(lake: Lake, mirror: Lake | None = None) -> list[str]:
         concurrently(
             lake.spark,
             lambda: _store_metrics(lake, days),
-            lambda: lake.warehouse.export(finish(lake.totals.read(ingest_dt=days))),
+            lambda: lake.warehouse.export(finish(lake.totals.read(ingest_dt=days)), days),
         )
         lake.progress.mark(days[-1])
         if mirror:

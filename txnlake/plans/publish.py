@@ -33,7 +33,7 @@ def mirror_landing_days(lake: Lake, mirror: Lake, days: Sequence[str]) -> bool:
     copies = (
         lambda: _copy(lake.processed, mirror.processed.path, ingest_dt=days),
         lambda: _copy(lake.metrics, mirror.metrics.path, dt=event_days),
-        lambda: mirror.warehouse.export(lake.warehouse.read(days)),
+        lambda: mirror.warehouse.export(lake.warehouse.read(days), days),
     )
     return attempt_copy(mirror.processed.path, lambda: concurrently(lake.spark, *copies))
 

@@ -35,6 +35,7 @@ _COSTLY_ROWS = {
     "topic_messages": ["msg_partition", "msg_offset"],
 }
 _ROW_GROUP_BYTES = 32 << 20
+_BYTES_PER_STATE_PARTITION = 1 << 30
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,6 +82,13 @@ def new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(new_shared_folder(spark, "checkpoint"), drain=True)
 
 
+def stateful_run(spark: SparkSession, data_dir: str, *names: str) -> StreamRun:
+    """A `new_run` with a state partition for each core, or more if the named inputs are large."""
+    size = sum(Folder(spark, data_dir).size(f"{name}.parquet") for name in names)
+    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    return replace(new_run(spark), state_partitions=partitions)
+
+
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Give every core some costly rows, if their table is too small for a row group each."""
     spark = rows.sparkSession

@@ -1,16 +1,20 @@
 """The stream jobs, each run until it has drained its input."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import schema
 from txnlake.ml.scoring import ANSWER, ANSWER_SCHEMA
 from txnlake.operators.records import with_string_keys
 from txnlake.queries import sql_parts as sql
-from txnlake.queries.inputs import new_lake, new_run, new_table, read, stream
+from txnlake.queries.inputs import new_lake, new_run, new_table, read, stateful_run, stream
 from txnlake.queries.models import empty_if_untrainable, trained_lake
 from txnlake.session import distinct_days
 from txnlake.sources.files import new_shared_folder
+from txnlake.sources.tables import Table
 from txnlake.streaming import live_metrics, monitors, scoring
 from txnlake.streaming.landing import SOURCE, land_stream
 from txnlake.streaming.processing import process_stream
@@ -70,16 +74,12 @@ def stream_flush_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the topic into a table that gets each transaction once, however often it is sent."""
     table = new_table(spark, "clean_transactions", schema.CLEAN, "dt")
-    messages = stream(spark, data_dir, "topic_messages")
-    clean_stream(messages, table, new_run(spark)).awaitTermination()
-    return table.read()
+    return _drain_topic(clean_stream, data_dir, table)
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily metrics current from the topic, and return the final table."""
-    table, messages = new_lake(spark).metrics, stream(spark, data_dir, "topic_messages")
-    live_metrics.metrics_stream(messages, table, new_run(spark)).awaitTermination()
-    return table.read()
+    return _drain_topic(live_metrics.metrics_stream, data_dir, new_lake(spark).metrics)
 
 
 _CLEAN_MESSAGES = sql.cleaned(sql.MESSAGE_ROWS, "transaction_id")
@@ -92,7 +92,8 @@ def stream_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     view = new_table(spark, "serving_view", live_metrics.SERVING_VIEW, "dt")
     messages = stream(spark, data_dir, "topic_messages")
     history = stream(spark, data_dir, "processed_history")
-    live_metrics.serving_stream(messages, history, view, new_run(spark)).awaitTermination()
+    run = stateful_run(spark, data_dir, "topic_messages", "processed_history")
+    live_metrics.serving_stream(messages, history, view, run).awaitTermination()
     return view.read()
 
 
@@ -108,9 +109,7 @@ SERVING_VIEW_SQL = f"""
 def stream_contract_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken messages and contract breaches in the topic hour by hour."""
     table = new_table(spark, "topic_health", monitors.HOURLY_HEALTH, "dt")
-    messages = stream(spark, data_dir, "topic_messages")
-    monitors.health_stream(messages, table, new_run(spark)).awaitTermination()
-    return table.read().drop("dt")
+    return _drain_topic(monitors.health_stream, data_dir, table).drop("dt")
 
 
 HOURLY_HEALTH_SQL = f"""
@@ -127,9 +126,7 @@ HOURLY_HEALTH_SQL = f"""
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track traffic per payment method over an hour of event time that slides by 15 minutes."""
     table = new_table(spark, "sliding_volume", monitors.SLIDING_VOLUME, "dt")
-    messages = stream(spark, data_dir, "topic_messages")
-    monitors.volume_stream(messages, table, new_run(spark)).awaitTermination()
-    return table.read().drop("dt")
+    return _drain_topic(monitors.volume_stream, data_dir, table).drop("dt")
 
 
 SLIDING_VOLUME_SQL = f"""
@@ -178,3 +175,10 @@ def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, path = stream(spark, data_dir, "topic_messages"), new_shared_folder(spark, "scores")
     scoring.score_stream(messages, lake.models.load(), path, new_run(spark)).awaitTermination()
     return spark.read.schema(scoring.SCORED_MESSAGES).parquet(path)
+
+
+def _drain_topic(job: Callable[..., StreamingQuery], data_dir: str, table: Table) -> DataFrame:
+    """Run a stateful job from the topic into a table, and return that table's final rows."""
+    messages = stream(table.spark, data_dir, "topic_messages")
+    job(messages, table, stateful_run(table.spark, data_dir, "topic_messages")).awaitTermination()
+    return table.read()

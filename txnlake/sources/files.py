@@ -29,6 +29,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def create(self, name: str = "") -> None:
+        """Make the folder, or a subfolder, unless it is there."""
+        self._fs.mkdirs(self._path(name))
+
     def has_file(self, suffixes: tuple[str, ...], name: str = "") -> bool:
         """Whether a file below a folder has one of the suffixes. Listing stops at the first."""
         if not self.exists(name):
@@ -103,7 +107,7 @@ class Folder:
     def _rename_all(self, moves: Mapping[str, str], rename) -> None:
         parents = {dirname(target) for target in moves.values()}
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(self._fs.mkdirs, map(self._path, parents)))
+            list(pool.map(self.create, parents))
             list(pool.map(rename, map(self._path, moves), map(self._path, moves.values())))
 
     def _path(self, name: str):

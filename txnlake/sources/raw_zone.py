@@ -85,6 +85,7 @@ class RawZone:
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The raw rows of the files that are there and of those that land later."""
+        self.folder.create(self.dataset)
         reader = self.spark.readStream
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

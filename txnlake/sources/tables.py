@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from txnlake.errors import FormatUnavailable, MissingInput
+from txnlake.schema import ddl
 from txnlake.session import local_table, settings
 from txnlake.sources.files import Folder, shared_root
 
@@ -91,6 +92,11 @@ def partition_glob(columns: Sequence[str], scope: Scope) -> str:
     return "/".join(levels)
 
 
+def partition_value(path: str, column: str) -> str:
+    """The value that the folders of a relative path give to a partition column."""
+    return f"/{path}".partition(f"/{column}=")[2].partition("/")[0]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """A copy of the rows on shared storage, which stays valid while their source is overwritten."""
@@ -147,8 +153,7 @@ class Table:
 
     def values(self, column: str, **scope: Collection) -> list[str]:
         """The values of a partition column that have ever been written within a scope."""
-        level = self.partition_by.index(column)
-        return sorted({leaf.split("/")[level].partition("=")[2] for leaf in self._leaves(scope)})
+        return sorted({partition_value(leaf, column) for leaf in self._leaves(scope)})
 
     def read(self, **scope: Collection) -> DataFrame:
         """The rows within a scope. Folders outside it aren't opened; a missing table is empty."""
@@ -171,7 +176,12 @@ class Table:
         reader = self.spark.readStream.format(self.file_format)
         if self.file_format == "delta":
             return reader.load(self.path, ignoreChanges=True)
-        return reader.load(self.path, schema=self.schema, ignoreMissingFiles=True)
+        if not self.folder.exists():
+            self.folder.create()
+        # Batches come with the partition columns last, even if the stream starts before any exist.
+        in_files = [name for name in self.types if name not in self.partition_by]
+        stored = ddl({name: self.types[name] for name in (*in_files, *self.partition_by)})
+        return reader.load(self.path, schema=stored, ignoreMissingFiles=True).select(*self.columns)
 
     def write(self, rows: DataFrame, mode: str = "append", **options) -> None:
         """Append rows, or with "overwrite" replace the partitions that they fall in."""

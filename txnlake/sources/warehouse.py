@@ -11,7 +11,7 @@ from txnlake.operators.metrics import METRIC_COLUMNS
 from txnlake.schema import METRIC_KEYS, METRICS
 from txnlake.session import local_table
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import partition_glob
+from txnlake.sources.tables import partition_glob, partition_value
 
 SNAPSHOT = "daily_metrics_csv/daily_metrics.csv"
 # RFC 4180, where Spark would escape with backslashes and trim the text.
@@ -34,19 +34,23 @@ class Warehouse:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def export(self, metrics: DataFrame) -> None:
-        """Overwrite the snapshot of each `ingest_dt` in `metrics`, and no other.
+    def export(self, metrics: DataFrame, days: Collection[str] = ()) -> None:
+        """Overwrite the snapshot of each `ingest_dt` in `metrics`, and no other day's.
 
-        One Spark job writes all days. A loader never sees a missing or half-written snapshot.
+        One Spark job writes all days, and a loader never sees a missing or half-written snapshot.
+        Any of `days` that has no metrics gets a snapshot with just the header.
         """
-        rows = metrics.select("ingest_dt", *METRIC_KEYS, *METRIC_COLUMNS).repartition("ingest_dt")
+        columns = (*METRIC_KEYS, *METRIC_COLUMNS)
+        rows = metrics.select("ingest_dt", *columns).repartition("ingest_dt")
         with self.folder.workspace() as staging:
             writer = rows.sortWithinPartitions("ingest_dt", *METRIC_KEYS).write
             writer = writer.partitionBy("ingest_dt").option("maxRecordsPerFile", 0)
             writer.csv(f"{self.path}/{staging}/days", **_CSV)
             staged = self.folder.glob(f"{staging}/days/ingest_dt=*/*.csv")
-            days = (file.split("/")[-2].removeprefix("ingest_dt=") for file in staged)
-            self.folder.install({file: f"dt={day}/{SNAPSHOT}" for file, day in zip(staged, days)})
+            by_day = {partition_value(file, "ingest_dt"): file for file in staged}
+            self.folder.install({file: f"dt={day}/{SNAPSHOT}" for day, file in by_day.items()})
+        for day in set(days) - by_day.keys():
+            self.folder.write_text(f"dt={day}/{SNAPSHOT}", ",".join(columns) + "\n")
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The exported metrics of the given landing days, or of all, with their `ingest_dt`."""

@@ -6,7 +6,6 @@ they displace. A batch costs in proportion to its own size, not to the history's
 """
 
 from collections.abc import Callable, Sequence
-from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from txnlake.operators.messages import usable_messages
 from txnlake.operators.metrics import finish, merge_totals, negate_totals, totals
 from txnlake.schema import METRIC_KEYS
 from txnlake.session import distinct_days
-from txnlake.sources.tables import Table
+from txnlake.sources.tables import Table, partition_value
 from txnlake.streaming.runs import StreamRun, append_once
 from txnlake.streaming.winners import new_winners
 
@@ -98,7 +97,7 @@ def _record(
     """Enter a batch's winners; return the entries that start to count and those that stop."""
     numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     files = append_once(numbered, batch_id, run, ledger.folder, ["first_seen"], rebalance=False)
-    entries = ledger.read(first_seen={dirname(file).removeprefix("first_seen=") for file in files})
+    entries = ledger.read(first_seen={partition_value(file, "first_seen") for file in files})
     new = entries.where(F.col("batch_id") == batch_id)
     earlier = entries.where(F.col("batch_id") < batch_id)
     rivals = earlier.join(new.where("displaces"), "transaction_id", "left_semi")

@@ -35,11 +35,14 @@ class StreamRun:
     """Where a stream job saves its progress, and how often it flushes.
 
     With `drain`, the job works through what has arrived so far and then ends by itself.
+    `state_partitions` takes effect at a job's first start, and defaults to the session's number of
+    shuffle partitions.
     """
 
     checkpoint: str
     interval_seconds: float = 5.0
     drain: bool = False
+    state_partitions: int | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream's writer, with this run's checkpoint and trigger."""
@@ -52,6 +55,8 @@ class StreamRun:
         """Start handing each micro-batch's new or changed rows to a function."""
         spark = stream.sparkSession
         state = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            state["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with settings(spark, state):
             return self.writer(stream).outputMode("update").foreachBatch(handle).start()
 
