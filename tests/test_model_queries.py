@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, dicts, pick, table
 from txnlake.queries import models, processing, streams
 from txnlake.schema import FIELDS
 
-SCORE_TOLERANCE = 1e-3
+SCORE_TOLERANCE = 1e-5
 
 
 @pytest.fixture

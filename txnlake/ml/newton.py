@@ -88,6 +88,9 @@ class Fit:
             self._promise <= _LEAST_GAIN + _LEAST_RELATIVE_GAIN * objective
             and np.abs(gradient).max() <= _GRADIENT_TOLERANCE * self.strength * self.profile.rows
         )
+        if self.converged:
+            # This close, a step needs no checking. It matters to rows with very large features.
+            self.point, self.objective = self.point + self._step, objective - self._promise / 2
 
     def _assemble(self, positions: np.ndarray, sums: np.ndarray):
         """The penalised objective, gradient and Hessian at `trial`."""
