@@ -76,8 +76,9 @@ def test_a_scope_opens_only_its_own_files(table):
 def test_a_scope_cannot_reach_outside_its_partitions(spark, table):
     with pytest.raises(ValueError, match="can't be used"):
         table.replace(rows_of(spark), dt=["../*"])
-    with pytest.raises(ValueError, match="isn't partitioned by size"):
-        table.replace(rows_of(spark), size=[1])
+    for scope in ({}, {"size": [1]}):
+        with pytest.raises(ValueError, match="must name partition columns"):
+            table.replace(rows_of(spark), **scope)
 
 
 def test_formats_are_checked_before_any_work(lake):
@@ -116,6 +117,15 @@ def test_an_unpartitioned_table_can_be_published(spark, tmp_path):
     assert stored(Table.open(spark, str(tmp_path / "copy"))) == [(DAY1, "x", 1)]
 
 
+def test_publishing_spares_what_only_the_target_holds(spark, table, tmp_path):
+    archive = Table(spark, str(tmp_path / "archive"), COLUMNS, ("dt", "code"))
+    archive.write(rows_of(spark, ("2020-01-01", "old", 1)))
+    assert publish_table(table, archive.path)
+    rows_of(spark).write.parquet(str(tmp_path / "flat"))
+    assert not publish_table(Table.open(spark, str(tmp_path / "flat")), archive.path)
+    assert stored(archive) == [("2020-01-01", "old", 1), *stored(table)]
+
+
 def test_an_unwritable_target_only_warns(table, unwritable, caplog):
     before = files_under(table.path)
     assert not publish_table(table, unwritable.processed.path)

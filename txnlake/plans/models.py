@@ -62,7 +62,7 @@ def predict_day(lake: Lake, day: str | None = None, mirror: Lake | None = None)
 
 def rescore_all(lake: Lake) -> None:
     """Replace the predictions of every stored day with those of the current model."""
-    lake.predictions.replace(score(lake.processed.read(), lake.models.load()))
+    lake.predictions.write(score(lake.processed.read(), lake.models.load()), "overwrite")
 
 
 def score_requests(lake: Lake, requests: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.errors import MissingInput
 from txnlake.lake import Lake
 from txnlake.session import concurrently
 from txnlake.sources.tables import Table
@@ -24,15 +23,15 @@ def publish_table(table: Table, target: str, days: Collection[str] | None = None
     replaces them.
     """
     scope = {} if days is None else {"dt": days}
-    return attempt_copy(target, lambda: _copy(table, target, **scope))
+    return attempt_copy(target, lambda: table.copy_to(target, **scope))
 
 
 def mirror_landing_days(lake: Lake, mirror: Lake, days: Sequence[str]) -> bool:
     """Copy what processing wrote for some landing days to a second lake."""
     event_days = lake.processed.values("dt", ingest_dt=days)
     copies = (
-        lambda: _copy(lake.processed, mirror.processed.path, ingest_dt=days),
-        lambda: _copy(lake.metrics, mirror.metrics.path, dt=event_days),
+        lambda: lake.processed.copy_to(mirror.processed.path, ingest_dt=days),
+        lambda: lake.metrics.copy_to(mirror.metrics.path, dt=event_days),
         lambda: mirror.warehouse.export(lake.warehouse.read(days), days),
     )
     return attempt_copy(mirror.processed.path, lambda: concurrently(lake.spark, *copies))
@@ -62,9 +61,3 @@ def reconcile(origin: Table, target: str, summed: str) -> DataFrame:
             F.sum("value").alias("published_total"),
         )
     )
-
-
-def _copy(table: Table, target: str, **scope: Collection) -> None:
-    if not table.folder.exists():
-        raise MissingInput(f"there is no table at {table.path}")
-    replace(table, path=target).replace(table.read(**scope), rebalance=False, **scope)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.contracts import STANDARD_CONTRACT, Contract
-from txnlake.operators.dedup import keep_first, keep_latest
+from txnlake.operators.dedup import keep_latest
 from txnlake.plans.process import Verdicts, checked
 from txnlake.session import distinct_days, persisted
 from txnlake.sources.tables import Table
@@ -15,32 +15,41 @@ KEY = "transaction_id"
 
 
 def seed_current(current: Table, processed: DataFrame) -> None:
-    """Fill the table with the most recently written processed row of each transaction."""
-    current.replace(keep_latest(processed).withColumn("change_kind", F.lit("kept")))
+    """Start the table from the most recently written processed row of each transaction."""
+    current.write(keep_latest(processed).withColumn("change_kind", F.lit("kept")), "overwrite")
 
 
 def upsert_days(
     current: Table, raw: DataFrame, days: Sequence[str], contract: Contract = STANDARD_CONTRACT
 ) -> Verdicts:
-    """Merge in the clean rows of the landing days that pass; for each id the latest day wins."""
+    """Merge in the clean rows of those of the given landing days that pass the contract."""
     with checked(raw, days, contract) as (rows, verdicts):
         if verdicts.passed:
-            passing = rows.where(F.col("ingest_dt").isin(verdicts.passed))
-            upsert(current, keep_first(passing, [KEY], [F.desc("ingest_dt")]))
+            upsert(current, rows.where(F.col("ingest_dt").isin(verdicts.passed)))
     return verdicts
 
 
 def upsert(current: Table, incoming: DataFrame) -> None:
-    """Replace or add rows with distinct ids, marking them "updated" or "inserted".
+    """Merge in clean rows as "updated" or "inserted". For each id, the latest landing day wins.
 
-    Only ids are read from the whole table. Just the event days that gain or lose a row are
-    rewritten, and Spark swaps them in after it has finished reading them.
+    Only ids and days are shuffled to settle the few ids that have several rows. Just the event days
+    involved are rewritten, and Spark swaps them in after it has finished reading them.
     """
-    with persisted(incoming):
-        stored_ids = current.read().select(KEY, "dt")
-        with persisted(stored_ids.join(incoming, KEY, "left_semi")) as replaced:
-            days = distinct_days(replaced.select("dt").union(incoming.select("dt")), "dt")
-            updates = replaced.select(KEY, F.lit("updated").alias("change_kind"))
-            changed = incoming.join(updates, KEY, "left").fillna({"change_kind": "inserted"})
-            unchanged = current.read(dt=days).join(updates, KEY, "left_anti")
-            current.replace(unchanged.unionByName(changed.select(*current.columns)), dt=days)
+    stored = current.read().selectExpr(KEY, "date(dt) AS stored_on")
+    landed = incoming.selectExpr(KEY, "date(ingest_dt) AS landed_on")
+    claims = stored.unionByName(landed, allowMissingColumns=True)
+    settled = claims.groupBy(KEY).agg(
+        F.count("*").alias("claims"),
+        F.max("stored_on").cast("string").alias("stored_on"),
+        F.max("landed_on").cast("string").alias("landed_on"),
+    )
+    with persisted(settled.where("claims > 1")) as contested:
+        left_days = contested.select("stored_on").dropna()
+        days = distinct_days(incoming.select("dt").union(left_days), "dt")
+        changed = (
+            incoming.join(contested, KEY, "left")
+            .where("landed_on IS NULL OR landed_on = ingest_dt")
+            .withColumn("change_kind", F.expr("if(stored_on IS NULL, 'inserted', 'updated')"))
+        )
+        unchanged = current.read(dt=days).join(contested, KEY, "left_anti")
+        current.replace(unchanged.unionByName(changed.select(*current.columns)), dt=days)

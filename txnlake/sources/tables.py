@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import cached_property
 from posixpath import dirname
 
@@ -108,7 +108,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(path)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A stored table. Only one job may write to it at a time.
 
@@ -185,30 +185,51 @@ class Table:
 
     def write(self, rows: DataFrame, mode: str = "append", **options) -> None:
         """Append rows, or with "overwrite" replace the partitions that they fall in."""
+        if mode == "overwrite" and not self.partition_by:
+            # Spark would replace the whole folder, whatever else it holds.
+            if any(not name.startswith("part-") for name in self.folder.glob(DATA_FILES)):
+                raise FileExistsError(f"{self.path} holds files that aren't part of this table")
         stored = rows.selectExpr([f"CAST(`{name}` AS {kind})" for name, kind in self.types.items()])
         write_partitioned(stored, self.path, self.partition_by, mode, self.file_format, **options)
 
-    def replace(self, rows: DataFrame, rebalance: bool = True, **scope: Collection) -> None:
+    def replace(self, rows: DataFrame, **scope: Collection) -> None:
         """Make `rows`, which must lie within a scope of partitions, all that this scope holds.
 
-        Unlike a plain overwrite, this also empties the partitions that no longer get any row.
+        Unlike a plain overwrite, this also reaches the partitions that no longer get any row.
         """
-        if not scope.keys() <= set(self.partition_by):
-            raise ValueError(f"{self.path} isn't partitioned by {', '.join(scope)}")
-        if not all(scope.values()):
-            return
+        if not scope or not scope.keys() <= set(self.partition_by):
+            raise ValueError(f"the scope must name partition columns, out of {self.partition_by}")
+        if all(scope.values()):
+            self._write_empty(self._overwrite(rows, scope))
+
+    def copy_to(self, path: str, **scope: Collection) -> None:
+        """Overwrite this table's partitions, or those within a scope, in a copy at another path.
+
+        Partitions that only the copy has, such as archived days, stay as they are.
+        """
+        if not self.folder.exists():
+            raise MissingInput(f"there is no table at {self.path}")
+        copy = dataclasses.replace(self, path=path)
+        passed_over = copy._overwrite(self.read(**scope), scope, rebalance=False)
+        copy._write_empty(passed_over.intersection(self._leaves(scope)))
+
+    def _overwrite(self, rows: DataFrame, scope: Scope, **options) -> set[str]:
+        """Overwrite with rows, and return the scope's partitions that still hold older ones."""
         if self.file_format == "delta":
             tests = (f"{key} IN ({str(_plain(values))[1:-1]})" for key, values in scope.items())
             where = " AND ".join(tests) or "true"
             self.write(rows, "overwrite", partitionOverwriteMode="static", replaceWhere=where)
-            return
+            return set()
         before = self._files(scope)
-        self.write(rows, "overwrite", rebalance=rebalance)
+        self.write(rows, "overwrite", **options)
         # Every write names its files afresh, so a surviving file marks a partition that got no row.
-        survivors = before and before & self._files(scope)
-        for leaf in {dirname(file) for file in survivors}:
-            nothing = local_table(self.spark, [], self.schema).drop(*self.partition_by)
-            nothing.write.parquet(f"{self.path}/{leaf}", mode="overwrite")
+        survivors = before & self._files(scope) if before else set()
+        return {dirname(file) for file in survivors}
+
+    def _write_empty(self, leaves: Collection[str]) -> None:
+        for leaf in leaves:
+            no_rows = local_table(self.spark, [], self.schema).drop(*self.partition_by)
+            no_rows.write.parquet(f"{self.path}/{leaf}", mode="overwrite")
 
     def _leaves(self, scope: Scope) -> list[str]:
         if not all(scope.values()):
