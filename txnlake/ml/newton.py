@@ -1,6 +1,6 @@
 """Logistic regression by Newton's method, with each pass over the data as one Spark aggregate.
 
-The label is nearly a function of the amount, which gradient methods need hundreds of passes for.
+The classes are nearly separable, which costs gradient methods dozens of passes for each model.
 Newton's method needs about ten, and here any number of models share them.
 
 Rows with the same categories form a *cell*. A few sums per cell are enough to assemble a model's

@@ -94,6 +94,8 @@ def _fit_wide(rows: DataFrame, profile: Profile, strength: float) -> Model:
         maxIter=MAX_ITERATIONS,
         tol=1e-10,
     ).fit(profile.encoding.vectorize(rows))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("a fit may be short of its minimum after %d iterations", MAX_ITERATIONS)
     return Model(
         profile.encoding,
         fitted.intercept,

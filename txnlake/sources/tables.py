@@ -29,6 +29,7 @@ Scope = Mapping[str, Collection]
 _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 # Enough that two large partitions rarely share a task. Spark merges the buckets that stay small.
 _LEAST_WRITE_BUCKETS = 256
