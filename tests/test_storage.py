@@ -54,6 +54,15 @@ def test_tables_are_snappy_parquet_in_partition_folders(table):
     assert table.values("dt") == [DAY1, DAY2]
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    rows = spark.range(0, 600_000, numPartitions=6).selectExpr(
+        f"if(id % 1000 = 0, '{DAY1}', '{DAY2}') AS dt", "md5(string(id)) AS code", "id AS size"
+    )
+    Table(spark, str(tmp_path), COLUMNS, ("dt",)).write(rows)
+    assert len(files_under(tmp_path / f"dt={DAY1}")) == 1
+    assert len(files_under(tmp_path / f"dt={DAY2}")) > 2
+
+
 def test_appends_pile_up_and_an_overwrite_takes_only_its_partitions(spark, table):
     table.write(rows_of(spark, (DAY2, "007", 3)))
     table.write(rows_of(spark, (DAY1, "007", 9)), "overwrite")

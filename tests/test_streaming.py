@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -145,6 +146,16 @@ def test_passed_ids_are_remembered_across_restarts(spark, topic, run, tmp_path,
     assert ids(table.read()) == ["a", "b", "c", "old"]
 
 
+def test_state_is_on_disk_in_the_chosen_number_of_partitions(lake, topic, run):
+    send(topic, line())
+    narrow = replace(run, state_partitions=3)
+    job = live_metrics.metrics_stream(topic.stream(), lake.metrics, narrow)
+    job.awaitTermination()
+    (state,) = job.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert "rocksdbPutCount" in state.customMetrics
+
+
 def test_an_earlier_copy_takes_back_what_was_counted(lake, topic, run, monkeypatch):
     def start():
         return live_metrics.metrics_stream(topic.stream(), lake.metrics, run)

@@ -13,7 +13,8 @@ from txnlake.session import persisted
 
 def quarantine_rejects(lake: Lake, raw: DataFrame) -> None:
     """Store the rows that cleaning removes from whole landing days, each with its reason."""
-    lake.rejects.write(rejected_rows(raw), "overwrite")
+    # Rebalancing goes by compressed size, and would gather a flood of copies into one task.
+    lake.rejects.write(rejected_rows(raw), "overwrite", rebalance=False)
 
 
 def rescue_days(

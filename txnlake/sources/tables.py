@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from txnlake.errors import FormatUnavailable, MissingInput
 from txnlake.schema import ddl
-from txnlake.session import local_table, settings
+from txnlake.session import local_table, settings, task_bytes
 from txnlake.sources.files import Folder, shared_root
 
 FORMATS = ("parquet", "delta")
@@ -58,7 +58,8 @@ def write_partitioned(
         "compression": "none" if file_format == "text" else "snappy",
         "partitionOverwriteMode": "dynamic",
     }
-    with settings(spark, _WRITE_SETTINGS):
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes(rows))}
+    with settings(spark, _WRITE_SETTINGS | task_size):
         rows.write.save(path, file_format, mode, list(partition_by), **(defaults | options))
 
 

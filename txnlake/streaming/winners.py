@@ -19,7 +19,8 @@ def new_winners(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     id had a winner before, and `first_seen`, the time of the batch that first brought the id.
 
     This is an aggregate rather than `dropDuplicates` because aggregates combine rows before the
-    shuffle: an id that is sent in a loop reaches its state partition once per task.
+    shuffle: an id that is sent in a loop reaches its state partition once per task. Batches are
+    told apart by their start time, which Spark saves and uses again for a replay.
     """
     state = (
         rows.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
