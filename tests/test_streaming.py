@@ -212,10 +212,13 @@ def test_batch_results_take_over_from_live_rows(spark, lake, topic, run, tmp_pat
         (monitors.volume_stream, monitors.sliding_volume, monitors.SLIDING_VOLUME),
     ],
 )
-def test_monitors_count_late_messages(spark, topic, run, tmp_path, job, report, columns):
+def test_monitors_count_late_messages_and_replays_once(
+    spark, topic, run, tmp_path, monkeypatch, job, report, columns
+):
     table = Table(spark, str(tmp_path / "monitor"), columns, ("dt",))
     for start in range(2):
         topic.write(frame(spark, odd_tables.topic_messages()[start::2], schema.MESSAGES))
+        crash_after(monkeypatch, Table, "replace", lambda: job(topic.stream(), table, run))
         job(topic.stream(), table, run).awaitTermination()
     assert_same_rows(table.read().drop("dt"), dicts(report(topic.read())))
 

@@ -11,7 +11,8 @@ from txnlake.operators.messages import OBJECT, OTHER_VALUE, decode_messages, wit
 from txnlake.schema import MESSAGES
 from txnlake.sources.raw_zone import LAYOUT, RawZone, jsonl_name
 from txnlake.sources.topic import Topic
-from txnlake.streaming.runs import StreamRun, append_once
+from txnlake.streaming.runs import StreamRun
+from txnlake.streaming.sinks import append_once
 
 log = logging.getLogger(__name__)
 

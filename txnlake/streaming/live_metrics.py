@@ -2,10 +2,10 @@
 
 An earlier copy of a transaction can arrive at any time and displace the one that was counted. So
 each batch's winners are noted in a ledger, and the totals move by the new winners less the ones
-they displace. A batch costs in proportion to its own size, not to the history's.
+they displace. No batch has to read the whole history of transactions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from txnlake.operators.dedup import keep_first
 from txnlake.operators.messages import usable_messages
 from txnlake.operators.metrics import finish, merge_totals, negate_totals, totals
 from txnlake.schema import METRIC_KEYS
-from txnlake.session import distinct_days
 from txnlake.sources.tables import Table, partition_value
-from txnlake.streaming.runs import StreamRun, append_once
+from txnlake.streaming.runs import StreamRun
+from txnlake.streaming.sinks import Transform, append_once, update_aggregates
 from txnlake.streaming.winners import new_winners
 
 SERVING_VIEW = (
@@ -68,7 +68,7 @@ def _side_by_side(parts: DataFrame) -> DataFrame:
 def _maintain(
     winners: DataFrame,
     keys: Sequence[str],
-    present: Callable[[DataFrame], DataFrame],
+    present: Transform,
     table: Table,
     run: StreamRun,
 ) -> StreamingQuery:
@@ -80,13 +80,18 @@ def _maintain(
     columns = f"{entries.schema.toDDL()}, batch_id bigint"
     ledger = Table(table.spark, f"{run.checkpoint}/ledger", columns, ("first_seen",))
 
+    def merge(parts: DataFrame) -> DataFrame:
+        # A total that fell to zero is kept for one batch, so that its day is rewritten.
+        alive = parts.where("changed OR txn_count > 0")
+        return merge_totals(alive, keys, F.max("changed").alias("changed"))
+
+    def present_filled(parts: DataFrame) -> DataFrame:
+        return present(parts.where("txn_count > 0"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         gained, lost = _record(batch, batch_id, run, ledger)
         changes = totals(gained, keys).union(negate_totals(totals(lost, keys)))
-        current = _advance(f"{run.checkpoint}/totals", changes, keys, batch_id)
-        days = distinct_days(current.where("changed"), "dt")
-        of_those_days = current.where(F.col("dt").isin(days)).where("txn_count > 0")
-        table.replace(present(of_those_days), dt=days)
+        update_aggregates(changes, batch_id, run, table, merge, present_filled)
 
     return run.for_each_batch(entries, handle)
 
@@ -103,19 +108,3 @@ def _record(
     rivals = earlier.join(new.where("displaces"), "transaction_id", "left_semi")
     displaced = keep_first(rivals, ["transaction_id"], [F.desc("batch_id")])
     return new.where("counts"), displaced.where("counts")
-
-
-def _advance(path: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """Store the totals after a batch and return them, with `changed` on those that it moved.
-
-    Two snapshots take turns, so that a replayed batch finds the one it started from intact.
-    """
-    reader = changes.sparkSession.read
-    before, after = f"{path}/{(batch_id - 1) % 2}", f"{path}/{batch_id % 2}"
-    parts = changes.withColumn("changed", F.lit(True))
-    if batch_id:
-        earlier = reader.schema(changes.schema).parquet(before).where("txn_count > 0")
-        parts = parts.union(earlier.withColumn("changed", F.lit(False)))
-    merged = merge_totals(parts, keys, F.max("changed").alias("changed"))
-    merged.write.parquet(after, mode="overwrite")
-    return reader.schema(merged.schema).parquet(after)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake.functions.timestamps import utc_day
 from txnlake.operators.cleaning import first_defect, with_event_ts
 from txnlake.operators.contracts import STANDARD_CONTRACT
+from txnlake.operators.dedup import keep_first
 from txnlake.operators.messages import (
     MALFORMED,
     OBJECT,
@@ -19,7 +20,8 @@ from txnlake.operators.messages import (
 )
 from txnlake.schema import HIGH_VALUE_THRESHOLD
 from txnlake.sources.tables import Table
-from txnlake.streaming.runs import StreamRun, upsert_by_day
+from txnlake.streaming.runs import StreamRun
+from txnlake.streaming.sinks import update_aggregates
 
 HOURLY_HEALTH = (
     "hour_start timestamp, messages bigint, malformed bigint, non_objects bigint, "
@@ -79,10 +81,21 @@ def sliding_volume(
 def health_stream(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep `hourly_health` current in a table of `HOURLY_HEALTH`, partitioned by `dt`."""
     hours = hourly_health(messages).withColumn("dt", utc_day(F.col("hour_start")))
-    return run.for_each_batch(hours, upsert_by_day(table, ["hour_start"]))
+    return _keep_current(hours, ["hour_start"], table, run)
 
 
 def volume_stream(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep `sliding_volume` current in a table of `SLIDING_VOLUME`, partitioned by `dt`."""
     windows = sliding_volume(messages).withColumn("dt", utc_day(F.col("window_start")))
-    return run.for_each_batch(windows, upsert_by_day(table, ["window_start", "payment_method"]))
+    return _keep_current(windows, ["window_start", "payment_method"], table, run)
+
+
+def _keep_current(
+    windows: DataFrame, keys: list[str], table: Table, run: StreamRun
+) -> StreamingQuery:
+    def newest(parts: DataFrame) -> DataFrame:
+        return keep_first(parts, keys, [F.desc("changed")])
+
+    return run.for_each_batch(
+        windows, lambda batch, batch_id: update_aggregates(batch, batch_id, run, table, newest)
+    )

@@ -1,21 +1,14 @@
-"""Starting stream jobs, and the sinks that make their micro-batches safe to replay."""
+"""Starting stream jobs."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnlake.session import distinct_days, settings
+from txnlake.session import settings
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import (
-    DATA_FILES,
-    Table,
-    materialized,
-    partition_glob,
-    write_partitioned,
-)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -63,50 +56,3 @@ class StreamRun:
     def stream_id(self, spark: SparkSession) -> str:
         """The id that Spark gave the started job, which lasts as long as its checkpoint."""
         return json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
-
-
-def append_once(
-    batch: DataFrame,
-    batch_id: int,
-    run: StreamRun,
-    folder: Folder,
-    partition_by: Sequence[str],
-    final_name: Callable[[str], str] = str,
-    **options,
-) -> list[str]:
-    """Add a micro-batch's files to a folder exactly once, and return their names.
-
-    Spark's own file sink keeps a log that hides all other writers' files from readers. Here the
-    batch is written aside with `write_partitioned` and its `options`, replacing any broken attempt.
-    A receipt then lists its files, and these are moved in under their `final_name`. A replay that
-    finds its receipt only moves what is left.
-    """
-    staging = f"_streams/{run.stream_id(batch.sparkSession)}"
-    aside, receipt = f"{staging}/files/", f"{staging}/receipt.json"
-    recorded = json.loads(folder.read_text(receipt) or "{}")
-    is_replay = recorded.get("batch_id") == batch_id
-    if is_replay:
-        # State is only saved for a batch that has been run through.
-        batch.write.save(format="noop", mode="append")
-    else:
-        options["partitionOverwriteMode"] = "static"
-        write_partitioned(batch, f"{folder.uri}/{aside}", partition_by, "overwrite", **options)
-    staged = folder.glob(f"{aside}{partition_glob(partition_by, {})}/{DATA_FILES}")
-    moves = {file: final_name(file.removeprefix(aside)) for file in staged}
-    if not is_replay:
-        recorded = {"batch_id": batch_id, "files": list(moves.values())}
-        folder.write_text(receipt, json.dumps(recorded))
-    folder.move(moves)
-    return recorded["files"]
-
-
-def upsert_by_day(table: Table, keys: Sequence[str]) -> BatchHandler:
-    """A sink that puts changed aggregates in a table partitioned by `dt`, rewriting their days."""
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch) as changed:
-            days = distinct_days(changed, "dt")
-            unchanged = table.read(dt=days).join(changed, list(keys), "left_anti")
-            table.replace(unchanged.unionByName(changed), dt=days)
-
-    return handle

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake.operators.cleaning import SURVIVOR_ORDER, with_event_day
 from txnlake.operators.messages import usable_messages
 from txnlake.sources.tables import Table
-from txnlake.streaming.runs import StreamRun, append_once
+from txnlake.streaming.runs import StreamRun
+from txnlake.streaming.sinks import append_once
 
 
 def new_winners(rows: DataFrame, order: Sequence[str]) -> DataFrame:
