@@ -8,12 +8,14 @@ from email.message import Message
 import pytest
 from pyspark.errors import PythonException
 
-from tests.helpers import DAY1, DAY2, frame, line
+from tests import brute_force as plain
+from tests.helpers import DAY1, DAY2, assert_same_rows, dicts, frame, line, pick
 from tests.odd_tables import CSV_ROW, HEADER
 from txnlake import schema
 from txnlake.errors import MissingInput
-from txnlake.operators.records import jsonl_records
+from txnlake.operators.records import csv_records, jsonl_records
 from txnlake.plans.ingest import ingest_files, ingest_responses, ingest_urls, sort_records
+from txnlake.session import settings
 from txnlake.sources.drops import read_drops
 from txnlake.sources.rest import fetch, url_table
 
@@ -80,7 +82,8 @@ def test_one_day_is_landed_beside_earlier_landings(spark, lake, caplog):
     assert "3 (amount)" in caplog.text
 
 
-def test_each_folder_of_files_is_one_drop(spark, lake, tmp_path):
+@pytest.mark.parametrize("split_csv", [False, True])
+def test_each_folder_of_files_is_one_drop(spark, lake, tmp_path, split_csv):
     files = {
         "both/a.csv": f"{HEADER}\r\n{CSV_ROW}\r\n",
         "both/a.jsonl": f"{line('j1')}\n\n{line('j2')}",
@@ -93,12 +96,24 @@ def test_each_folder_of_files_is_one_drop(spark, lake, tmp_path):
     for name, text in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text(text)
-    report = ingest_files(read_drops(spark, str(tmp_path / "in"), DAY1), lake.raw)
+    report = ingest_files(read_drops(spark, str(tmp_path / "in"), DAY1, split_csv), lake.raw)
     reasons = {row.drop_id.rpartition("/")[2]: row.reason for row in report.collect()}
     assert reasons == {"broken": "malformed", "empty": "no_records"}
     assert landed_ids(lake.raw) == ["f1", "j1", "j2", "j3"]
 
 
+def test_csv_files_read_in_many_blocks_keep_their_own_headers(spark, tmp_path):
+    rows = [HEADER, *(CSV_ROW.replace("f1", f"t{number}") for number in range(300)), HEADER]
+    mirrored = [",".join(reversed(row.split(","))) for row in rows]
+    texts = {"a.csv": "\r\n" + "\r\n".join(rows), "b.csv": "\n".join(mirrored)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        records = dicts(csv_records(read_drops(spark, str(tmp_path), DAY1, split_csv=True)))
+    expected = [row for text in texts.values() for row in plain.csv_records(text)]
+    assert_same_rows(pick(records, *schema.FIELDS, "error"), expected)
+
+
 def test_a_folder_without_deliveries_is_an_error(spark, tmp_path):
     for path in (tmp_path, tmp_path / "absent"):
         with pytest.raises(MissingInput):

@@ -27,6 +27,7 @@ _MIRROR = {"--mirror": {"help": "the root of a second store to copy the outputs
 _FEEDS = {
     "--url": {"action": "append", "help": "a REST source to fetch; may be repeated"},
     "--files": {"help": "a folder of delivered *.csv and *.jsonl files"},
+    "--split-csv": {"action": "store_true", "help": "for huge CSV files with one line per record"},
 }
 _TOPIC = {
     "--topic": {"required": True, "help": "a Kafka topic, or without --brokers a folder"},
@@ -176,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 def _feeds(lake: Lake, args: argparse.Namespace, day: str) -> ingest.Feeds:
     return ingest.Feeds(
         urls=url_table(lake.spark, args.url, day) if args.url else None,
-        files=read_drops(lake.spark, args.files, day) if args.files else None,
+        files=read_drops(lake.spark, args.files, day, args.split_csv) if args.files else None,
     )
 
 

@@ -1,6 +1,6 @@
 """Reading delivered files from storage."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.errors import MissingInput
@@ -8,26 +8,54 @@ from txnlake.functions.timestamps import calendar_day
 from txnlake.sources.files import Folder
 
 
-def read_drops(spark: SparkSession, path: str, day: str) -> DataFrame:
+def read_drops(spark: SparkSession, path: str, day: str, split_csv: bool = False) -> DataFrame:
     """The `*.csv` and `*.jsonl` files below a path, as deliveries to land under the given day.
 
     Each folder is one drop, and paths serve as `file_id` and `drop_id`. A JSON-lines file comes as
-    one row per line, so it may be of any size. A CSV file comes as one row, because its quoted line
-    breaks leave no safe place to split it, and so has to fit into an executor's memory.
+    one row per line, so it may be of any size. A CSV file comes as one row, and has to fit into an
+    executor's memory, because quoted line breaks leave no safe place to cut it. If there are none,
+    `split_csv` reads CSV files of any size line by line as well.
     """
     if not Folder(spark, path).has_file((".csv", ".jsonl")):
         raise MissingInput(f"there are no delivered files at {path}")
 
-    def files(file_format: str, whole: bool) -> DataFrame:
-        texts = spark.read.text(
+    def texts(file_format: str, whole: bool = False) -> DataFrame:
+        found = spark.read.text(
             path, wholetext=whole, pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True
         )
-        return texts.select(
+        return found.select(
             F.col("_metadata.file_path").alias("file_id"),
-            F.regexp_replace("_metadata.file_path", "/[^/]*+$", "").alias("drop_id"),
-            F.lit(calendar_day(day)).alias("ingest_dt"),
             F.lit(file_format).alias("file_format"),
             F.col("value").alias("file_text"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
         )
 
-    return files("csv", whole=True).unionByName(files("jsonl", whole=False))
+    csv = _under_own_header(texts("csv")) if split_csv else texts("csv", whole=True)
+    return csv.unionByName(texts("jsonl")).select(
+        "file_id",
+        F.regexp_replace("file_id", "/[^/]*+$", "").alias("drop_id"),
+        F.lit(calendar_day(day)).alias("ingest_dt"),
+        "file_format",
+        "file_text",
+    )
+
+
+def _under_own_header(lines: DataFrame) -> DataFrame:
+    """Make each data line a CSV text of its own. Only a file's first block is put in order."""
+    filled = lines.where("file_text <> ''")
+    first_blocks = (
+        filled.where("in_first_block")
+        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("rank", F.row_number().over(Window.partitionBy("file_id").orderBy("position")))
+    )
+    headers = first_blocks.where("rank = 1").selectExpr("file_id", "file_text AS header")
+    # The header's own row stays, without a record, so that a drop with nothing else is reported.
+    data = first_blocks.withColumn("file_text", F.expr("if(rank = 1, '', file_text)"))
+    return (
+        data.select(lines.columns)
+        .union(filled.where("NOT in_first_block"))
+        # Spark can split a large file's side of this join only if the headers are shuffled anew.
+        .join(headers.hint("rebalance"), "file_id")
+        .withColumn("file_text", F.concat_ws("\n", "header", "file_text"))
+        .drop("header")
+    )
