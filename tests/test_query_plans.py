@@ -6,7 +6,10 @@ import pytest
 
 from tests.helpers import DAY1, DAY2, frame, processed
 from txnlake import schema
+from txnlake.operators.dedup import skip_unique
+from txnlake.operators.velocity import with_velocity
 from txnlake.queries import analytics, ingestion, models, quality
+from txnlake.session import settings
 
 
 def final_plan(result, capsys):
@@ -54,3 +57,25 @@ def test_reading_a_day_opens_only_its_files_and_columns(spark, lake, capsys):
     _, rows = lake.read_day(DAY1)
     assert len(rows.inputFiles()) == 1
     assert "ReadSchema: struct<amount:double>" in final_plan(rows.select("amount"), capsys)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [lambda rows: skip_unique(rows, ["customer_id"]), lambda rows: with_velocity(rows, ["guest"])],
+    ids=["skip_unique", "with_velocity"],
+)
+def test_a_hot_key_is_split_when_its_join_cannot_be_broadcast(spark, capsys, operator):
+    rows = spark.range(0, 240_000, numPartitions=12).selectExpr(
+        "md5(string(id)) AS transaction_id",
+        "if(id % 3 = 0, 'guest', string(id)) AS customer_id",
+        "timestamp_seconds(if(id % 30 = 0, id, 0)) AS event_ts",
+        "1D AS amount",
+    )
+    at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+    }
+    with settings(spark, at_scale):
+        assert "skew=true" in final_plan(operator(rows), capsys)

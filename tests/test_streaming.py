@@ -133,8 +133,8 @@ def test_kafka_is_read_from_the_start_and_written_durably(spark):
     assert dicts(kafka_messages(records)) == messages(["{}"], arrived=DAY1)
 
 
-def test_passed_ids_are_remembered_across_restarts(spark, topic, run, tmp_path, monkeypatch):
-    table = Table(spark, str(tmp_path / "clean"), schema.CLEAN, ("dt",))
+def test_passed_ids_are_remembered_across_restarts(lake, topic, run, monkeypatch):
+    table = lake.live.transactions
 
     def start():
         return clean_stream(topic.stream(), table, run)
@@ -190,8 +190,8 @@ def test_live_metrics_do_not_depend_on_order_or_batches(spark, lake, topic, run)
     assert_same_rows(lake.metrics.read(), plain.metrics(filter(plain.conforms, winners)))
 
 
-def test_batch_results_take_over_from_live_rows(spark, lake, topic, run, tmp_path):
-    view = Table(spark, str(tmp_path / "view"), live_metrics.SERVING_VIEW, ("dt",))
+def test_batch_results_take_over_from_live_rows(spark, lake, topic, run):
+    view = lake.live.serving_view
 
     def view_after(*stored):
         lake.processed.write(frame(spark, stored, schema.PROCESSED), "overwrite")
@@ -208,8 +208,8 @@ def test_batch_results_take_over_from_live_rows(spark, lake, topic, run, tmp_pat
 @pytest.mark.parametrize(
     ("job", "report", "columns"),
     [
-        (monitors.health_stream, monitors.hourly_health, monitors.HOURLY_HEALTH),
-        (monitors.volume_stream, monitors.sliding_volume, monitors.SLIDING_VOLUME),
+        (monitors.health_stream, monitors.hourly_health, schema.HOURLY_HEALTH),
+        (monitors.volume_stream, monitors.sliding_volume, schema.SLIDING_VOLUME),
     ],
 )
 def test_monitors_count_late_messages_and_replays_once(
@@ -243,7 +243,7 @@ def test_later_files_displace_stored_and_quarantined_rows(spark, lake, run, monk
 
 
 def test_jobs_can_be_started_on_an_empty_lake(spark, lake, topic, tmp_path):
-    view = Table(spark, str(tmp_path / "view"), live_metrics.SERVING_VIEW, ("dt",))
+    view = lake.live.serving_view
     runs = [StreamRun(str(tmp_path / name), interval_seconds=0.2) for name in "ab"]
     jobs = [
         process_stream(lake, runs[0]),

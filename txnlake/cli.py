@@ -3,20 +3,25 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from txnlake.errors import DataError
 from txnlake.functions.timestamps import calendar_day, today
-from txnlake.lake import Lake
+from txnlake.lake import Lake, LiveTables
 from txnlake.ml.features import DEFAULT_FEATURES, FeatureSpec
-from txnlake.plans import daily, ingest, maintenance, models, process, quarantine
+from txnlake.plans import daily, ingest, maintenance, models, process, quarantine, upsert
 from txnlake.schema import REQUESTS, TRANSACTION
 from txnlake.sources.drops import read_drops
+from txnlake.sources.raw_zone import RawZone
 from txnlake.sources.rest import url_table
 from txnlake.sources.topic import FolderTopic, KafkaTopic, Topic
+from txnlake.streaming import live_metrics, monitors
 from txnlake.streaming.landing import land_stream, publish_transactions
+from txnlake.streaming.processing import process_stream
 from txnlake.streaming.runs import StreamRun
+from txnlake.streaming.winners import clean_stream
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +38,11 @@ _TOPIC = {
     "--topic": {"required": True, "help": "a Kafka topic, or without --brokers a folder"},
     "--brokers": {"help": "Kafka's bootstrap servers"},
 }
+_RUN = {
+    "--checkpoint": {"required": True, "help": "a shared folder for this job's progress"},
+    "--max-seconds": {"type": float, "default": StreamRun.interval_seconds, "help": "per flush"},
+    "--drain": {"action": "store_true", "help": "end once caught up, instead of running on"},
+}
 _FEATURES = {
     "--numeric": {"nargs": "*", "default": DEFAULT_FEATURES.numeric},
     "--categorical": {"nargs": "*", "default": DEFAULT_FEATURES.categorical},
@@ -78,6 +88,21 @@ def _repair(lake: Lake, _args: argparse.Namespace) -> None:
     maintenance.repair_reruns(lake)
 
 
+def _upsert(lake: Lake, args: argparse.Namespace) -> None:
+    """Merge one landing day into the table of current transactions."""
+    day = args.day or today()
+    if failed := upsert.upsert_days(lake.current, lake.raw.read([day]), [day]).failed:
+        raise failed[day]
+
+
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Copy one landing day's many small raw files to another raw zone as a few large ones."""
+    day, target = args.day or today(), RawZone(lake.spark, args.target)
+    if target.has_day(day):
+        raise DataError(f"{target.path} already has files for {day}")
+    maintenance.compact(lake.raw.lines([day]), target, args.file_bytes)
+
+
 def _train(lake: Lake, args: argparse.Namespace) -> None:
     """Train the high-value classifier on one event day, and save it."""
     models.train_day(lake, args.day, _features(args), _mirror(lake, args))
@@ -107,9 +132,28 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _consume(lake: Lake, args: argparse.Namespace) -> None:
-    """Land the topic in the raw zone, until stopped or, with --drain, until it is caught up."""
-    run = StreamRun(args.checkpoint, args.max_seconds, args.drain)
-    land_stream(_topic(args), lake.raw, run, args.max_records).awaitTermination()
+    """Land the topic's messages in the raw zone."""
+    land_stream(_topic(args), lake.raw, _run(args), args.max_records).awaitTermination()
+
+
+def _follow(lake: Lake, args: argparse.Namespace) -> None:
+    """Process raw files as they land. Use resume to publish the metrics of their days."""
+    process_stream(lake, _run(args)).awaitTermination()
+
+
+def _live(lake: Lake, args: argparse.Namespace) -> None:
+    """Keep one of the live tables current from the topic."""
+    jobs = {
+        "transactions": clean_stream,
+        "metrics": live_metrics.metrics_stream,
+        "serving_view": lambda messages, view, run: live_metrics.serving_stream(
+            messages, lake.processed.stream(), view, run
+        ),
+        "health": monitors.health_stream,
+        "volume": monitors.volume_stream,
+    }
+    messages, table = _topic(args).stream(lake.spark), getattr(lake.live, args.table)
+    jobs[args.table](messages, table, _run(args)).awaitTermination()
 
 
 _COMMANDS = {
@@ -122,6 +166,15 @@ _COMMANDS = {
     "resume": (_resume, _MIRROR),
     "rescue": (_rescue, _LANDING_DAY | _MIRROR),
     "repair": (_repair, {}),
+    "upsert": (_upsert, _LANDING_DAY),
+    "compact": (
+        _compact,
+        _LANDING_DAY
+        | {
+            "--target": {"required": True, "help": "the root of the raw zone to write"},
+            "--file-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES},
+        },
+    ),
     "train": (_train, _EVENT_DAY | _FEATURES | _MIRROR),
     "predict": (_predict, _EVENT_DAY | _MIRROR),
     "score": (_score, {"--requests": {"required": True}, "--answers": {"required": True}}),
@@ -136,13 +189,14 @@ _COMMANDS = {
     "publish": (_publish, {"--table": {"required": True}} | _TOPIC),
     "consume": (
         _consume,
-        _TOPIC
-        | {
-            "--checkpoint": {"required": True, "help": "a shared folder for the job's progress"},
-            "--max-seconds": {"type": float, "default": StreamRun.interval_seconds},
-            "--max-records": {"type": int, "help": "the most lines per file; default: no limit"},
-            "--drain": {"action": "store_true"},
-        },
+        _TOPIC | _RUN | {"--max-records": {"type": int, "help": "per file; default: no limit"}},
+    ),
+    "follow": (_follow, _RUN),
+    "live": (
+        _live,
+        {"--table": {"required": True, "choices": [table.name for table in fields(LiveTables)]}}
+        | _TOPIC
+        | _RUN,
     ),
 }
 
@@ -191,3 +245,7 @@ def _features(args: argparse.Namespace) -> FeatureSpec:
 
 def _topic(args: argparse.Namespace) -> Topic:
     return KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
+
+
+def _run(args: argparse.Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.max_seconds, args.drain)

@@ -15,6 +15,17 @@ from txnlake.sources.tables import Table
 from txnlake.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class LiveTables:
+    """The tables that stream jobs keep current from the topic, each partitioned by day."""
+
+    transactions: Table
+    metrics: Table
+    serving_view: Table
+    health: Table
+    volume: Table
+
+
 @dataclass(frozen=True)
 class Lake:
     """The parts of a lake. Use `dataclasses.replace` to keep any of them somewhere else.
@@ -30,6 +41,7 @@ class Lake:
         rejects: The raw rows that cleaning removed.
         quarantine: The clean rows that broke the contract.
         predictions: Scored transactions, by event day.
+        live: What the stream jobs write, ahead of the daily run.
         warehouse: One CSV snapshot per landing day.
         progress: The progress marker and any unfinished days.
         models: The saved classifiers.
@@ -44,6 +56,7 @@ class Lake:
     rejects: Table
     quarantine: Table
     predictions: Table
+    live: LiveTables
     warehouse: Warehouse
     progress: Progress
     models: ModelRegistry
@@ -65,6 +78,13 @@ class Lake:
             rejects=table("quarantine/cleaning", schema.REJECTS, "ingest_dt"),
             quarantine=table("quarantine/contract", schema.QUARANTINE, "ingest_dt"),
             predictions=table("bi/predictions", schema.PREDICTIONS, "dt"),
+            live=LiveTables(
+                transactions=table("live/transactions", schema.CLEAN, "dt"),
+                metrics=table("live/daily_metrics", schema.METRICS, "dt"),
+                serving_view=table("live/serving_view", schema.SERVING_VIEW, "dt"),
+                health=table("live/topic_health", schema.HOURLY_HEALTH, "dt"),
+                volume=table("live/sliding_volume", schema.SLIDING_VOLUME, "dt"),
+            ),
             warehouse=Warehouse(spark, f"{root}/warehouse"),
             progress=Progress(spark, f"{root}/metadata"),
             models=ModelRegistry(spark, f"{root}/models"),

@@ -73,13 +73,12 @@ def stream_flush_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the topic into a table that gets each transaction once, however often it is sent."""
-    table = new_table(spark, "clean_transactions", schema.CLEAN, "dt")
-    return _drain_topic(clean_stream, data_dir, table)
+    return _drain_topic(clean_stream, data_dir, new_lake(spark).live.transactions)
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily metrics current from the topic, and return the final table."""
-    return _drain_topic(live_metrics.metrics_stream, data_dir, new_lake(spark).metrics)
+    return _drain_topic(live_metrics.metrics_stream, data_dir, new_lake(spark).live.metrics)
 
 
 _CLEAN_MESSAGES = sql.cleaned(sql.MESSAGE_ROWS, "transaction_id")
@@ -89,7 +88,7 @@ LIVE_METRICS_SQL = sql.metrics_of(_LIVE_ROWS)
 
 def stream_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals over the history and the live transactions it lacks, and return them."""
-    view = new_table(spark, "serving_view", live_metrics.SERVING_VIEW, "dt")
+    view = new_lake(spark).live.serving_view
     messages = stream(spark, data_dir, "topic_messages")
     history = stream(spark, data_dir, "processed_history")
     run = stateful_run(spark, data_dir, "topic_messages", "processed_history")
@@ -108,7 +107,7 @@ SERVING_VIEW_SQL = f"""
 
 def stream_contract_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken messages and contract breaches in the topic hour by hour."""
-    table = new_table(spark, "topic_health", monitors.HOURLY_HEALTH, "dt")
+    table = new_lake(spark).live.health
     return _drain_topic(monitors.health_stream, data_dir, table).drop("dt")
 
 
@@ -125,7 +124,7 @@ HOURLY_HEALTH_SQL = f"""
 
 def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track traffic per payment method over an hour of event time that slides by 15 minutes."""
-    table = new_table(spark, "sliding_volume", monitors.SLIDING_VOLUME, "dt")
+    table = new_lake(spark).live.volume
     return _drain_topic(monitors.volume_stream, data_dir, table).drop("dt")
 
 

@@ -42,6 +42,18 @@ LANDING_TOTALS = (
     "ingest_dt string, dt string, country string, payment_method string, "
     "txn_count bigint, amount_micros decimal(38,0), oversized_amount double, total_items bigint"
 )
+SERVING_VIEW = (
+    "dt string, country string, payment_method string, "
+    "batch_count bigint, live_count bigint, total_amount double, avg_amount double"
+)
+HOURLY_HEALTH = (
+    "hour_start timestamp, messages bigint, malformed bigint, non_objects bigint, "
+    "unusable bigint, bad_currency bigint, bad_amount bigint, alert boolean, dt string"
+)
+SLIDING_VOLUME = (
+    "window_start timestamp, window_end timestamp, payment_method string, message_count bigint, "
+    "high_value_count bigint, total_items bigint, max_amount double, dt string"
+)
 
 MESSAGES = "msg_offset bigint, msg_partition bigint, broker_ts timestamp, payload binary"
 RESPONSES = (

@@ -22,11 +22,6 @@ from txnlake.streaming.runs import StreamRun
 from txnlake.streaming.sinks import Transform, append_once, update_aggregates
 from txnlake.streaming.winners import new_winners
 
-SERVING_VIEW = (
-    "dt string, country string, payment_method string, "
-    "batch_count bigint, live_count bigint, total_amount double, avg_amount double"
-)
-
 
 def metrics_stream(messages: DataFrame, metrics: Table, run: StreamRun) -> StreamingQuery:
     """Keep a table of daily metrics over each id's earliest row, if that meets the contract."""

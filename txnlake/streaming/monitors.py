@@ -23,15 +23,6 @@ from txnlake.sources.tables import Table
 from txnlake.streaming.runs import StreamRun
 from txnlake.streaming.sinks import update_aggregates
 
-HOURLY_HEALTH = (
-    "hour_start timestamp, messages bigint, malformed bigint, non_objects bigint, "
-    "unusable bigint, bad_currency bigint, bad_amount bigint, alert boolean, dt string"
-)
-SLIDING_VOLUME = (
-    "window_start timestamp, window_end timestamp, payment_method string, message_count bigint, "
-    "high_value_count bigint, total_items bigint, max_amount double, dt string"
-)
-
 
 def hourly_health(messages: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: broken messages, and usable rows that would fail the contract."""
@@ -79,13 +70,13 @@ def sliding_volume(
 
 
 def health_stream(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep `hourly_health` current in a table of `HOURLY_HEALTH`, partitioned by `dt`."""
+    """Keep `hourly_health` current in a table like `Lake.live.health`."""
     hours = hourly_health(messages).withColumn("dt", utc_day(F.col("hour_start")))
     return _keep_current(hours, ["hour_start"], table, run)
 
 
 def volume_stream(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep `sliding_volume` current in a table of `SLIDING_VOLUME`, partitioned by `dt`."""
+    """Keep `sliding_volume` current in a table like `Lake.live.volume`."""
     windows = sliding_volume(messages).withColumn("dt", utc_day(F.col("window_start")))
     return _keep_current(windows, ["window_start", "payment_method"], table, run)
 
