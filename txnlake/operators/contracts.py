@@ -9,6 +9,7 @@ However many rules there are, they are counted together in one aggregate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -30,8 +31,9 @@ class RowCount:
     def counted(self) -> Column:
         return F.lit(True)
 
-    def accepts(self, observed: Column) -> Column:
-        return ~_outside(observed, self.low, self.high)
+    def accepts(self, observed: Column | int) -> Column | bool:
+        high = math.inf if self.high is None else self.high
+        return (observed >= (self.low or 0)) & (observed <= high)
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class ValueRule:
 
     field: str
 
-    def accepts(self, observed: Column) -> Column:
+    def accepts(self, observed: Column | int) -> Column | bool:
         return observed == 0
 
 
@@ -84,12 +86,25 @@ class Between(ValueRule):
 
     def counted(self) -> Column:
         value = F.col(self.field)
-        return value.isNotNull() & (F.isnan(value) | _outside(value, self.low, self.high))
+        offends = F.isnan(value)
+        if self.low is not None:
+            offends |= value < self.low
+        if self.high is not None:
+            offends |= value > self.high
+        return value.isNotNull() & offends
 
 
 Rule = RowCount | NotNull | InSet | Between
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """How many rows were checked, and the error that names their failed rules in order, if any."""
+
+    rows: int
+    violation: ContractViolation | None
+
+
 @dataclass(frozen=True)
 class Contract:
     """An ordered list of rules. Each `expect_` method returns a contract with one rule more."""
@@ -139,11 +154,27 @@ class Contract:
             .select(*by, F.inline("results"), "all_passed")
         )
 
+    def check(self, rows: DataFrame, by: str, groups: Iterable) -> dict[object, Outcome]:
+        """The outcome for each given value of a column, including those that have no rows."""
+        groups = list(groups)
+        counted = _count(rows.where(F.col(by).isin(groups)), self.rules, [by])
+        found = {row[by]: row for row in counted.collect()}
+        nothing = Row(size=0, counts=[0] * len(self.rules))
+        return {group: self._outcome(found.get(group, nothing)) for group in groups}
+
     def enforce(self, rows: DataFrame) -> None:
         """Raise one `ContractViolation` that lists every failed rule, if there is any."""
-        failed = self.report(rows).where("NOT passed").collect() if self.rules else []
-        if failed:
-            raise violation(failed)
+        if violation := self._outcome(_count(rows, self.rules, []).first()).violation:
+            raise violation
+
+    def _outcome(self, counted: Row) -> Outcome:
+        failed = [
+            f"{rule.name} ({observed} rows)"
+            for rule, observed in zip(self.rules, counted.counts)
+            if not rule.accepts(observed)
+        ]
+        violation = ContractViolation(f"failed rules: {'; '.join(failed)}") if failed else None
+        return Outcome(counted.size, violation)
 
 
 # The currencies and the range of amounts that may be published.
@@ -161,13 +192,6 @@ STANDARD_CONTRACT = Contract(
 )
 
 
-def violation(failed: Iterable[Row]) -> ContractViolation:
-    """The error for the failed rows of a report, with the rules in their declared order."""
-    ordered = sorted(failed, key=lambda row: row.rule_no)
-    details = "; ".join(f"{row.rule_name} ({row.observed} rows)" for row in ordered)
-    return ContractViolation(f"failed rules: {details}")
-
-
 def conforming_rows(rows: DataFrame, contract: Contract = STANDARD_CONTRACT) -> DataFrame:
     """The rows that break no value rule."""
     return rows.where(~contract.broken())
@@ -222,9 +246,9 @@ def _declared_rule(declaration: Row) -> Rule | None:
 def _count(
     rows: DataFrame, rules: Sequence[Rule], by: Sequence[str], groups: DataFrame | None = None
 ) -> DataFrame:
-    """One row per group, whose array `counts` holds what each rule counted."""
+    """One row per group, with its `size` and the array `counts` of what each rule counted."""
     counts = F.array(*(F.count_if(rule.counted()) for rule in rules))
-    counted = rows.groupBy(*by).agg(counts.alias("counts"))
+    counted = rows.groupBy(*by).agg(F.count("*").alias("size"), counts.alias("counts"))
     if groups is None:
         return counted
     return groups.select(*by).distinct().join(counted, list(by), "left")
@@ -236,8 +260,3 @@ def _verdict(rule: Rule | None, rules: Sequence[Rule]) -> tuple[Column, Column]:
         return F.lit(None).alias("observed"), F.lit(False).alias("passed")
     observed = F.expr(f"coalesce(counts[{rules.index(rule)}], 0)")
     return observed.alias("observed"), rule.accepts(observed).alias("passed")
-
-
-def _outside(value: Column, low: float | None, high: float | None) -> Column:
-    below = F.lit(False) if low is None else value < low
-    return below if high is None else below | (value > high)

@@ -17,22 +17,28 @@ from txnlake.errors import ContractViolation
 from txnlake.functions.timestamps import calendar_day
 from txnlake.lake import Lake
 from txnlake.operators.cleaning import clean
-from txnlake.operators.contracts import STANDARD_CONTRACT, Contract, violation
+from txnlake.operators.contracts import STANDARD_CONTRACT, Contract, Outcome
 from txnlake.operators.metrics import finish, merge_totals, totals
 from txnlake.plans.publish import mirror_landing_days
 from txnlake.schema import METRIC_KEYS
-from txnlake.session import concurrently, local_table, persisted
+from txnlake.session import concurrently, persisted
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Verdicts:
-    """Which landing days met the contract, in order, and why each of the others didn't."""
+    """The contract's outcome for each landing day, in order of the days."""
 
-    passed: list[str]
-    failed: dict[str, ContractViolation]
-    clean_rows: dict[str, int]
+    outcomes: dict[str, Outcome]
+
+    @property
+    def passed(self) -> list[str]:
+        return [day for day, found in self.outcomes.items() if not found.violation]
+
+    @property
+    def failed(self) -> dict[str, ContractViolation]:
+        return {day: found.violation for day, found in self.outcomes.items() if found.violation}
 
 
 def process_day(
@@ -68,7 +74,7 @@ def backfill(
     ]
     if not days:
         log.warning("%s has no landing days in the given range", lake.raw.path)
-        return Verdicts([], {}, {})
+        return Verdicts({})
     return process_rows(lake, lake.raw.read(days), days, mirror, contract)
 
 
@@ -92,20 +98,11 @@ def checked(
     raw: DataFrame, days: Sequence[str], contract: Contract = STANDARD_CONTRACT
 ) -> Iterator[tuple[DataFrame, Verdicts]]:
     """The clean rows, cached for the block, and each landing day's verdict. Writes nothing."""
-    expected = local_table(raw.sparkSession, zip(days), "ingest_dt string")
-    # A further rule that always passes reports the size of each day.
-    counting = contract.expect_row_count()
     with persisted(clean(raw.where(F.col("ingest_dt").isin(*days)))) as rows:
-        failures, sizes = {}, {}
-        for result in counting.report(rows, ["ingest_dt"], expected).collect():
-            if result.rule_no == len(counting.rules):
-                sizes[result.ingest_dt] = result.observed
-            elif not result.passed:
-                failures.setdefault(result.ingest_dt, []).append(result)
-        failed = {day: violation(failures[day]) for day in sorted(failures)}
-        for day, error in failed.items():
+        verdicts = Verdicts(contract.check(rows, "ingest_dt", sorted(days)))
+        for day, error in verdicts.failed.items():
             log.error("landing day %s is held back: %s", day, error)
-        yield rows, Verdicts(sorted(sizes.keys() - failed.keys()), failed, sizes)
+        yield rows, verdicts
 
 
 def store_rows(lake: Lake, rows: DataFrame, days: Sequence[str]) -> None:

@@ -40,7 +40,7 @@ def process_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = process.backfill(lake)
     outcomes = lookup_table(
         spark,
-        ((day, rows, day not in verdicts.failed) for day, rows in verdicts.clean_rows.items()),
+        ((day, found.rows, not found.violation) for day, found in verdicts.outcomes.items()),
         "ingest_dt string, clean_rows bigint, passed boolean",
     )
     written = (
