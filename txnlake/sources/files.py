@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from posixpath import dirname
 
 from pyspark.sql import SparkSession
@@ -68,11 +69,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """`write_bytes` for a UTF-8 text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file, so that readers see all of the old content or all of the new."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.install({draft: name})
@@ -117,7 +122,7 @@ class Folder:
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session without that setting gets a temporary folder.
+    Only a local session without that setting gets a temporary folder, which ends with the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -125,10 +130,14 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txnlake-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under `shared_root`."""
     return f"{shared_root(spark)}/txnlake/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="txnlake-", ignore_cleanup_errors=True)
