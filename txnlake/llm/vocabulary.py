@@ -40,7 +40,8 @@ def _character_kinds() -> np.ndarray:
     for character in map(chr, range(0x800)):
         if character.isprintable() and not character.isspace():
             *lead, last = character.encode()
-            kinds[lead or slice(None), last] = _VISIBLE | (_LETTER * character.isalpha())
+            # A tokenizer may lower the case first, and the lower case of İ ends with a mark.
+            kinds[lead or slice(None), last] = _VISIBLE | (_LETTER * character.lower().isalpha())
     return kinds.ravel()
 
 
