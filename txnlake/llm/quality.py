@@ -38,7 +38,11 @@ _KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in ran
 _STATISTICS = len(_BYTE_KINDS) + 9
 
 _CORPUS_PASSES = 3
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.1, 1e-5
+_STEPS, _STEP_SIZE = 300, 0.1
+# The penalty on squared weights, against the loss summed over the trusted texts.
+_PENALTY = 0.5
+# With 95% confidence, no share of a sample of n is off by more than this over the root of n.
+_SHARE_ERROR = 1.36
 # The shares of the trusted texts, from the top, at which the prior is estimated.
 _TOP_SHARES = np.linspace(0.2, 1, 81)
 
@@ -179,10 +183,10 @@ def _corpus_pass(
     rows, *totals = (row[1] for row in sorted(totals.groupBy("term").sum("value").collect()))
     corpus_share, loss = np.split(np.array(totals) / rows, [len(cuts)])
     trusted_share = (margins[:, None] >= cuts).mean(axis=0)
-    error = 2 * np.sqrt((1 - trusted_share) / (trusted_share * len(margins)))
-    bounds = corpus_share / trusted_share
+    error = _SHARE_ERROR * (len(margins) ** -0.5 + rows**-0.5)
+    best = np.argmin((corpus_share + error) / trusted_share)
     # Rounding hides the order in which the sums were added, so that runs agree.
-    return min(1.0, float(bounds[np.argmin(bounds * (1 + error))])), loss.round(8)
+    return min(1.0, float(corpus_share[best] / trusted_share[best])), loss.round(8)
 
 
 def _loss_as_negatives(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -218,8 +222,8 @@ def _minimise_risk(
         on_good = prior * _loss_as_negatives(positives, weights)
         on_bad = _loss_as_negatives(unlabelled, weights) + correction - on_good
         is_overfitted = on_bad[0] + correction[1:] @ (weights - start) < 0
-        gradient = (0 if is_overfitted else on_bad[1:]) - on_good[1:] + _WEIGHT_DECAY * weights
-        momentum = 0.8 * momentum + gradient
+        gradient = (0 if is_overfitted else on_bad[1:]) - on_good[1:]
+        momentum = 0.8 * momentum + gradient + _PENALTY / len(positives) * weights
         weights -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.linalg.norm(momentum) + 1e-12)
         # Being unlike the trusted texts never speaks for a text.
         weights[:-1] = np.minimum(weights[:-1], 0)
