@@ -12,9 +12,6 @@ from txnlake.errors import Untrainable
 from txnlake.schema import HIGH_VALUE_THRESHOLD
 from txnlake.session import lookup_table
 
-# A model holds one weight per category, and has to fit into a single process.
-MAX_CATEGORIES = 2_000_000
-
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -111,7 +108,8 @@ class Profile:
 def profile_groups(rows: DataFrame, spec: FeatureSpec, group: Column) -> dict[object, Profile]:
     """Fit an encoding to each group of rows, all in one aggregate.
 
-    Divisors are population standard deviations, or 1 for a constant feature.
+    Divisors are population standard deviations, or 1 for a constant feature. The aggregate has
+    one row for each weight of the models to come.
     """
     numbers = [f"x{index}" for index in range(len(spec.numeric))]
     texts = [f"c{index}" for index in range(len(spec.categorical))]
@@ -131,9 +129,7 @@ def profile_groups(rows: DataFrame, spec: FeatureSpec, group: Column) -> dict[ob
         F.array(*map(F.avg, numbers)).alias("means"),
         F.array(*map(F.stddev_pop, numbers)).alias("deviations"),
     )
-    found = summary.limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"the categorical features have over {MAX_CATEGORIES} values")
+    found = summary.collect()
 
     seen = {row.key: {c: [] for c in texts} for row in found if row.is_whole}
     for row in found:

@@ -1,16 +1,17 @@
-"""Logistic regression by Newton's method, with each pass over the data as one Spark aggregate.
+"""Logistic regression by a quasi-Newton method, with each pass over the data as one aggregate.
 
-The classes are nearly separable, which costs gradient methods dozens of passes for each model.
-Newton's method needs about ten, and here any number of models share them.
-
-Rows with the same categories form a *cell*. A few sums per cell are enough to assemble a model's
-whole gradient and Hessian, so those sums are all that leaves the executors.
+The classes are nearly separable, which costs plain gradient methods dozens or hundreds of passes.
+Here a pass also sums the curvature for each category. That gives the whole Hessian but for the
+terms between two categorical features, which are estimated, and corrected by the last few steps as
+in L-BFGS. So a pass returns a few numbers per weight, a step takes time in proportion to the number
+of weights, and any number of models of any width share one or two dozen passes.
 """
 
 import json
 import math
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections import deque
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,20 +20,19 @@ from pyspark.sql import functions as F
 from txnlake.ml.features import FeatureSpec, Profile, look_up
 from txnlake.session import lookup_table, persisted
 
-# Bounds on the Hessians that are solved, and on the sums that are collected, in one pass.
-MAX_HESSIAN_ENTRIES = 16_000_000
-MAX_CELLS = 500_000
-
-# Converged: the next step would gain next to nothing, and the mean gradient is this small.
-_LEAST_GAIN = 1e-6
-_LEAST_RELATIVE_GAIN = 1e-10
-_GRADIENT_TOLERANCE = 1e-6
+# Converged: the gradient is this short, which under the penalty bounds the error of the weights.
+# The second part allows for rounding in sums over very many rows.
+_GRADIENT_TOLERANCE = 1e-4
+_TOLERANCE_PER_ROW = 1e-10
 # A step is kept if it brings this part of the gain that its slope promised.
 _SUFFICIENT_GAIN = 0.1
 _SUMMATION_NOISE = 1e-11
 _SHORTEST_STEP = 1e-9
 # While a step promises this part of the whole objective, it falls short and is doubled.
 _FAR_FROM_MINIMUM = 0.2
+# Earlier steps tell about the Hessian only while the total curvature changes by less than this.
+_STEADY_CURVATURE = 0.2
+_REMEMBERED_STEPS = 20
 
 
 class Fit:
@@ -49,11 +49,10 @@ class Fit:
         self.iterations = 0
         self.converged = False
         self._step, self._length, self._promise = np.zeros_like(self.point), 2.0, 0.0
-
-    @property
-    def cells(self) -> int:
-        """The most cells that the model's rows can have."""
-        return min(self.profile.rows, math.prod(map(len, self.profile.encoding.categories)))
+        self._gradient, self._curvature = np.zeros_like(self.point), math.inf
+        self._history = deque(maxlen=_REMEMBERED_STEPS)
+        # The terms that every row has: the numeric features and the intercept.
+        self._dense = [*range(len(profile.means)), len(self.point) - 1]
 
     @property
     def trial(self) -> np.ndarray:
@@ -72,72 +71,93 @@ class Fit:
         return float(intercept), tuple(self.point[:-1].tolist())
 
     def advance(self, positions: np.ndarray, sums: np.ndarray) -> None:
-        """Take in the sums per cell at `trial`; move there if it is better, else step shorter."""
+        """Take in `_term_sums` at `trial`; move there if it is better, else step shorter."""
         self.iterations += 1
-        objective, gradient, hessian = self._assemble(positions, sums)
+        by_term = np.zeros((len(self.point), sums.shape[1]))
+        by_term[positions] = self.strength * sums
+        loss, residuals, curvatures = np.split(by_term, [1, len(self._dense) + 1], axis=1)
+        weights = np.append(self.trial[:-1], 0.0)
+        objective = float(loss[-1, 0] + weights @ weights / 2)
         required = _SUFFICIENT_GAIN * min(self._length, 1.0) * self._promise
         if not objective <= self.objective * (1 + _SUMMATION_NOISE) - required:
             self._length /= 2
             return
+
+        gradient = weights + residuals[:, -1]
+        gradient[self._dense] = weights[self._dense] + residuals[-1]
+        moved, change = self.trial - self.point, gradient - self._gradient
+        is_steady = math.isclose(curvatures[-1, -1], self._curvature, rel_tol=_STEADY_CURVATURE)
+        if is_steady and moved @ change > 0:
+            self._history.append((moved, change))
+        else:
+            self._history.clear()
         self.point, self.objective = self.trial, objective
-        self._step = -np.linalg.solve(hessian, gradient)
+        self._gradient, self._curvature = gradient, curvatures[-1, -1]
+
+        self._step = -self._corrected(self._estimated_inverse(curvatures), gradient)
         self._promise = -float(gradient @ self._step)
         is_far = self._length > 1 and self._promise > _FAR_FROM_MINIMUM * objective
         self._length = 2.0 if is_far else 1.0
-        self.converged = (
-            self._promise <= _LEAST_GAIN + _LEAST_RELATIVE_GAIN * objective
-            and np.abs(gradient).max() <= _GRADIENT_TOLERANCE * self.strength * self.profile.rows
-        )
+        tolerance = _GRADIENT_TOLERANCE + _TOLERANCE_PER_ROW * self.strength * self.profile.rows
+        self.converged = bool(np.linalg.norm(gradient) <= tolerance)
         if self.converged:
             # This close, a step needs no checking. It matters to rows with very large features.
             self.point, self.objective = self.point + self._step, objective - self._promise / 2
 
-    def _assemble(self, positions: np.ndarray, sums: np.ndarray):
-        """The penalised objective, gradient and Hessian at `trial`."""
-        size, numeric = len(self.point), len(self.profile.means)
-        loss, residuals, curvatures = np.split(self.strength * sums, [1, numeric + 2], axis=1)
-        pair_column = {pair: column for column, pair in enumerate(_pairs(numeric))}
-        # Each term of a cell: its position in `point`, and which of `_factors` it multiplies.
-        terms = [(np.full(len(sums), index), index) for index in range(numeric)]
-        terms += [(at, numeric) for at in (*positions.T, np.full(len(sums), size - 1))]
-
-        penalised = np.append(np.ones(size - 1), 0.0)
-        gradient, hessian = penalised * self.trial, np.diag(penalised)
-        objective = float(loss.sum() + gradient @ self.trial / 2)
-        for at, factor in terms:
-            np.add.at(gradient, at, residuals[:, factor])
-            for other_at, other in terms:
-                column = pair_column[min(factor, other), max(factor, other)]
-                np.add.at(hessian, (at, other_at), curvatures[:, column])
-        return objective, gradient, hessian
-
-
-def within_bounds(fits: Sequence[Fit]) -> bool:
-    """Whether the fits are small enough to be solved together."""
-    return (
-        sum(len(fit.point) ** 2 for fit in fits) <= MAX_HESSIAN_ENTRIES
-        and sum(fit.cells for fit in fits) <= MAX_CELLS
-    )
+    def _estimated_inverse(self, curvatures: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Solves with the Hessian as if categorical features met only through the dense terms.
+
+        With those eliminated, a feature's own block is a diagonal less a matrix of low rank.
+        """
+        size, dense = len(self._dense), self._dense
+        inner = np.zeros((size, size))
+        for (i, j), total in zip(_pairs(size - 1), curvatures[-1]):
+            inner[i, j] = inner[j, i] = total + (i == j < size - 1)
+        border = curvatures[:, [j == size - 1 for _, j in _pairs(size - 1)]]
+        border[dense] = 0
+        diagonal = 1 + border[:, -1]
+
+        def solve(vector: np.ndarray) -> np.ndarray:
+            result = (vector - border @ np.linalg.solve(inner, vector[dense])) / diagonal
+            for start, end in pairwise(self.profile.encoding.offsets):
+                own, scaled = border[start:end], border[start:end] / diagonal[start:end, None]
+                shift = np.linalg.solve(inner - own.T @ scaled, own.T @ result[start:end])
+                result[start:end] += scaled @ shift
+            result[dense] = np.linalg.solve(inner, vector[dense] - border.T @ result)
+            return result
+
+        return solve
+
+    def _corrected(self, solve: Callable[[np.ndarray], np.ndarray], vector: np.ndarray):
+        """`solve(vector)`, made to agree with how the gradient changed over the last steps."""
+        shares = []
+        for moved, change in reversed(self._history):
+            shares.append(moved @ vector / (moved @ change))
+            vector = vector - shares[-1] * change
+        result = solve(vector)
+        for (moved, change), share in zip(self._history, reversed(shares)):
+            result += (share - change @ result / (moved @ change)) * moved
+        return result
 
 
 def solve(rows: DataFrame, group: Column, fits: Sequence[Fit], max_iterations: int) -> None:
     """Bring each fit to its minimum over the rows whose `group` is its key."""
     profiles = {fit.key: fit.profile for fit in fits}
     spec = fits[0].profile.encoding.spec
-    cell = [f"p{index}" for index in range(len(spec.categorical))]
-    aggregates = _cell_sums(len(spec.numeric))
+    # The intercept comes last in a point, and its sums cover all rows.
+    term = F.explode(F.array(F.lit(-1), *(f"p{index}" for index in range(len(spec.categorical)))))
+    aggregates = _term_sums(len(spec.numeric))
 
     with persisted(_distinct_points(rows, group, profiles, spec)) as points:
         while running := [fit for fit in fits if fit.can_improve(max_iterations)]:
             trials = {key: [] for key in profiles}
             for number, fit in enumerate(running):
                 trials[fit.key].append({"fit": number, "w": fit.trial.tolist()})
-            scored = _score_trials(points, list(trials.values()), spec)
-            found = np.array(scored.groupBy("fit", *cell).agg(*aggregates).collect(), dtype=float)
-            owners, positions, sums = np.split(found, [1, 1 + len(cell)], axis=1)
+            scored = _score_trials(points, list(trials.values()), spec).withColumn("term", term)
+            found = np.array(scored.groupBy("fit", "term").agg(*aggregates).collect(), dtype=float)
             for number, fit in enumerate(running):
-                own = owners[:, 0] == number
-                fit.advance(positions[own].astype(int), sums[own])
+                own = found[found[:, 0] == number]
+                fit.advance(own[:, 1].astype(int), own[:, 2:])
 
 
 def _distinct_points(
@@ -192,7 +212,7 @@ def _score_trials(points: DataFrame, trials: list[list[dict]], spec: FeatureSpec
     )
 
 
-def _cell_sums(numeric: int) -> list[Column]:
+def _term_sums(numeric: int) -> list[Column]:
     """The log loss, the residuals times each factor, and the curvature times each pair of them."""
     factors = _factors(numeric)
     sums = [

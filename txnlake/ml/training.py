@@ -1,14 +1,12 @@
 """Fitting classifiers: one, or many that share their passes over the data.
 
 A model minimises `strength` times the summed log loss plus half the sum of its squared weights. The
-intercept isn't penalised.
+intercept isn't penalised. A fit that doesn't reach the minimum never becomes a model.
 """
 
-import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +14,9 @@ from txnlake.errors import Untrainable
 from txnlake.functions.evaluation import once
 from txnlake.functions.timestamps import iso_seconds
 from txnlake.ml import newton
-from txnlake.ml.features import DEFAULT_FEATURES, FeatureSpec, Profile, profile_groups
+from txnlake.ml.features import DEFAULT_FEATURES, FeatureSpec, profile_groups
 from txnlake.ml.model import Model
 
-log = logging.getLogger(__name__)
-
 MAX_ITERATIONS = 500
 
 
@@ -46,7 +42,12 @@ def fit_strengths(
     profile = profile_groups(rows, spec, group).get(0)
     if profile is None or profile.obstacle:
         raise Untrainable(profile.obstacle if profile else "there are no rows to train on")
-    return list(_solve(rows, group, [newton.Fit(0, profile, c) for c in strengths]))
+    fits = [newton.Fit(0, profile, strength) for strength in strengths]
+    newton.solve(rows, group, fits, MAX_ITERATIONS)
+    for done in fits:
+        if not done.converged:
+            raise Untrainable(_shortfall(done))
+    return list(map(_as_model, fits))
 
 
 def fit_groups(rows: DataFrame, by: str, spec: FeatureSpec = DEFAULT_FEATURES) -> Trained:
@@ -54,54 +55,17 @@ def fit_groups(rows: DataFrame, by: str, spec: FeatureSpec = DEFAULT_FEATURES) -
     profiles = dict(sorted(profile_groups(rows, spec, F.col(by)).items()))
     skipped = {key: profile.obstacle for key, profile in profiles.items() if profile.obstacle}
     keys = [key for key in profiles if key not in skipped]
-    models = _solve(rows, F.col(by), [newton.Fit(key, profiles[key], 1.0) for key in keys])
-    return Trained(dict(zip(keys, models)), skipped)
-
-
-def _solve(rows: DataFrame, group: Column, fits: Sequence[newton.Fit]) -> Iterator[Model]:
-    for batch in _batches(fits):
-        own_rows = rows.where(group.isin(list({each.key for each in batch})))
-        if not newton.within_bounds(batch):
-            yield _fit_wide(own_rows, batch[0].profile, batch[0].strength)
-            continue
-        newton.solve(own_rows, group, batch, MAX_ITERATIONS)
-        for done in batch:
-            if not done.converged:
-                log.warning("a fit stopped short of its minimum after %d passes", done.iterations)
-            figures = (done.profile.rows, done.iterations, done.objective)
-            yield Model(done.profile.encoding, *done.solution(), *figures, iso_seconds())
-
-
-def _batches(fits: Sequence[newton.Fit]) -> list[list[newton.Fit]]:
-    """Runs of fits that can be solved together. One that is too large by itself stays alone."""
-    batches = []
-    for each in fits:
-        if batches and newton.within_bounds([*batches[-1], each]):
-            batches[-1].append(each)
-        else:
-            batches.append([each])
-    return batches
-
-
-def _fit_wide(rows: DataFrame, profile: Profile, strength: float) -> Model:
-    """The same minimum by Spark ML's L-BFGS, for models with too many categories for a Hessian."""
-    # Spark ML minimises the mean loss, so its objective is ours over this factor.
-    scale = strength * profile.rows
-    fitted = LogisticRegression(
-        labelCol=profile.encoding.spec.label,
-        regParam=1 / scale,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-10,
-    ).fit(profile.encoding.vectorize(rows))
-    if fitted.summary.totalIterations >= MAX_ITERATIONS:
-        log.warning("a fit may be short of its minimum after %d iterations", MAX_ITERATIONS)
-    return Model(
-        profile.encoding,
-        fitted.intercept,
-        tuple(fitted.coefficients.toArray().tolist()),
-        profile.rows,
-        fitted.summary.totalIterations,
-        fitted.summary.objectiveHistory[-1] * scale,
-        iso_seconds(),
-    )
+    fits = [newton.Fit(key, profiles[key], 1.0) for key in keys]
+    if fits:
+        newton.solve(rows.where(F.col(by).isin(keys)), F.col(by), fits, MAX_ITERATIONS)
+    skipped |= {done.key: _shortfall(done) for done in fits if not done.converged}
+    return Trained({done.key: _as_model(done) for done in fits if done.converged}, skipped)
+
+
+def _shortfall(done: newton.Fit) -> str:
+    return f"the fit was short of its minimum after {done.iterations} passes"
+
+
+def _as_model(done: newton.Fit) -> Model:
+    figures = (done.profile.rows, done.iterations, done.objective)
+    return Model(done.profile.encoding, *done.solution(), *figures, iso_seconds())

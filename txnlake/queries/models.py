@@ -7,7 +7,6 @@ import logging
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,20 +117,22 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = fit_encoding(history.where(F.col("dt") == last_landing_day(history)))
     methods, countries, end = encoding.offsets
 
-    def set_position(start: int, stop: int) -> str:
-        found = f"array_position(slice(vector, {start + 1}, {stop - start}), 1D)"
-        return f"int(nullif({found}, 0) + {start} - 1)"
+    def first_entry(start: int, stop: int) -> str:
+        return f"get(filter(entries, e -> e.position >= {start} AND e.position < {stop}), 0)"
 
-    vectors = encoding.vectorize(history).withColumn("vector", vector_to_array("features"))
-    return vectors.selectExpr(
+    # A sparse vector lists its positions and a dense one doesn't. Neither is expanded here.
+    entry = "struct(coalesce(vector.indices[n], n) AS position, x AS value)"
+    entries = f"filter(transform(vector.values, (x, n) -> {entry}), e -> e.value <> 0)"
+    vectors = encoding.vectorize(history).withColumn("vector", F.unwrap_udt("features"))
+    return vectors.withColumn("entries", F.expr(entries)).selectExpr(
         "transaction_id",
         "ingest_ts",
         "is_high_value",
-        "vector[0] AS amount_scaled",
-        "vector[1] AS item_count_scaled",
-        f"{set_position(methods, countries)} AS method_position",
-        f"{set_position(countries, end)} AS country_position",
-        "size(vector) AS width",
+        f"coalesce({first_entry(0, 1)}.value, 0) AS amount_scaled",
+        f"coalesce({first_entry(1, 2)}.value, 0) AS item_count_scaled",
+        f"{first_entry(methods, countries)}.position AS method_position",
+        f"{first_entry(countries, end)}.position AS country_position",
+        "coalesce(vector.size, size(vector.values)) AS width",
     )
 
 
