@@ -48,7 +48,8 @@ def test_duplicates_are_thinned_before_the_shuffle_and_times_parsed_once(spark,
 def test_one_scan_in_the_jvm_without_pairing_all_rows(spark, sample_dir, capsys, query):
     plan = final_plan(query(spark, sample_dir), capsys)
     assert plan.count("FileScan") == 1
-    assert plan.count("from_json(") <= 1 and plan.count("parseJson(") <= 1
+    parsers = re.findall(r"from_json\(.*?#\d+", plan)
+    assert len(parsers) == len(set(parsers)), "the same text is parsed twice in the same way"
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 

@@ -1,9 +1,14 @@
 """Encoding and decoding JSON text.
 
-Spark's parsers stop after the first value and ignore whatever follows it. The decoders here parse
-`[<text>,null]` instead, so that text passes only if it is exactly one value.
+Spark's parser stops after the first value and ignores whatever follows it. The decoders here parse
+`[<text>,<mark>]` instead, so that text passes only if it is exactly one value. The mark is drawn at
+random for each process, so no input can supply it. No decoder limits the size of a text.
+
+One rule says what JSON is: the standard, and bare NaN and infinities as numbers, which is how
+`encode_object` writes them. With `strict` it is the standard alone.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +18,7 @@ from txnlake.functions.evaluation import once
 from txnlake.functions.numbers import is_finite
 from txnlake.schema import FIELD_TYPES, ddl
 
-_READ_OPTIONS = {"allowSingleQuotes": "false"}
+_MARK = f"end_{uuid.uuid4().hex}"
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
 
@@ -29,31 +34,42 @@ def encode_object(types: Mapping[str, str] = FIELD_TYPES) -> Column:
     return F.when(all_finite, text).otherwise(F.regexp_replace(text, quoted, "$1$2"))
 
 
+def is_json(text: Column, strict: bool = False) -> Column:
+    """Whether the text is exactly one JSON value."""
+    values = _parse_marked(text, f'"{_MARK}"', "string", strict)
+    return F.array_position(values, _MARK).eqNullSafe(2)
+
+
 def with_object(
-    rows: DataFrame, name: str, text: Column, types: Mapping[str, str] = FIELD_TYPES
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    types: Mapping[str, str] = FIELD_TYPES,
+    strict: bool = False,
 ) -> DataFrame:
     """Add a struct of the given top-level keys, which is null unless the text is one JSON object.
 
     Absent keys and values of another type give null fields, and numbers in text fields become text.
     """
-    values = F.col("_values")
-    record = F.get(values, 0)
-    for key, kind in types.items():
-        if kind == "double":
-            record = record.withField(key, _unless_quoted(record[key], key, text))
-    is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
-    parsed = F.from_json(_enclosed(text), f"array<struct<{ddl(types)}>>", _READ_OPTIONS)
-    decoded = once(F.when(is_alone, record))
-    return rows.withColumn("_values", parsed).withColumn(name, decoded).drop("_values")
-
-
-def with_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add any single JSON value as a variant, which is null if the text is anything else."""
-    decoded = F.expr("if(size(_values) = 2 AND is_variant_null(get(_values, 1)), _values[0], NULL)")
-    parsed = F.try_parse_json(_enclosed(text)).try_cast("array<variant>")
+    first, second = (F.get("_values", index) for index in (0, 1))
+    fields = [
+        (_unless_quoted(first[key], key, text) if kind == "double" else first[key]).alias(key)
+        for key, kind in types.items()
+    ]
+    # Spark turns a syntax error inside a field into a null and reads on, so nulls need a check.
+    is_filled = F.expr(" AND ".join(f"get(_values, 0).{key} IS NOT NULL" for key in types))
+    is_object = second[_MARK] & first.isNotNull() & (F.size("_values") == 2)
+    decoded = F.when(is_object & (is_filled | is_json(text, strict)), F.struct(*fields))
+    marked = f"struct<{ddl(types)}, {_MARK} boolean>"
+    parsed = _parse_marked(text, f'{{"{_MARK}":true}}', marked, strict)
     return rows.withColumn("_values", parsed).withColumn(name, once(decoded)).drop("_values")
 
 
+def members(text: Column) -> Column:
+    """A JSON object as a map of variants, or null if the text is anything else."""
+    return F.when(is_json(text), F.from_json(text, "map<string, variant>"))
+
+
 def json_type(value: Column) -> Column:
     """Which of JSON's six types a variant holds."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -78,8 +94,10 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"(?U)\S")
 
 
-def _enclosed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+def _parse_marked(text: Column, mark: str, value_type: str, strict: bool) -> Column:
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(not strict).lower()}
+    enclosed = F.concat(F.lit("["), text, F.lit(f",{mark}]"))
+    return F.from_json(enclosed, f"array<{value_type}>", options)
 
 
 def _unless_quoted(number: Column, key: str, text: Column) -> Column:

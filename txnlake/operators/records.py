@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.csv_text import split_fields, split_records
 from txnlake.functions.evaluation import once
-from txnlake.functions.json_text import is_blank, is_string, with_object, with_value
+from txnlake.functions.json_text import is_blank, is_json, is_string, with_object
 from txnlake.functions.numbers import parse_number
-from txnlake.schema import FIELD_TYPES, FIELDS, TEXT_FIELDS, ddl
+from txnlake.schema import FIELD_TYPES, FIELDS, TEXT_FIELDS
 
 MALFORMED = "malformed"
 _NUMBER_TYPES = {name: kind for name, kind in FIELD_TYPES.items() if name not in TEXT_FIELDS}
 # The numbers stay variants at first, because 2.7 is a valid item count and "2.7" is not.
-_UNCOERCED = f"struct<{ddl(FIELD_TYPES | dict.fromkeys(_NUMBER_TYPES, 'variant'))}>"
+_UNCOERCED = FIELD_TYPES | dict.fromkeys(_NUMBER_TYPES, "variant")
+_STRING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 
 
 def lenient_records(lines: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +48,7 @@ def jsonl_records(files: DataFrame) -> DataFrame:
             F.rtrim("line_text", F.lit("\r")).alias("line_text"),
         )
     )
-    return _coerce_variants(with_value(lines, "_value", F.col("line_text")), lines.columns)
+    return _strict_records(lines, F.col("line_text"), lines.columns)
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -88,22 +89,27 @@ def response_elements(responses: DataFrame) -> DataFrame:
     """
     keep = ["fetch_id", "ingest_dt"]
     succeeded = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    elements = F.coalesce(
-        F.try_variant_get("_body", "$.data", "array<variant>"),
-        F.try_variant_get("_body", "$", "array<variant>"),
+    # Elements are split off as texts. A string loses its quotes then, and might pass for an object.
+    quoted = F.transform(_listed("variant"), is_string)
+    in_doubt = F.when(F.col("_body").rlike(_STRING_WITH_BRACE), quoted).otherwise(F.array())
+    objects = F.zip_with(
+        _listed("string"),
+        in_doubt,
+        lambda text, was_quoted: F.when(text.startswith("{") & ~was_quoted.eqNullSafe(True), text),
     )
     fault = (
         F.when(~succeeded, "http")
         .when(F.col("_body").isNull(), MALFORMED)
         .when(F.col("_elements").isNull(), "shape")
     )
+    is_sound = succeeded & is_json(F.col("body"), strict=True)
     unwrapped = (
-        with_value(responses, "_body", F.when(succeeded, F.col("body")))
-        .withColumn("_elements", once(elements))
+        responses.withColumn("_body", once(F.when(is_sound, F.col("body"))))
+        .withColumn("_elements", once(objects))
         .withColumn("fault", fault)
-        .select(*keep, "fault", F.posexplode_outer("_elements").alias("element_no", "_value"))
+        .select(*keep, "fault", F.posexplode_outer("_elements").alias("element_no", "_text"))
     )
-    return _coerce_variants(unwrapped, [*keep, "fault", "element_no"])
+    return _strict_records(unwrapped, F.col("_text"), [*keep, "fault", "element_no"])
 
 
 def response_records(responses: DataFrame) -> DataFrame:
@@ -137,20 +143,25 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _coerce_variants(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Read the variant `_value` of each row as a transaction."""
-    rows = rows.withColumn("_record", once(F.col("_value").try_cast(_UNCOERCED)))
+def _listed(element_type: str) -> Column:
+    """The list that the well-formed JSON `_body` is, or that it has as its `data`; else null."""
+    body = F.col("_body")
+    envelope = F.when(body.rlike(r"\A\s*+\["), F.concat(F.lit('{"data":'), body, F.lit("}")))
+    return F.from_json(envelope.otherwise(body), f"data array<{element_type}>")["data"]
+
+
+def _strict_records(rows: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
+    """Read each row's JSON text as a transaction."""
+    rows = with_object(rows, "_record", text, _UNCOERCED, strict=True)
     values = {name: F.col(f"_record.{name}") for name in FIELDS}
     for name, kind in _NUMBER_TYPES.items():
         value = values[name]
         from_text = parse_number(value.cast("string"), kind)
         values[name] = F.when(is_string(value), from_text).otherwise(value.try_cast(kind))
-    # A key that holds null is present, so only null fields need a second look.
-    absent = (
-        F.when(F.expr(f"_record.{name} IS NULL AND variant_get(_value, '$.{name}') IS NULL"), name)
-        for name in sorted(FIELDS)
-    )
-    return _judge(rows, keep, values, F.concat_ws(",", *absent), F.col("_record").isNull())
+    # A key that holds null is present, so only a record with a null field needs a second look.
+    has_null = F.expr(" OR ".join(f"_record.{name} IS NULL" for name in FIELDS))
+    absent = F.array_join(F.array_except(F.lit(sorted(FIELDS)), F.json_object_keys(text)), ",")
+    return _judge(rows, keep, values, F.when(has_null, absent), F.col("_record").isNull())
 
 
 def _judge(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.evaluation import once
-from txnlake.functions.json_text import is_string, json_type, with_value
+from txnlake.functions.json_text import is_string, json_type, members
 from txnlake.functions.timestamps import SECONDS_PER_DAY, utc_day
 from txnlake.operators.messages import OBJECT, decode_messages, payload_text, with_landing_day
 from txnlake.schema import FIELDS
@@ -12,11 +12,9 @@ from txnlake.schema import FIELDS
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per arrival day, how often each top-level key has each JSON type, or is absent though due."""
-    members = F.col("value").try_cast("map<string,variant>")
     # Messages come in few shapes, so they are counted by shape before being split into keys.
     shapes = (
-        with_value(messages, "value", payload_text())
-        .select("broker_ts", once(members).alias("members"))
+        messages.select("broker_ts", once(members(payload_text())).alias("members"))
         .where("members IS NOT NULL")
         .select(
             "broker_ts",
