@@ -58,7 +58,8 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     rows = spark.range(0, 600_000, numPartitions=6).selectExpr(
         f"if(id % 1000 = 0, '{DAY1}', '{DAY2}') AS dt", "md5(string(id)) AS code", "id AS size"
     )
-    Table(spark, str(tmp_path), COLUMNS, ("dt",)).write(rows)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        Table(spark, str(tmp_path), COLUMNS, ("dt",)).write(rows)
     assert len(files_under(tmp_path / f"dt={DAY1}")) == 1
     assert len(files_under(tmp_path / f"dt={DAY2}")) > 2
 

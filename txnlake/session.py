@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_BYTES = 32 << 20
-_LEAST_TASK_BYTES = 1 << 20
 
 # Compressing text costs more than the few reads of a cache save, and a small result shouldn't stay
 # spread over all the shuffle partitions.
@@ -88,20 +87,6 @@ def distinct_days(rows: DataFrame, column: str) -> list[str]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def task_bytes(rows: DataFrame) -> int:
-    """The session's advisory task size, or less if that would leave cores without work.
-
-    This goes by the stored size of the rows' inputs, and runs no job.
-    """
-    spark = rows.sparkSession
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-    advisory = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    )
-    return min(advisory, max(size // spark.sparkContext.defaultParallelism, _LEAST_TASK_BYTES))
-
-
 def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.table([pa.array(column) for column in columns], names=schema.names)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from txnlake.errors import FormatUnavailable, MissingInput
 from txnlake.schema import ddl
-from txnlake.session import local_table, settings, task_bytes
+from txnlake.session import local_table, settings
 from txnlake.sources.files import Folder, shared_root
 
 FORMATS = ("parquet", "delta")
@@ -47,8 +47,8 @@ def write_partitioned(
     """Write rows into partition folders, by default as Snappy Parquet.
 
     "overwrite" replaces exactly the partitions that the rows fall in. Rows are rebalanced first, so
-    that a small partition becomes one file and a large one is written by many tasks. Rows that are
-    already arranged by partition can do without.
+    that a small partition becomes one file and a large one is split into tasks of the session's
+    advisory size. Rows that are already arranged by partition can do without.
     """
     spark = rows.sparkSession
     if rebalance:
@@ -58,8 +58,7 @@ def write_partitioned(
         "compression": "none" if file_format == "text" else "snappy",
         "partitionOverwriteMode": "dynamic",
     }
-    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes(rows))}
-    with settings(spark, _WRITE_SETTINGS | task_size):
+    with settings(spark, _WRITE_SETTINGS):
         rows.write.save(path, file_format, mode, list(partition_by), **(defaults | options))
 
 
