@@ -73,7 +73,8 @@ def test_a_number_in_a_text_field_reads_the_same_from_every_feed(spark, number,
 def test_a_string_that_spells_an_object_is_no_record(spark):
     quoted = json.dumps(line())
     escaped = quoted.replace("{", "\\u007B")
-    audit = audit_responses(responses(spark, f"[{quoted},{line()}]", f'{{"data":[{escaped},null]}}'))
+    bodies = responses(spark, f"[{quoted},{line()}]", f'{{"data":[{escaped},null]}}')
+    audit = audit_responses(bodies)
     assert sorted(audit.collect()) == [(0, "ok", 2, 1, 0), (1, "ok", 2, 2, 0)]
 
 

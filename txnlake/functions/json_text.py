@@ -46,10 +46,12 @@ def with_object(
     text: Column,
     types: Mapping[str, str] = FIELD_TYPES,
     strict: bool = False,
+    json_flag: str | None = None,
 ) -> DataFrame:
     """Add a struct of the given top-level keys, which is null unless the text is one JSON object.
 
     Absent keys and values of another type give null fields, and numbers in text fields become text.
+    A column named `json_flag` says whether the text is JSON at all.
     """
     first, second = (F.get("_values", index) for index in (0, 1))
     fields = [
@@ -59,10 +61,16 @@ def with_object(
     # Spark turns a syntax error inside a field into a null and reads on, so nulls need a check.
     is_filled = F.expr(" AND ".join(f"get(_values, 0).{key} IS NOT NULL" for key in types))
     is_object = second[_MARK] & first.isNotNull() & (F.size("_values") == 2)
-    decoded = F.when(is_object & (is_filled | is_json(text, strict)), F.struct(*fields))
+    is_sound = (is_object & is_filled).eqNullSafe(True) | is_json(text, strict)
     marked = f"struct<{ddl(types)}, {_MARK} boolean>"
-    parsed = _parse_marked(text, f'{{"{_MARK}":true}}', marked, strict)
-    return rows.withColumn("_values", parsed).withColumn(name, once(decoded)).drop("_values")
+    decoded = (
+        rows.withColumn("_values", _parse_marked(text, f'{{"{_MARK}":true}}', marked, strict))
+        .withColumn("_is_json", once(is_sound))
+        .withColumn(name, once(F.when(is_object & F.col("_is_json"), F.struct(*fields))))
+    )
+    if json_flag:
+        decoded = decoded.withColumnRenamed("_is_json", json_flag)
+    return decoded.drop("_values", "_is_json")
 
 
 def members(text: Column) -> Column:

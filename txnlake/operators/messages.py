@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.json_text import is_json, with_object
+from txnlake.functions.json_text import with_object
 from txnlake.functions.timestamps import landing_day
 from txnlake.operators.cleaning import usable_rows
 from txnlake.schema import FIELD_TYPES
@@ -23,10 +23,10 @@ def decode_messages(messages: DataFrame, types: Mapping[str, str] = FIELD_TYPES)
 
     The kind is `OBJECT`, `OTHER_VALUE` for other JSON, or `MALFORMED` for anything else.
     """
-    decoded = with_object(messages, "_record", payload_text(), types)
+    decoded = with_object(messages, "_record", payload_text(), types, json_flag="_is_value")
     kind = (
         F.when(F.col("_record").isNotNull(), OBJECT)
-        .when(is_json(payload_text()), OTHER_VALUE)
+        .when(F.col("_is_value"), OTHER_VALUE)
         .otherwise(MALFORMED)
     )
     return decoded.select(*messages.columns, "_record.*", kind.alias("payload_kind"))
