@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests import brute_force as plain
-from tests.helpers import DAY1, DAY2, assert_same_rows, dicts, frame, line, pick
+from tests.helpers import DAY1, DAY2, assert_same_rows, dicts, files_under, frame, line, pick
 from tests.odd_tables import CSV_ROW, HEADER
 from txnlake import schema
 from txnlake.errors import MissingInput
@@ -17,6 +17,7 @@ from txnlake.operators.records import csv_records, jsonl_records
 from txnlake.plans.ingest import ingest_files, ingest_responses, ingest_urls, sort_records
 from txnlake.session import settings
 from txnlake.sources.drops import read_drops
+from txnlake.sources.files import Folder
 from txnlake.sources.rest import fetch, url_table
 
 
@@ -82,34 +83,66 @@ def test_one_day_is_landed_beside_earlier_landings(spark, lake, caplog):
     assert "3 (amount)" in caplog.text
 
 
-@pytest.mark.parametrize("split_csv", [False, True])
-def test_each_folder_of_files_is_one_drop(spark, lake, tmp_path, split_csv):
+def test_a_landing_whose_moves_broke_off_is_completed_before_it_is_read(spark, lake, monkeypatch):
+    move = Folder.move
+
+    def fail_after_one(folder, moves):
+        move(folder, dict([min(moves.items())]))
+        raise InterruptedError
+
+    lines = spark.range(0, 300, numPartitions=3).selectExpr(
+        "string(id) AS line_text", f"'{DAY1}' AS ingest_dt", "'files' AS source"
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", fail_after_one)
+        lake.raw.land_lines(lines, rebalance=False)
+    assert len(files_under(lake.raw.path)) == 1
+    assert lake.raw.lines([DAY1]).count() == lake.raw.lines([DAY1]).count() == 300
+
+
+def test_a_landing_that_fails_while_writing_leaves_nothing(spark, lake):
+    lines = spark.range(0, 300, numPartitions=3).selectExpr(
+        "string(1 / (299 - id)) AS line_text", f"'{DAY1}' AS ingest_dt", "'files' AS source"
+    )
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.raw.land_lines(lines, rebalance=False)
+    assert lake.raw.days() == []
+
+
+@pytest.mark.parametrize("part_chars", [1, 1 << 18])
+def test_each_folder_of_files_is_one_drop(spark, lake, tmp_path, part_chars):
     files = {
         "both/a.csv": f"{HEADER}\r\n{CSV_ROW}\r\n",
         "both/a.jsonl": f"{line('j1')}\n\n{line('j2')}",
         "broken/a.csv": f"{HEADER}\n{CSV_ROW}\n",
         "broken/a.jsonl": f"{line('lost')}\n{{",
         "empty/a.csv": f"{HEADER}\n",
-        "lines/a.jsonl": line("j3"),
-        "lines/notes.txt": "not a delivery",
+        "no bytes/a.csv": "",
+        "no bytes/a.jsonl": "",
+        "lines, é/a.jsonl": line("j3"),
+        "lines, é/notes.txt": "not a delivery",
     }
     for name, text in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text(text)
-    report = ingest_files(read_drops(spark, str(tmp_path / "in"), DAY1, split_csv), lake.raw)
+    report = ingest_files(read_drops(spark, str(tmp_path / "in"), DAY1, part_chars), lake.raw)
     reasons = {row.drop_id.rpartition("/")[2]: row.reason for row in report.collect()}
-    assert reasons == {"broken": "malformed", "empty": "no_records"}
+    assert reasons == {"broken": "malformed", "empty": "no_records", "no%20bytes": "no_records"}
     assert landed_ids(lake.raw) == ["f1", "j1", "j2", "j3"]
 
 
-def test_csv_files_read_in_many_blocks_keep_their_own_headers(spark, tmp_path):
+def test_csv_files_are_cut_between_records_and_keep_their_own_headers(spark, tmp_path):
     rows = [HEADER, *(CSV_ROW.replace("f1", f"t{number}") for number in range(300)), HEADER]
     mirrored = [",".join(reversed(row.split(","))) for row in rows]
     texts = {"a.csv": "\r\n" + "\r\n".join(rows), "b.csv": "\n".join(mirrored)}
+    quoted = ['"two\r\nlines"', '"a ""quote"",\n\n""and more"', 'stray " one', '"shut"open"', '""']
+    texts["c.csv"] = "\n".join([HEADER, *(CSV_ROW.replace("f1", text) for text in quoted * 60)])
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        records = dicts(csv_records(read_drops(spark, str(tmp_path), DAY1, split_csv=True)))
+        parts = read_drops(spark, str(tmp_path), DAY1, part_chars=130)
+        assert max(len(part.file_text) for part in parts.collect()) < 400
+        records = dicts(csv_records(parts))
     expected = [row for text in texts.values() for row in plain.csv_records(text)]
     assert_same_rows(pick(records, *schema.FIELDS, "error"), expected)
 

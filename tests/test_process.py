@@ -24,6 +24,7 @@ from txnlake.plans import maintenance, process
 from txnlake.plans.quarantine import quarantine_rejects, rescue_days
 from txnlake.plans.upsert import seed_current, upsert_days
 from txnlake.sources.progress import Progress
+from txnlake.sources.tables import Table
 from txnlake.sources.warehouse import Warehouse
 
 
@@ -115,6 +116,7 @@ def test_a_custom_contract_takes_the_place_of_the_standard_one(lake):
 @pytest.mark.parametrize(
     "step",
     [
+        (Progress, "end_writes"),
         (process, "_store_totals"),
         (process, "_store_metrics"),
         (Warehouse, "export"),
@@ -133,12 +135,48 @@ def test_a_stopped_run_keeps_the_marker_and_is_finished_from_the_lake(lake, monk
     assert process.finish_pending(lake) == []
     assert lake.progress.choose_day() == DAY2
     assert lake.warehouse.read([DAY2]).count() == 2
+    assert counts(lake) == {DAY1: 2, DAY2: 1}
 
     process.process_rows(lake, rows, [DAY1])
     assert counts(lake) == {DAY1: 2, DAY2: 1}
     assert lake.progress.choose_day() == DAY1
 
 
+@pytest.mark.parametrize("step", ["replace", "_write_empty"])
+def test_a_write_that_broke_off_is_done_again_from_the_raw_zone(lake, monkeypatch, step):
+    land(lake, on(DAY2, "a"))
+    process.process_day(lake, DAY2)
+    land(lake, on(DAY2, "a", event_time=DAY1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, step, stop)
+        process.process_day(lake, DAY2)
+    assert process.finish_pending(lake) == [DAY2]
+    assert counts(lake) == {DAY1: 1} and not lake.progress.open_writes()
+
+
+def test_a_broken_write_without_raw_files_is_reported_and_not_marked(lake, monkeypatch, caplog):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stop)
+        process.process_rows(lake, frame(lake.spark, [raw()]), [DAY1])
+    assert process.finish_pending(lake) == []
+    assert f"the write of {DAY1} broke off" in caplog.text
+    assert lake.progress.marker() is None
+
+
+def test_only_days_that_gained_lines_are_run_again(lake):
+    land(lake, on(DAY1, "a"), on(DAY2, "b"), on(DAY3, "c"))
+    process.process_day(lake, DAY1)
+    assert list(process.rerun_stale(lake).outcomes) == [DAY2, DAY3]
+    untouched = files_under(f"{lake.metrics.path}/dt={DAY3}")
+
+    land(lake, on(DAY1, "late", source="kafka"), on(DAY2, "bad", currency="XYZ"))
+    verdicts = process.rerun_stale(lake)
+    assert (verdicts.passed, list(verdicts.failed)) == ([DAY1], [DAY2])
+    assert counts(lake) == {DAY1: 2, DAY2: 1, DAY3: 1}
+    assert files_under(f"{lake.metrics.path}/dt={DAY3}") == untouched
+    assert process.rerun_stale(lake).outcomes == {}
+
+
 def test_a_rescued_day_is_published_without_its_offenders(spark, lake):
     rows = [raw("good"), raw("bad", amount=0.0), raw("bad", event_time=DAY2)]
     rescue_days(lake, frame(spark, rows), [DAY1])
@@ -166,19 +204,33 @@ def test_an_upsert_moves_rows_between_days_and_can_be_repeated(spark, lake):
     assert files_under(f"{lake.current.path}/dt=2026-05-01") == untouched
 
 
-def test_a_repair_touches_only_rerun_days_and_survives_a_stop(spark, lake, monkeypatch):
+def test_merging_days_again_one_by_one_changes_nothing(spark, lake):
+    seeded = processed("seeded", amount=9.0, ingest_dt=DAY3)
+    seed_current(lake.current, frame(spark, [seeded], schema.PROCESSED))
+    rows = [on(DAY1, name, amount=1.0) for name in ("both", "first", "seeded")]
+    incoming = frame(spark, [*rows, on(DAY2, "both", amount=2.0)])
+    for day in (DAY1, DAY2, DAY1):
+        upsert_days(lake.current, incoming, [day])
+    found = lake.current.read().select("transaction_id", "amount", "change_kind").collect()
+    expected = [("both", 2, "updated"), ("first", 1, "inserted"), ("seeded", 1, "updated")]
+    assert sorted(found) == expected
+
+
+def test_a_repair_touches_only_days_with_duplicates_and_survives_a_stop(spark, lake, monkeypatch):
     again = at(f"{DAY3}T00:00:00")
     history = [processed("a"), processed("b"), processed("a", amount=99.0, ingest_ts=again)]
     history.append(processed("b", ingest_ts=again))
     history.append(processed("a", event_time=DAY2, ingest_dt=DAY2))
+    history.append(processed("once", event_time=DAY2, ingest_ts=again))
     process.import_history(lake, frame(spark, history, schema.PROCESSED))
-    untouched = files_under(f"{lake.processed.path}/dt={DAY2}")
+    folders = [f"{table.path}/dt={DAY2}" for table in (lake.processed, lake.metrics)]
+    untouched = list(map(files_under, folders))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(maintenance, "refresh_metrics", stop)
+        patch.setattr(maintenance, "rebuild_metrics", stop)
         maintenance.repair_reruns(lake)
 
     assert maintenance.repair_reruns(lake) == [DAY1]
     assert maintenance.repair_reruns(lake) == []
-    assert counts(lake) == {DAY1: 2, DAY2: 1}
+    assert counts(lake) == {DAY1: 2, DAY2: 2}
     assert lake.metrics.read(dt=[DAY1]).first().total_amount == 109.0
-    assert files_under(f"{lake.processed.path}/dt={DAY2}") == untouched
+    assert list(map(files_under, folders)) == untouched

@@ -109,12 +109,12 @@ def test_landed_lines_equal_their_payloads(spark, data_dir):
 
 
 def test_flushed_files_hold_every_message_and_at_most_500_each(spark, data_dir):
-    files, landed = dicts(streams.stream_flush_batches(spark, data_dir)), Counter()
-    for file in files:
-        assert 1 <= file["record_count"] <= 500
-        landed[file["ingest_dt"]] += file["record_count"]
+    lines = dicts(streams.stream_flush_batches(spark, data_dir))
+    for file in plain.group(lines, "file_name").values():
+        assert sorted(row["line_no"] for row in file) == list(range(1, min(len(file), 500) + 1))
+    landed = Counter((json.dumps(json.loads(row["line_text"])), row["ingest_dt"]) for row in lines)
     messages = plain.landed_messages(table(data_dir, "topic_messages"))
-    assert landed == Counter(day for _, day in messages)
+    assert landed == Counter((json.dumps(value), day) for value, day in messages)
 
 
 def test_the_clean_stream_passes_on_one_usable_row_per_id(spark, data_dir):

@@ -2,7 +2,9 @@
 
 import json
 import random
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -30,7 +32,9 @@ from txnlake.sources.files import Folder
 from txnlake.sources.tables import Table
 from txnlake.sources.topic import FolderTopic, KafkaTopic, kafka_messages
 from txnlake.streaming import live_metrics, monitors
+from txnlake.streaming.buffering import BufferedConsumer
 from txnlake.streaming.landing import land_stream, publish_transactions, rejected_payloads
+from txnlake.streaming.ledger import Ledger
 from txnlake.streaming.processing import process_stream
 from txnlake.streaming.runs import StreamRun
 from txnlake.streaming.scoring import answer_stream, read_answers
@@ -91,18 +95,47 @@ def test_a_crash_halfway_through_a_flush_lands_nothing_twice(lake, topic, run, m
         assert ids(lake.raw.read()) == [DAY1, DAY1, DAY2, DAY3]
 
 
-def test_a_running_consumer_flushes_by_time_and_by_count(lake, topic, tmp_path):
-    send(topic, *[line()] * 5)
-    run = StreamRun(str(tmp_path / "checkpoint"), interval_seconds=0.2)
-    consumer = land_stream(topic.stream().select("payload"), lake.raw, run, max_records=2)
-    try:
-        consumer.processAllAvailable()
-        send(topic, line())
-        consumer.processAllAvailable()
-    finally:
-        consumer.stop()
-    sizes = lake.raw.lines().groupBy("file_id").count()
-    assert sorted(row["count"] for row in sizes.collect()) == [1, 1, 2, 2]
+def file_sizes(zone):
+    return sorted(row["count"] for row in zone.lines().groupBy("file_id").count().collect())
+
+
+def test_a_full_buffer_is_flushed_long_before_its_interval_ends(lake, topic, tmp_path):
+    run = StreamRun(str(tmp_path / "checkpoint"), interval_seconds=3600)
+    with BufferedConsumer(topic.stream().select("payload"), lake.raw, run) as consumer:
+        for count, sizes in [(499, []), (1, [500]), (1200, [500] * 3), (299, [500] * 3)]:
+            send(topic, *[line()] * count, "7", "{unreadable")
+            consumer.query.processAllAvailable()
+            assert file_sizes(lake.raw) == sizes
+    assert file_sizes(lake.raw) == [499, 500, 500, 500]
+    assert rejected_payloads(lake.raw).count() == 4
+
+
+def test_a_few_records_are_flushed_when_the_interval_ends_in_silence(lake, topic, tmp_path):
+    run = StreamRun(str(tmp_path / "checkpoint"), interval_seconds=4)
+    send(topic, line(), line(), line(event_time=DAY2))
+    with BufferedConsumer(topic.stream(), lake.raw, run) as consumer:
+        started = time.monotonic()
+        consumer.query.processAllAvailable()
+        while len(files_under(lake.raw.path)) < 2 and time.monotonic() < started + 60:
+            time.sleep(0.1)
+        assert time.monotonic() >= started + 4
+        assert file_sizes(lake.raw) == [1, 2]
+
+
+@pytest.mark.parametrize("step", ["move", "write_text"])
+def test_buffers_survive_a_crash_and_land_nothing_twice(lake, topic, run, monkeypatch, step):
+    def consume():
+        with BufferedConsumer(topic.stream(), lake.raw, run, max_records=2) as consumer:
+            consumer.query.awaitTermination()
+
+    send(topic, *map(line, "abcde"))
+    shorten = first_move_only if step == "move" else lambda *arguments: arguments
+    crash_after(monkeypatch, Folder, step, consume, shorten)
+    send(topic, line("f"), line("a"))
+    for _ in range(2):
+        consume()
+        assert ids(lake.raw.read()) == list("aabcdef")
+    assert max(file_sizes(lake.raw)) == 2
 
 
 def test_a_published_stream_can_be_consumed(spark, lake, mirror, run, tmp_path):
@@ -133,6 +166,16 @@ def test_kafka_is_read_from_the_start_and_written_durably(spark):
     assert dicts(kafka_messages(records)) == messages(["{}"], arrived=DAY1)
 
 
+def test_kafka_takes_a_named_group_and_further_client_options():
+    options = {"security.protocol": "SSL"}
+    named = KafkaTopic("broker.example:9092", group_id="landing", client_options=options)
+    assert named.source_options()["kafka.group.id"] == "landing"
+    assert "groupIdPrefix" not in named.source_options()
+    assert "kafka.group.id" not in KafkaTopic("broker.example:9092").source_options()
+    for passed in (named.source_options(), named.sink_options()):
+        assert passed["kafka.security.protocol"] == "SSL"
+
+
 def test_passed_ids_are_remembered_across_restarts(lake, topic, run, monkeypatch):
     table = lake.live.transactions
 
@@ -172,6 +215,56 @@ def test_an_earlier_copy_takes_back_what_was_counted(lake, topic, run, monkeypat
     assert counts_after(line("a")) == {DAY1: 2}
 
 
+def test_a_clock_that_goes_back_loses_no_displacement(lake, topic, run, monkeypatch):
+    def start():
+        return live_metrics.metrics_stream(topic.stream(), lake.metrics, run)
+
+    # The first batch is planned, and then replayed as if its machine had been a day ahead.
+    send(topic, line("a", event_time=DAY3), line("b"))
+    crash_after(monkeypatch, Table, "replace", start)
+    offsets = Folder(lake.spark, f"{run.checkpoint}/offsets")
+    version, noted, *rest = offsets.read_text("0").split("\n")
+    ahead = json.loads(noted) | {"batchTimestampMs": int(time.time() + 86_400) * 1000}
+    offsets.write_text("0", "\n".join([version, json.dumps(ahead), *rest]))
+    start().awaitTermination()
+
+    send(topic, line("a", event_time=DAY2), line("b"))
+    start().awaitTermination()
+    assert sorted(lake.metrics.read().select("dt", "txn_count").collect()) == [(DAY1, 1), (DAY2, 1)]
+
+
+def test_a_batch_rewrites_only_the_aggregates_of_its_own_days(lake, topic, run):
+    folders = [f"{run.checkpoint}/aggregates/days/dt={DAY1}", f"{lake.metrics.path}/dt={DAY1}"]
+    seen = []
+    for day in (DAY1, DAY2, DAY2):
+        send(topic, line(f"t{len(seen)}", event_time=day))
+        live_metrics.metrics_stream(topic.stream(), lake.metrics, run).awaitTermination()
+        seen.append(list(map(files_under, folders)))
+    assert all(seen[0]) and seen[0] == seen[1] == seen[2]
+
+
+def test_a_look_up_in_a_large_ledger_reads_a_small_part_of_it(spark, tmp_path):
+    def entries(count):
+        return spark.range(0, count, numPartitions=2).selectExpr("string(id) AS transaction_id")
+
+    ledger = Ledger(spark, str(tmp_path), "transaction_id string")
+    ledger.enter(entries(400_000), 0)
+    found = ledger.candidates(ledger.enter(entries(1), 1), 1)
+    assert "0" in ids(found)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4000
+
+
+def test_the_ledger_keeps_few_folders_and_survives_replays(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "transaction_id string", fan_in=2)
+    for batch_id in range(18):
+        batch = frame(spark, [{"transaction_id": f"t{batch_id % 5}"}], "transaction_id string")
+        for _ in range(2 if batch_id % 4 == 3 else 1):
+            earlier = ledger.last_before(ledger.enter(batch, batch_id), batch_id)
+        assert [row.batch_id for row in earlier.collect()] == [batch_id - 5] * (batch_id >= 5)
+    assert len(list(Path(tmp_path).iterdir())) == 9
+
+
 def test_live_metrics_do_not_depend_on_order_or_batches(spark, lake, topic, run):
     chance = random.Random(8)
     payloads = [
@@ -242,6 +335,22 @@ def test_later_files_displace_stored_and_quarantined_rows(spark, lake, run, monk
     assert lake.metrics.read().select("dt", "txn_count").collect() == [(DAY1, 3)]
 
 
+def test_a_batch_leaves_every_file_alone_that_holds_no_displaced_row(spark, lake, run, monkeypatch):
+    def stored_after(*rows):
+        lake.raw.land(frame(spark, rows))
+        crash_after(monkeypatch, Table, "write", lambda: process_stream(lake, run))
+        process_stream(lake, run).awaitTermination()
+        return files_under(lake.processed.path) | files_under(lake.quarantine.path)
+
+    first = stored_after(raw("a"), raw("b", event_time=DAY3), raw("held", currency="XYZ"))
+    second = stored_after(raw("new"), raw("a"), raw("a", event_time=DAY2), raw("h2", amount=0.0))
+    assert first < second
+    third = stored_after(raw("b", event_time=DAY2))
+    assert {file.partition("/")[0] for file in second - third} == {f"dt={DAY3}"}
+    assert ids(lake.processed.read()) == ["a", "b", "new"]
+    assert ids(lake.quarantine.read()) == ["h2", "held"]
+
+
 def test_jobs_can_be_started_on_an_empty_lake(spark, lake, topic, tmp_path):
     view = lake.live.serving_view
     runs = [StreamRun(str(tmp_path / name), interval_seconds=0.2) for name in "ab"]

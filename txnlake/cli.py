@@ -11,13 +11,14 @@ from txnlake.errors import DataError
 from txnlake.functions.timestamps import calendar_day, today
 from txnlake.lake import Lake, LiveTables
 from txnlake.ml.features import DEFAULT_FEATURES, FeatureSpec
-from txnlake.plans import daily, ingest, maintenance, models, process, quarantine, upsert
+from txnlake.plans import daily, ingest, maintenance, models, process, quarantine, strict, upsert
 from txnlake.schema import REQUESTS, TRANSACTION
 from txnlake.sources.drops import read_drops
 from txnlake.sources.raw_zone import RawZone
 from txnlake.sources.rest import url_table
 from txnlake.sources.topic import FolderTopic, KafkaTopic, Topic
 from txnlake.streaming import live_metrics, monitors
+from txnlake.streaming.buffering import BufferedConsumer
 from txnlake.streaming.landing import land_stream, publish_transactions
 from txnlake.streaming.processing import process_stream
 from txnlake.streaming.runs import StreamRun
@@ -32,11 +33,12 @@ _MIRROR = {"--mirror": {"help": "the root of a second store to copy the outputs
 _FEEDS = {
     "--url": {"action": "append", "help": "a REST source to fetch; may be repeated"},
     "--files": {"help": "a folder of delivered *.csv and *.jsonl files"},
-    "--split-csv": {"action": "store_true", "help": "for huge CSV files with one line per record"},
 }
 _TOPIC = {
     "--topic": {"required": True, "help": "a Kafka topic, or without --brokers a folder"},
     "--brokers": {"help": "Kafka's bootstrap servers"},
+    "--group": {"help": "the consumer group; default: a fresh one"},
+    "--client-option": {"action": "append", "help": "NAME=VALUE for Kafka; may be repeated"},
 }
 _RUN = {
     "--checkpoint": {"required": True, "help": "a shared folder for this job's progress"},
@@ -66,9 +68,12 @@ def _process(lake: Lake, args: argparse.Namespace) -> None:
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
     """Process a range of landing days. Fails if any is held back."""
-    verdicts = process.backfill(lake, args.first, args.last, _mirror(lake, args))
-    if verdicts.failed:
-        raise DataError(f"these days were held back: {', '.join(verdicts.failed)}")
+    _require_passed(process.backfill(lake, args.first, args.last, _mirror(lake, args)))
+
+
+def _catch_up(lake: Lake, args: argparse.Namespace) -> None:
+    """Process the landing days that gained raw lines since their run. Fails if any is held back."""
+    _require_passed(process.rerun_stale(lake, _mirror(lake, args)))
 
 
 def _resume(lake: Lake, args: argparse.Namespace) -> None:
@@ -126,6 +131,12 @@ def _daily(lake: Lake, args: argparse.Namespace) -> None:
     daily.run_day(lake, day, feeds, _features(args), _mirror(lake, args), args.start_at)
 
 
+def _strict(lake: Lake, args: argparse.Namespace) -> None:
+    """Run or resume one day, publishing nothing if a feed is silent or a delivery is rejected."""
+    day = args.day or today()
+    strict.run_day(lake, day, _feeds(lake, args, day), _features(args), _mirror(lake, args))
+
+
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
     """Send a Parquet table of transactions to the topic."""
     publish_transactions(lake.spark.read.schema(TRANSACTION).parquet(args.table), _topic(args))
@@ -133,7 +144,11 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
 
 def _consume(lake: Lake, args: argparse.Namespace) -> None:
     """Land the topic's messages in the raw zone."""
-    land_stream(_topic(args), lake.raw, _run(args), args.max_records).awaitTermination()
+    if args.max_records is None:
+        land_stream(_topic(args), lake.raw, _run(args)).awaitTermination()
+        return
+    with BufferedConsumer(_topic(args), lake.raw, _run(args), args.max_records) as consumer:
+        consumer.query.awaitTermination()
 
 
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
@@ -163,6 +178,7 @@ _COMMANDS = {
         _backfill,
         {"--first": {"type": calendar_day}, "--last": {"type": calendar_day}} | _MIRROR,
     ),
+    "catch-up": (_catch_up, _MIRROR),
     "resume": (_resume, _MIRROR),
     "rescue": (_rescue, _LANDING_DAY | _MIRROR),
     "repair": (_repair, {}),
@@ -186,10 +202,11 @@ _COMMANDS = {
         | _MIRROR
         | {"--start-at": {"choices": daily.STAGES, "default": daily.STAGES[0]}},
     ),
+    "strict": (_strict, _LANDING_DAY | _FEEDS | _FEATURES | _MIRROR),
     "publish": (_publish, {"--table": {"required": True}} | _TOPIC),
     "consume": (
         _consume,
-        _TOPIC | _RUN | {"--max-records": {"type": int, "help": "per file; default: no limit"}},
+        _TOPIC | _RUN | {"--max-records": {"type": int, "help": "flush at so many records too"}},
     ),
     "follow": (_follow, _RUN),
     "live": (
@@ -228,10 +245,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _require_passed(verdicts: process.Verdicts) -> None:
+    if verdicts.failed:
+        raise DataError(f"these days were held back: {', '.join(verdicts.failed)}")
+
+
 def _feeds(lake: Lake, args: argparse.Namespace, day: str) -> ingest.Feeds:
     return ingest.Feeds(
         urls=url_table(lake.spark, args.url, day) if args.url else None,
-        files=read_drops(lake.spark, args.files, day, args.split_csv) if args.files else None,
+        files=read_drops(lake.spark, args.files, day) if args.files else None,
     )
 
 
@@ -244,7 +266,10 @@ def _features(args: argparse.Namespace) -> FeatureSpec:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return KafkaTopic(args.brokers, args.topic) if args.brokers else FolderTopic(args.topic)
+    if not args.brokers:
+        return FolderTopic(args.topic)
+    options = dict(option.split("=", 1) for option in args.client_option or ())
+    return KafkaTopic(args.brokers, args.topic, group_id=args.group, client_options=options)
 
 
 def _run(args: argparse.Namespace) -> StreamRun:

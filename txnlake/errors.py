@@ -21,6 +21,10 @@ class Untrainable(DataError, ValueError):
     """No classifier can be fitted to the rows, for example because they are all of one class."""
 
 
+class StageFailure(DataError):
+    """A stage of the strict daily run failed. The message gives its day and reason."""
+
+
 class MissingModel(FileNotFoundError):
     """No model has been saved in the requested slot."""
 

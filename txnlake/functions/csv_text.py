@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# A whole line, starting outside quotes, whose last field is quoted and not yet closed.
+ENDS_INSIDE_QUOTES = rf'(?:{_FIELD}[,\r])*+"{_INSIDE_QUOTES}'
 
 
 def split_records(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 Every job returns its report: one row per rejected delivery, with `ingest_dt` and a `reason`. The
 reports are also kept under `<raw zone>/rejected_deliveries/source=<feed>/`.
+
+With `whole_days`, one rejected delivery keeps all of its landing day's deliveries from landing.
 """
 
 import logging
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.timestamps import calendar_day
 from txnlake.operators.records import csv_records, jsonl_records, response_records
 from txnlake.schema import FIELDS
-from txnlake.session import concurrently, persisted
+from txnlake.session import concurrently, distinct_days, persisted
 from txnlake.sources import rest
 from txnlake.sources.raw_zone import RawZone
 from txnlake.sources.tables import Table, materialized
@@ -48,12 +50,15 @@ def ingest_feeds(feeds: Feeds, zone: RawZone, day: str | None = None) -> list[Da
     return concurrently(zone.spark, *jobs)
 
 
-def ingest_responses(responses: DataFrame, zone: RawZone, day: str | None = None) -> DataFrame:
+def ingest_responses(
+    responses: DataFrame, zone: RawZone, day: str | None = None, whole_days: bool = False
+) -> DataFrame:
     """Land recorded REST responses, of one landing day or of all, under `source=api`.
 
     A response is rejected for an HTTP error, a body without a list, or any invalid record.
     """
-    return _land_whole(response_records(_of_day(responses, day)), "fetch_id", zone, "api")
+    records = response_records(_of_day(responses, day))
+    return _land_whole(records, "fetch_id", zone, "api", whole_days)
 
 
 def ingest_urls(urls: DataFrame, zone: RawZone, day: str | None = None, **options) -> DataFrame:
@@ -66,7 +71,9 @@ def ingest_urls(urls: DataFrame, zone: RawZone, day: str | None = None, **option
         return ingest_responses(responses, zone)
 
 
-def ingest_files(files: DataFrame, zone: RawZone, day: str | None = None) -> DataFrame:
+def ingest_files(
+    files: DataFrame, zone: RawZone, day: str | None = None, whole_days: bool = False
+) -> DataFrame:
     """Land drops of CSV and JSON-lines files, of one landing day or of all, under `source=files`.
 
     One bad line or record rejects its whole drop. A drop without records is reported too.
@@ -75,7 +82,15 @@ def ingest_files(files: DataFrame, zone: RawZone, day: str | None = None) -> Dat
     columns = ["drop_id", "ingest_dt", *FIELDS, "error"]
     from_csv = csv_records(files.where("file_format = 'csv'")).select(columns)
     from_jsonl = jsonl_records(files.where("file_format = 'jsonl'")).select(columns)
-    return _land_whole(from_csv.union(from_jsonl), "drop_id", zone, "files", expected=files)
+    return _land_whole(from_csv.union(from_jsonl), "drop_id", zone, "files", whole_days, files)
+
+
+def rejected(zone: RawZone, source: str) -> DataFrame | None:
+    """All the reports that are kept for a feed, or None if it was never ingested."""
+    reports = f"rejected_deliveries/source={source}"
+    if not zone.folder.has_file((".parquet",), reports):
+        return None
+    return zone.spark.read.parquet(f"{zone.root}/{reports}").drop("run")
 
 
 def sort_records(records: DataFrame, path: str) -> DataFrame:
@@ -100,7 +115,12 @@ def _of_day(deliveries: DataFrame, day: str | None) -> DataFrame:
 
 
 def _land_whole(
-    records: DataFrame, delivery: str, zone: RawZone, source: str, expected: DataFrame | None = None
+    records: DataFrame,
+    delivery: str,
+    zone: RawZone,
+    source: str,
+    whole_days: bool,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
     """Land the records of the deliveries without an error. Those in `expected` must have some."""
     keys = [delivery, "ingest_dt"]
@@ -115,7 +135,11 @@ def _land_whole(
         verdicts.write.parquet(path)
         # Spark knows the size of the stored report, and broadcasts it only if it is small.
         report = zone.spark.read.schema(verdicts.schema).parquet(path)
-        zone.land(records.join(report, keys, "left_anti").withColumn("source", F.lit(source)))
+        if whole_days:
+            accepted = records.where(~F.col("ingest_dt").isin(distinct_days(report, "ingest_dt")))
+        else:
+            accepted = records.join(report, keys, "left_anti")
+        zone.land(accepted.withColumn("source", F.lit(source)))
     if examples := report.take(_REJECTS_IN_LOG):
         shown = ", ".join(f"{row[delivery]} ({row.reason})" for row in examples)
         log.warning("rejected %s deliveries are listed in %s; among them: %s", source, path, shown)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from txnlake.functions.json_text import is_blank
 from txnlake.lake import Lake
 from txnlake.operators.cleaning import LANDING_KEY
-from txnlake.operators.dedup import keep_latest
-from txnlake.plans.process import refresh_metrics
-from txnlake.session import distinct_days, lookup_table
+from txnlake.operators.dedup import drop_first, skip_unique
+from txnlake.plans.process import rebuild_metrics
+from txnlake.session import distinct_days, event_days_by_landing_day, lookup_table, persisted
 from txnlake.sources.raw_zone import RawZone
+from txnlake.sources.tables import Table, materialized
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -17,20 +18,22 @@ TARGET_FILE_BYTES = 128 << 20
 def repair_reruns(lake: Lake) -> list[str]:
     """Keep only the last-written row per landing day and id, and return the repaired days.
 
-    Only landing days with several runs are rewritten, and only their event days' metrics. Days
-    whose totals disagree with their rows are included, which completes an interrupted repair.
+    Only the folders that lose a row are rewritten. Then the metrics are rebuilt for the event days
+    on which they disagree with the rows, which also completes an interrupted repair.
     """
-    stored = (
-        lake.processed.read()
-        .groupBy("ingest_dt")
-        .agg(F.count("*").alias("rows"), F.expr("min(ingest_ts) < max(ingest_ts) AS was_rerun"))
-    )
-    counted = lake.totals.read().groupBy("ingest_dt").agg(F.sum("txn_count").alias("counted"))
-    suspect = stored.join(counted, "ingest_dt", "left").where("was_rerun OR NOT rows <=> counted")
-    days = distinct_days(suspect, "ingest_dt")
-    survivors = keep_latest(lake.processed.read(ingest_dt=days), LANDING_KEY)
-    lake.processed.replace(survivors, ingest_dt=days)
-    refresh_metrics(lake, days)
+    runs = lake.processed.read().groupBy("ingest_dt").agg(F.expr("min(ingest_ts) < max(ingest_ts)"))
+    rerun = lake.processed.read(ingest_dt=[day for day, was_rerun in runs.collect() if was_rerun])
+    row = [*LANDING_KEY, "ingest_ts"]
+    versions = skip_unique(rerun.select(*row, "dt"), LANDING_KEY).distinct()
+    with materialized(drop_first(versions, LANDING_KEY, [F.desc("ingest_ts"), "dt"])) as outdated:
+        for day, event_days in event_days_by_landing_day(outdated).items():
+            scope = {"ingest_dt": [day], "dt": event_days}
+            kept = lake.processed.read(**scope).join(outdated, [*row, "dt"], "left_anti")
+            lake.processed.replace(kept, **scope)
+
+    with persisted(lake.processed.read().groupBy("ingest_dt", "dt").count()) as stored:
+        days = _miscounted(stored, lake.totals, "ingest_dt")
+        rebuild_metrics(lake, days, _miscounted(stored, lake.metrics, "dt"))
     return days
 
 
@@ -57,3 +60,10 @@ def compact(lines: DataFrame, target: RawZone, target_bytes: int = TARGET_FILE_B
     )
     file_no = F.col("first") + F.pmod(F.hash(*lines.columns), F.col("files"))
     target.land_lines(kept.join(layout, folder).repartitionById(total, file_no), rebalance=False)
+
+
+def _miscounted(stored: DataFrame, totals: Table, day: str) -> list[str]:
+    """The days on which a table of totals doesn't add up to the stored rows' `count`."""
+    balance = stored.select(day, "count").union(totals.read().select(day, -F.col("txn_count")))
+    gaps = balance.groupBy(day).agg(F.sum("count").alias("gap"))
+    return distinct_days(gaps.where("gap <> 0"), day)

@@ -1,8 +1,9 @@
 """Processing landing days: from raw rows to the processed table, metrics, exports and marker.
 
-A run has two halves. The first cleans, checks and stores the rows, then notes their days as
-pending. The second derives everything else from what is stored. Every write replaces what the same
-landing day wrote before, so either half can be repeated after a stop.
+A run has two halves. The first cleans and checks the rows, notes that it is about to store them,
+stores them, and notes their days as pending. The second derives everything else from what is
+stored. Every write replaces what the same landing day wrote before, so either half can be repeated
+after a stop.
 """
 
 import logging
@@ -54,7 +55,7 @@ def process_day(
     written, if its clean rows break the contract.
     """
     lake, day = lake.with_format(output_format), calendar_day(day)
-    verdicts = process_rows(lake, lake.raw.read([day]), [day], mirror, contract)
+    verdicts = process_days(lake, [day], mirror, contract)
     if verdicts.failed:
         raise verdicts.failed[day]
 
@@ -75,7 +76,37 @@ def backfill(
     if not days:
         log.warning("%s has no landing days in the given range", lake.raw.path)
         return Verdicts({})
-    return process_rows(lake, lake.raw.read(days), days, mirror, contract)
+    return process_days(lake, days, mirror, contract)
+
+
+def rerun_stale(
+    lake: Lake, mirror: Lake | None = None, contract: Contract = STANDARD_CONTRACT
+) -> Verdicts:
+    """Process just the landing days that are new, or whose raw files grew after their last run.
+
+    A failing day keeps its stored rows, stops no other, and isn't tried again until it grows.
+    """
+    sizes, known = lake.raw.sizes(lake.raw.days()), lake.progress.raw_sizes()
+    stale = [day for day, size in sizes.items() if size != known.get(day)]
+    if not stale:
+        return Verdicts({})
+    verdicts = process_days(lake, stale, mirror, contract)
+    lake.progress.note_raw_sizes({day: sizes[day] for day in verdicts.failed})
+    return verdicts
+
+
+def process_days(
+    lake: Lake,
+    days: Sequence[str],
+    mirror: Lake | None = None,
+    contract: Contract = STANDARD_CONTRACT,
+) -> Verdicts:
+    """Process landing days from their raw files, and note how much of the passing ones was read."""
+    # Measured first, so that a file which lands during the run makes its day stale.
+    sizes = lake.raw.sizes(days)
+    verdicts = process_rows(lake, lake.raw.read(days), days, mirror, contract)
+    lake.progress.note_raw_sizes({day: sizes.get(day, 0) for day in verdicts.passed})
+    return verdicts
 
 
 def process_rows(
@@ -89,7 +120,7 @@ def process_rows(
     with checked(raw, days, contract) as (rows, verdicts):
         store_rows(lake, rows, verdicts.passed)
     if verdicts.passed:
-        finish_pending(lake, mirror)
+        finish_pending(lake, mirror, contract)
     return verdicts
 
 
@@ -106,17 +137,23 @@ def checked(
 
 
 def store_rows(lake: Lake, rows: DataFrame, days: Sequence[str]) -> None:
-    """Replace the processed rows of the given landing days, and note those days as pending."""
+    """Replace the given landing days by cached or stored rows, and note those days as pending."""
     if days:
-        lake.processed.replace(rows.where(F.col("ingest_dt").isin(*days)), ingest_dt=days)
-        lake.progress.add_pending(days)
+        rows = rows.where(F.col("ingest_dt").isin(*days))
+        lake.progress.begin_writes(_marks(rows, days))
+        lake.processed.replace(rows, ingest_dt=days)
+        lake.progress.end_writes(days)
 
 
-def finish_pending(lake: Lake, mirror: Lake | None = None) -> list[str]:
+def finish_pending(
+    lake: Lake, mirror: Lake | None = None, contract: Contract = STANDARD_CONTRACT
+) -> list[str]:
     """Write the metrics, the exports and last the marker for the pending days, and return these.
 
-    This reads stored state only, so it is also how a stopped run is resumed.
+    This reads stored state only, so it is also how a stopped run is resumed. A day whose write
+    broke off is first stored again from the raw zone, under `contract`.
     """
+    _settle_open_writes(lake, contract)
     days = lake.progress.pending()
     if days:
         _store_totals(lake, days)
@@ -145,12 +182,40 @@ def import_history(lake: Lake, processed: DataFrame) -> None:
     refresh_metrics(lake, lake.processed.values("ingest_dt"))
 
 
+def rebuild_metrics(lake: Lake, landing_days: Sequence[str], event_days: Sequence[str]) -> None:
+    """Recount the given landing days, and rewrite the metrics of just the given event days."""
+    _store_totals(lake, landing_days)
+    _merge_totals(lake, event_days)
+
+
+def _marks(rows: DataFrame, days: Sequence[str]) -> dict[str, str]:
+    """Each day's row count and processing time, which tell a finished write from a broken one."""
+    mark = F.expr("concat(count(*), ' rows of ', max(unix_micros(ingest_ts)))")
+    return dict.fromkeys(days, "no rows") | dict(rows.groupBy("ingest_dt").agg(mark).collect())
+
+
+def _settle_open_writes(lake: Lake, contract: Contract) -> None:
+    intended = lake.progress.open_writes()
+    if not intended:
+        return
+    found = _marks(lake.processed.read(ingest_dt=intended), list(intended))
+    lake.progress.end_writes([day for day in intended if found[day] == intended[day]])
+    if redone := list(filter(lake.raw.has_day, lake.progress.open_writes())):
+        with checked(lake.raw.read(redone), redone, contract) as (rows, verdicts):
+            store_rows(lake, rows, verdicts.passed)
+    if broken := list(lake.progress.open_writes()):
+        log.error("the write of %s broke off; these days must be run again", ", ".join(broken))
+
+
 def _store_totals(lake: Lake, days: Sequence[str]) -> None:
     stored = lake.processed.read(ingest_dt=days)
     lake.totals.replace(totals(stored, ["ingest_dt", *METRIC_KEYS]), ingest_dt=days)
 
 
 def _store_metrics(lake: Lake, days: Sequence[str]) -> None:
-    event_days = lake.processed.values("dt", ingest_dt=days)
+    _merge_totals(lake, lake.processed.values("dt", ingest_dt=days))
+
+
+def _merge_totals(lake: Lake, event_days: Sequence[str]) -> None:
     merged = merge_totals(lake.totals.read(dt=event_days), METRIC_KEYS)
     lake.metrics.replace(finish(merged), dt=event_days)

@@ -32,24 +32,36 @@ def upsert_days(
 def upsert(current: Table, incoming: DataFrame) -> None:
     """Merge in clean rows as "updated" or "inserted". For each id, the latest landing day wins.
 
+    That holds across calls: a row merged from the same or a later day keeps its `change_kind`, and
+    one from a later day stays. Seeded rows give way to any day.
+
     Only ids and days are shuffled to settle the few ids that have several rows. Just the event days
     involved are rewritten, and Spark swaps them in after it has finished reading them.
     """
-    stored = current.read().selectExpr(KEY, "date(dt) AS stored_on")
+    stored = current.read().selectExpr(
+        KEY,
+        "date(dt) AS stored_on",
+        "if(change_kind = 'kept', NULL, date(ingest_dt)) AS merged_from",
+        "change_kind = 'inserted' AS was_inserted",
+    )
     landed = incoming.selectExpr(KEY, "date(ingest_dt) AS landed_on")
     claims = stored.unionByName(landed, allowMissingColumns=True)
     settled = claims.groupBy(KEY).agg(
         F.count("*").alias("claims"),
         F.max("stored_on").cast("string").alias("stored_on"),
         F.max("landed_on").cast("string").alias("landed_on"),
+        F.expr("coalesce(max(merged_from) > max(landed_on), false) AS is_outdated"),
+        F.expr("max(was_inserted) AND max(merged_from) = max(landed_on) AS is_inserted_again"),
     )
+    kind = F.expr("if(stored_on IS NULL OR is_inserted_again, 'inserted', 'updated')")
     with persisted(settled.where("claims > 1")) as contested:
-        left_days = contested.select("stored_on").dropna()
+        replaced = contested.where("NOT is_outdated")
+        left_days = replaced.select("stored_on").dropna()
         days = distinct_days(incoming.select("dt").union(left_days), "dt")
         changed = (
             incoming.join(contested, KEY, "left")
-            .where("landed_on IS NULL OR landed_on = ingest_dt")
-            .withColumn("change_kind", F.expr("if(stored_on IS NULL, 'inserted', 'updated')"))
+            .where("landed_on IS NULL OR (landed_on = ingest_dt AND NOT is_outdated)")
+            .withColumn("change_kind", kind)
         )
-        unchanged = current.read(dt=days).join(contested, KEY, "left_anti")
+        unchanged = current.read(dt=days).join(replaced, KEY, "left_anti")
         current.replace(unchanged.unionByName(changed.select(*current.columns)), dt=days)

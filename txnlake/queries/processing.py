@@ -1,17 +1,28 @@
-"""The processing job: one day, a backfill, a restart, late rows, and all feeds together."""
+"""The processing job: one day, backfills, restarts, late rows, and all feeds together."""
 
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake import schema
 from txnlake.errors import ContractViolation, DataError
-from txnlake.plans import process
+from txnlake.functions.timestamps import utc_day
+from txnlake.operators.messages import decode_messages, with_landing_day
+from txnlake.plans import process, strict
 from txnlake.plans.daily import run_day
 from txnlake.plans.ingest import ingest_feeds
 from txnlake.queries import sql_parts as sql
-from txnlake.queries.inputs import batch_feeds, last_landing_day, new_lake, new_run, read, stream
-from txnlake.session import distinct_days, lookup_table
+from txnlake.queries.inputs import (
+    batch_feeds,
+    last_landing_day,
+    new_lake,
+    new_run,
+    new_table,
+    read,
+    stream,
+)
+from txnlake.session import distinct_days, local_table, lookup_table
 from txnlake.streaming.landing import land_stream
 
 
@@ -129,3 +140,67 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(DataError):
             run_day(lake, day, feeds)
     return lake.predictions.read()
+
+
+def fail_fast_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every landing day strictly, and show each stage's outcome before and after a resume.
+
+    A day that a bad delivery stopped is resumed once without the rejected ones. No day is processed
+    before that, so each trains on all that the days before it have stored.
+    """
+    feeds, lake = batch_feeds(spark, data_dir), new_lake(spark)
+    landings = feeds.responses.select("ingest_dt").union(feeds.files.select("ingest_dt"))
+    days = distinct_days(landings, "ingest_dt")
+    first = strict.run_days(lake, days, feeds, stages=strict.INGESTIONS)
+    final = strict.run_days(lake, days, strict.without_rejected(feeds, lake))
+    rows = (
+        (day, stage, first[day].get(stage, outcome).status, outcome.status, outcome.rows)
+        for day in days
+        for stage, outcome in final[day].items()
+    )
+    columns = "ingest_dt string, stage string, first_status string, final_status string"
+    return local_table(spark, rows, f"{columns}, row_count bigint")
+
+
+def rerun_stale_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and process the messages that came in time, then the late ones; compare the two states.
+
+    A message is in time if it arrived before its landing day ended in UTC. After each landing, only
+    the days that gained lines are run.
+    """
+    messages, lake, run = read(spark, data_dir, "topic_messages"), new_lake(spark), new_run(spark)
+    topic_log = new_table(spark, "topic", schema.MESSAGES)
+    earlier = new_table(spark, "processed", schema.PROCESSED)
+    dated = with_landing_day(decode_messages(messages, {"event_time": "string"}))
+    is_in_time = utc_day(F.col("broker_ts")) <= F.col("ingest_dt")
+
+    def land_and_run(part: DataFrame) -> tuple[dict[str, int], dict[str, bool]]:
+        topic_log.write(part, rebalance=False)
+        land_stream(topic_log.stream(), lake.raw, run).awaitTermination()
+        outcomes = process.rerun_stale(lake).outcomes.items()
+        return dict(lake.raw.row_counts().collect()), {day: not o.violation for day, o in outcomes}
+
+    first_lines, first_passed = land_and_run(dated.where(is_in_time))
+    earlier.write(lake.processed.read(), rebalance=False)
+    lines, second_passed = land_and_run(dated.where(~is_in_time))
+    runs = local_table(
+        spark,
+        (
+            (day, count - first_lines.get(day, 0), first_passed.get(day), second_passed.get(day))
+            for day, count in lines.items()
+        ),
+        "ingest_dt string, late_lines bigint, first_passed boolean, second_passed boolean",
+    )
+    key, fields = ["ingest_dt", "transaction_id"], F.struct(*schema.FIELDS)
+    changes = (
+        earlier.read()
+        .select(*key, fields.alias("before"))
+        .join(lake.processed.read().select(*key, fields.alias("after")), key, "full")
+        .groupBy("ingest_dt")
+        .agg(
+            F.count("before").alias("rows_before"),
+            F.count("after").alias("rows_after"),
+            F.count_if(F.col("before") != F.col("after")).alias("changed_rows"),
+        )
+    )
+    return runs.join(changes, "ingest_dt", "left").fillna(0)

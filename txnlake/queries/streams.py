@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +16,10 @@ from txnlake.session import distinct_days
 from txnlake.sources.files import new_shared_folder
 from txnlake.sources.tables import Table
 from txnlake.streaming import live_metrics, monitors, scoring
+from txnlake.streaming.buffering import BufferedConsumer
 from txnlake.streaming.landing import SOURCE, land_stream
 from txnlake.streaming.processing import process_stream
+from txnlake.streaming.runs import StreamRun
 from txnlake.streaming.winners import clean_stream
 
 
@@ -60,14 +62,20 @@ LANDED_PER_DAY_SQL = f"""
 
 
 def stream_flush_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic in files of at most 500 records or 5 seconds, and list the files written."""
+    """Land the topic through buffers of 500 records or 5 seconds, and list the files' lines."""
     zone, messages = new_lake(spark).raw, stream(spark, data_dir, "topic_messages")
-    land_stream(messages, zone, new_run(spark), max_records=500).awaitTermination()
-    file_name = F.substring_index("file_id", "/", -1).alias("file_name")
-    return (
-        zone.lines()
-        .groupBy("ingest_dt", "source", file_name)
-        .agg(F.count("*").alias("record_count"))
+    run = StreamRun(new_shared_folder(spark, "checkpoint"))
+    with BufferedConsumer(messages, zone, run) as consumer:
+        consumer.query.processAllAvailable()
+    lines = zone.lines().withColumn("position", F.monotonically_increasing_id())
+    in_file = Window.partitionBy("file_id").orderBy("block_start", "position")
+    return with_string_keys(lines, "line_text", ["transaction_id", "event_time"]).select(
+        F.substring_index("file_id", "/", -3).alias("file_name"),
+        "ingest_dt",
+        F.row_number().over(in_file).cast("bigint").alias("line_no"),
+        "line_text",
+        "transaction_id",
+        "event_time",
     )
 
 

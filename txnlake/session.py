@@ -87,6 +87,11 @@ def distinct_days(rows: DataFrame, column: str) -> list[str]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def event_days_by_landing_day(rows: DataFrame) -> dict[str, list[str]]:
+    """The folders of the processed table that rows fall in: each `ingest_dt` with its `dt`."""
+    return dict(sorted(rows.groupBy("ingest_dt").agg(F.collect_set("dt")).collect()))
+
+
 def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.table([pa.array(column) for column in columns], names=schema.names)

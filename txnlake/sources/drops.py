@@ -1,61 +1,87 @@
 """Reading delivered files from storage."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.errors import MissingInput
+from txnlake.functions.csv_text import ENDS_INSIDE_QUOTES
 from txnlake.functions.timestamps import calendar_day
+from txnlake.session import local_table
 from txnlake.sources.files import Folder
 
+_PARTS = "file_id string, file_text string"
+
 
-def read_drops(spark: SparkSession, path: str, day: str, split_csv: bool = False) -> DataFrame:
+def read_drops(spark: SparkSession, path: str, day: str, part_chars: int = 1 << 18) -> DataFrame:
     """The `*.csv` and `*.jsonl` files below a path, as deliveries to land under the given day.
 
-    Each folder is one drop, and paths serve as `file_id` and `drop_id`. A JSON-lines file comes as
-    one row per line, so it may be of any size. A CSV file comes as one row, and has to fit into an
-    executor's memory, because quoted line breaks leave no safe place to cut it. If there are none,
-    `split_csv` reads CSV files of any size line by line as well.
+    Each folder is one drop, and paths serve as `file_id` and `drop_id`. No file has to fit in
+    memory: JSON lines come one per row, and CSV as parts of about `part_chars` characters, each
+    with the header and whole records. Every file also has one empty row, so that a drop of empty
+    files is there to be reported.
     """
     if not Folder(spark, path).has_file((".csv", ".jsonl")):
         raise MissingInput(f"there are no delivered files at {path}")
 
-    def texts(file_format: str, whole: bool = False) -> DataFrame:
-        found = spark.read.text(
-            path, wholetext=whole, pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True
-        )
-        return found.select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.lit(file_format).alias("file_format"),
-            F.col("value").alias("file_text"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        )
-
-    csv = _under_own_header(texts("csv")) if split_csv else texts("csv", whole=True)
-    return csv.unionByName(texts("jsonl")).select(
+    def lines(pattern: str) -> DataFrame:
+        return spark.read.text(path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+    # The listing writes `file:///a` where the rows' metadata has `file:/a`.
+    listed = (file.replace(":///", ":/") for file in lines("*.{csv,jsonl}").inputFiles())
+    parts = (
+        local_table(spark, ((file, "") for file in listed), _PARTS)
+        .union(lines("*.jsonl").select("_metadata.file_path", "value"))
+        .union(_csv_parts(lines("*.csv"), part_chars))
+    )
+    return parts.select(
         "file_id",
         F.regexp_replace("file_id", "/[^/]*+$", "").alias("drop_id"),
         F.lit(calendar_day(day)).alias("ingest_dt"),
-        "file_format",
+        F.substring_index("file_id", ".", -1).alias("file_format"),
         "file_text",
     )
 
 
-def _under_own_header(lines: DataFrame) -> DataFrame:
-    """Make each data line a CSV text of its own. Only a file's first block is put in order."""
-    filled = lines.where("file_text <> ''")
-    first_blocks = (
-        filled.where("in_first_block")
-        .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("rank", F.row_number().over(Window.partitionBy("file_id").orderBy("position")))
-    )
-    headers = first_blocks.where("rank = 1").selectExpr("file_id", "file_text AS header")
-    # The header's own row stays, without a record, so that a drop with nothing else is reported.
-    data = first_blocks.withColumn("file_text", F.expr("if(rank = 1, '', file_text)"))
-    return (
-        data.select(lines.columns)
-        .union(filled.where("NOT in_first_block"))
-        # Spark can split a large file's side of this join only if the headers are shuffled anew.
-        .join(headers.hint("rebalance"), "file_id")
-        .withColumn("file_text", F.concat_ws("\n", "header", "file_text"))
-        .drop("header")
+def _csv_parts(lines: DataFrame, part_chars: int) -> DataFrame:
+    """Cut CSV files between records.
+
+    Whether a line break is inside quotes depends on all that comes before it, so one task streams
+    through each file to find the cuts. The costly parsing of the parts is spread over many again.
+    """
+    pattern = ENDS_INSIDE_QUOTES
+
+    # These are nested so that they travel with the job, and executors don't need this package.
+    def parts(file_lines: Iterator[str]) -> Iterator[str]:
+        ends_inside = re.compile(pattern).fullmatch
+        header, held, size, is_open = "", [], 0, False
+        for line in file_lines:
+            if '"' in line:
+                is_open = bool(ends_inside('"' * is_open + line))
+            held.append(f"{line}\n" if is_open or header or line.strip("\r") else "")
+            size += len(held[-1])
+            if not is_open and size >= (part_chars if header else 1):
+                yield header + "".join(held)
+                header, held, size = header or "".join(held), [], 0
+        yield header + "".join(held).removesuffix("\n") if held else ""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_numpy(False) for column in batch.columns] for batch in batches)
+        rows = (row for pair in columns for row in zip(*pair))
+        for file_id, own_rows in groupby(rows, itemgetter(0)):
+            for text in parts(map(itemgetter(1), own_rows)):
+                yield pa.record_batch({"file_id": [file_id], "file_text": [text]})
+
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        "value",
     )
+    in_order = numbered.repartition("file_id").sortWithinPartitions("file_id", "block", "position")
+    return in_order.select("file_id", "value").mapInArrow(cut, _PARTS).hint("rebalance")

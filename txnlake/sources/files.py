@@ -3,17 +3,25 @@
 Only names and small control documents pass through here, never table rows.
 """
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from itertools import islice
 from posixpath import dirname
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _PARALLEL_MOVES = 16
+_MOVES_AT_ONCE = 1000
+_RECEIPT = "_RECEIPT"
+
+# Gives a file's final path from its path below the folder it was staged in.
+Renaming = Callable[[str], str]
 
 
 class Folder:
@@ -83,14 +91,57 @@ class Folder:
         self.install({draft: name})
 
     def move(self, moves: Mapping[str, str]) -> None:
-        """Give files new names that aren't in use."""
+        """Give files new names that aren't in use. Another job may be making the same moves."""
 
         def rename(source, target) -> None:
-            if not self._fs.rename(source, target):
-                raise OSError(f"could not move {source.toString()} to {target.toString()}")
+            try:
+                if self._fs.rename(source, target):
+                    return
+                cause = None
+            except Py4JJavaError as error:
+                cause = error
+            if self._fs.exists(source) or not self._fs.exists(target):
+                raise OSError(f"could not move {source} to {target}") from cause
 
         self._rename_all(moves, rename)
 
+    def move_in(self, staging: str, depth: int, final_name: Renaming = str) -> set[str]:
+        """Move the data files that lie `depth` folders below `staging`; return their new folders.
+
+        Only the names of one folder are held at a time.
+        """
+        filled = set()
+        for leaf in self.glob(staging + "/[^_.]*" * depth):
+            staged = iter(self.glob(f"{_literal(leaf)}/[^_.]*"))
+            while files := list(islice(staged, _MOVES_AT_ONCE)):
+                moves = {file: final_name(file.removeprefix(f"{staging}/")) for file in files}
+                self.move(moves)
+                filled.update(map(dirname, moves.values()))
+        return filled
+
+    @contextmanager
+    def landing(self, depth: int, final_name: Renaming) -> Iterator[str]:
+        """Give a hidden subfolder. All its files reach this folder, or none if the block fails.
+
+        A receipt is written before the first move. If the moves break off, it stays with the rest
+        of the files, and `finish_landings` completes them.
+        """
+        name = f"_landing-{uuid.uuid4().hex}"
+        own_folder = self._path(name)
+        try:
+            yield name
+        except BaseException:
+            self._fs.delete(own_folder, True)
+            raise
+        self.write_text(f"{name}/{_RECEIPT}", "")
+        self.move_in(name, depth, final_name)
+        self._fs.delete(own_folder, True)
+
+    def finish_landings(self, depth: int, final_name: Renaming) -> None:
+        """Complete every `landing` that has begun its moves, so that a reader sees none in part."""
+        for receipt in self.glob(f"_landing-*/{_RECEIPT}"):
+            self.move_in(dirname(receipt), depth, final_name)
+
     def install(self, moves: Mapping[str, str]) -> None:
         """Make finished files the new versions of their targets, each in one step."""
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._configuration)
@@ -141,3 +192,8 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="txnlake-", ignore_cleanup_errors=True)
+
+
+def _literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,7 +1,7 @@
-"""How far processing has come, in two small JSON documents."""
+"""How far processing has come, in a few small JSON documents."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import cached_property
@@ -13,6 +13,8 @@ from txnlake.sources.files import Folder
 
 _MARKER = "processed_state.json"
 _PENDING = "pending_days.json"
+_OPEN_WRITES = "open_writes.json"
+_RAW_SIZES = "raw_sizes.json"
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class Marker:
 
 @dataclass(frozen=True)
 class Progress:
-    """The progress marker, and the list of days that a stopped run still has to finish."""
+    """The progress marker, what a stopped run still has to finish, and what each run has read."""
 
     spark: SparkSession
     path: str
@@ -62,3 +64,37 @@ class Progress:
 
     def clear_pending(self) -> None:
         self.folder.write_text(_PENDING, "[]")
+
+    def open_writes(self) -> dict[str, str]:
+        """The landing days whose write has begun and not ended, each with a mark of its rows."""
+        return self._read(_OPEN_WRITES)
+
+    def begin_writes(self, marks: Mapping[str, str]) -> None:
+        self._write(_OPEN_WRITES, self.open_writes() | dict(marks))
+
+    def end_writes(self, days: Sequence[str]) -> None:
+        """Record that the rows of these days are stored, which makes the days pending."""
+        self.add_pending(days)
+        marks = self.open_writes().items()
+        self._write(_OPEN_WRITES, {day: mark for day, mark in marks if day not in days})
+
+    def raw_sizes(self) -> dict[str, int]:
+        """The bytes that each landing day had in the raw zone when it was last run."""
+        return self._read(_RAW_SIZES)
+
+    def note_raw_sizes(self, sizes: Mapping[str, int]) -> None:
+        if sizes:
+            self._write(_RAW_SIZES, self.raw_sizes() | dict(sizes))
+
+    def stage_log(self, day: str) -> dict[str, dict]:
+        """What the strict daily run has recorded for each stage of a day."""
+        return self._read(f"stages/{calendar_day(day)}.json")
+
+    def note_stage(self, day: str, stage: str, outcome: dict) -> None:
+        self._write(f"stages/{calendar_day(day)}.json", self.stage_log(day) | {stage: outcome})
+
+    def _read(self, name: str) -> dict:
+        return json.loads(self.folder.read_text(name) or "{}")
+
+    def _write(self, name: str, document: dict) -> None:
+        self.folder.write_text(name, json.dumps(document) + "\n")

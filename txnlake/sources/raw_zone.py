@@ -14,10 +14,12 @@ from txnlake.functions.json_text import encode_object, is_blank
 from txnlake.operators.records import lenient_records
 from txnlake.session import local_table
 from txnlake.sources.files import Folder
-from txnlake.sources.tables import DATA_FILES, load, write_partitioned
+from txnlake.sources.tables import load, write_partitioned
 
 LAYOUT = ("dt", "source")
 LINES = "line_text string, ingest_dt string, source string, file_id string, block_start bigint"
+# The folders between the root and a file: the dataset, then the layout.
+DEPTH = 1 + len(LAYOUT)
 _STORED = "value string, dt string, source string"
 _SUFFIXES = (".jsonl", ".json")
 _FILE_NAMES = "*{" + ",".join(_SUFFIXES) + "}"
@@ -47,25 +49,36 @@ class RawZone:
         """Add each `line_text`, unchanged, under its `ingest_dt` and `source`.
 
         Files are written aside and then moved in, since Spark jobs that append to one folder at the
-        same time disturb each other. Without `rebalance`, each task writes one file per folder.
+        same time disturb each other. Readers first complete any moves that are under way or broke
+        off, so they see all of the lines or none. Without `rebalance`, each task writes one file
+        per folder.
         """
         stored = lines.select("line_text", F.col("ingest_dt").alias("dt"), "source")
-        with self.folder.workspace() as staging:
+        with self.folder.landing(DEPTH, jsonl_name) as staging:
             path = f"{self.root}/{staging}/{self.dataset}"
             write_partitioned(stored, path, LAYOUT, file_format="text", rebalance=rebalance)
-            staged = self.folder.glob(f"{staging}/{self.dataset}/dt=*/source=*/{DATA_FILES}")
-            self.folder.move({file: jsonl_name(file.partition("/")[2]) for file in staged})
+
+    def finish_landings(self) -> None:
+        """Move in the rest of any landing that is visible in part."""
+        self.folder.finish_landings(DEPTH, jsonl_name)
 
     def days(self) -> list[str]:
         """The landing days that have files, in order."""
+        self.finish_landings()
         folders = self.folder.glob(f"{self.dataset}/dt=*")
         return list(filter(self.has_day, (folder.rpartition("=")[2] for folder in folders)))
 
+    def sizes(self, days: Collection[str]) -> dict[str, int]:
+        """The bytes of each day that has files. Files are only added, so growth means new lines."""
+        folders = {day: f"{self.dataset}/dt={day}" for day in days if self.has_day(day)}
+        return {day: self.folder.size(folder) for day, folder in folders.items()}
+
     def has_day(self, day: str) -> bool:
         return self.folder.has_file(_SUFFIXES, f"{self.dataset}/dt={day}")
 
     def lines(self, days: Collection[str] | None = None) -> DataFrame:
         """Every line of the given landing days, which must all have files, or of the whole zone."""
+        self.finish_landings()
         if days is None:
             if not self.folder.exists(self.dataset):
                 return local_table(self.spark, [], LINES)
@@ -86,6 +99,7 @@ class RawZone:
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The raw rows of the files that are there and of those that land later."""
         self.folder.create(self.dataset)
+        self.finish_landings()
         reader = self.spark.readStream
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

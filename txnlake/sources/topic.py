@@ -1,45 +1,59 @@
 """The transactions topic: on Kafka, or as a folder of messages where there is no broker."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The session needs the spark-sql-kafka package."""
+    """A Kafka topic. The session needs the spark-sql-kafka package.
+
+    `group_id` names the consumer group, for brokers that grant access by group; give each running
+    job its own. Without it, every job gets a fresh group that starts with `group_prefix`. Offsets
+    are kept in the job's checkpoint either way. `client_options` go to Kafka's clients as they are,
+    for example `{"security.protocol": "SSL"}`.
+    """
 
     bootstrap_servers: str
     name: str = "transactions"
     group_prefix: str = "txnlake"
     # Uneven topic partitions are cut into tasks of at most this many messages.
     messages_per_task: int = 500_000
+    group_id: str | None = None
+    client_options: Mapping[str, str] = field(default_factory=dict)
 
     sink_format = "kafka"
 
     def source_options(self) -> dict[str, str]:
+        named, fresh = {"kafka.group.id": self.group_id}, {"groupIdPrefix": self.group_prefix}
         return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
-            "groupIdPrefix": self.group_prefix,
+            **(named if self.group_id else fresh),
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(self.messages_per_task),
+            **self._connection(),
         }
 
     def sink_options(self) -> dict[str, str]:
         """A message is sent once all replicas have it, in up to 5 retries, lingering 50 ms."""
         return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.retries": "5",
             "kafka.linger.ms": "50",
+            **self._connection(),
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, from the earliest offset unless a checkpoint says otherwise."""
         return kafka_messages(spark.readStream.load(format="kafka", **self.source_options()))
 
+    def _connection(self) -> dict[str, str]:
+        options = {"bootstrap.servers": self.bootstrap_servers, **self.client_options}
+        return {f"kafka.{name}": value for name, value in options.items()}
+
 
 @dataclass(frozen=True)
 class FolderTopic:

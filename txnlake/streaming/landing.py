@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 SOURCE = "kafka"
 REJECTED_DATASET = "rejected_payloads"
+STAGED_LAYOUT = ("dataset", *LAYOUT)
 
 
 def publish_transactions(
@@ -36,28 +37,19 @@ def publish_transactions(
     return run.writer(messages).start(format=topic.sink_format, **topic.sink_options())
 
 
-def land_stream(
-    source: Topic | DataFrame, zone: RawZone, run: StreamRun, max_records: int | None = None
-) -> StreamingQuery:
+def land_stream(source: Topic | DataFrame, zone: RawZone, run: StreamRun) -> StreamingQuery:
     """Land every payload that is a JSON object, unchecked and exactly once, under its own day.
 
     Other JSON values are skipped. Unreadable payloads are kept aside; see `rejected_payloads`.
-    A file is closed at the end of the run's interval or after `max_records` lines, whichever comes
-    first. The record limit cuts files and never holds messages back, so it can't slow the stream.
+    All that has arrived is flushed once in each of the run's intervals, in files as large as that
+    allows. `buffering.BufferedConsumer` flushes by a count of records as well.
     """
-    messages = source if isinstance(source, DataFrame) else source.stream(zone.spark)
-    layout = ("dataset", *LAYOUT)
-
-    def final_name(staged: str) -> str:
-        return jsonl_name(staged.removeprefix("dataset="))
 
     def flush(batch: DataFrame, batch_id: int) -> None:
-        options = {"file_format": "text", "maxRecordsPerFile": max_records or 0}
-        for file in append_once(batch, batch_id, run, zone.folder, layout, final_name, **options):
-            if file.startswith(REJECTED_DATASET):
-                log.warning("unreadable payloads are kept in %s/%s", zone.root, file)
+        placed = (zone.folder, STAGED_LAYOUT, landed_name)
+        report_rejects(zone, append_once(batch, batch_id, run, *placed, file_format="text"))
 
-    return run.for_each_batch(_routed_lines(messages, zone.dataset), flush)
+    return run.for_each_batch(routed_lines(source, zone), flush)
 
 
 def rejected_payloads(zone: RawZone) -> DataFrame:
@@ -66,7 +58,20 @@ def rejected_payloads(zone: RawZone) -> DataFrame:
     return lines.select(F.from_json("line_text", MESSAGES).alias("message")).select("message.*")
 
 
-def _routed_lines(messages: DataFrame, dataset: str) -> DataFrame:
+def landed_name(staged: str) -> str:
+    """The raw zone's path for a file that was staged by `STAGED_LAYOUT`."""
+    return jsonl_name(staged.removeprefix("dataset="))
+
+
+def report_rejects(zone: RawZone, filled_folders: set[str]) -> None:
+    for folder in sorted(filled_folders):
+        if folder.startswith(REJECTED_DATASET):
+            log.warning("unreadable payloads are kept in %s/%s", zone.root, folder)
+
+
+def routed_lines(source: Topic | DataFrame, zone: RawZone) -> DataFrame:
+    """The line to write for each message, as `value`, and its folder by `STAGED_LAYOUT`."""
+    messages = source if isinstance(source, DataFrame) else source.stream(zone.spark)
     if "broker_ts" not in messages.columns:
         messages = messages.withColumn("broker_ts", F.current_timestamp())
     lands = F.col("payload_kind") == OBJECT
@@ -80,7 +85,7 @@ def _routed_lines(messages: DataFrame, dataset: str) -> DataFrame:
         .where(F.col("payload_kind") != OTHER_VALUE)
         .select(
             F.when(lands, one_line).otherwise(envelope).alias("value"),
-            F.when(lands, dataset).otherwise(REJECTED_DATASET).alias("dataset"),
+            F.when(lands, zone.dataset).otherwise(REJECTED_DATASET).alias("dataset"),
             F.col("ingest_dt").alias("dt"),
             F.lit(SOURCE).alias("source"),
         )

@@ -2,7 +2,7 @@
 
 An earlier copy of a transaction can arrive at any time and displace the one that was counted. So
 each batch's winners are noted in a ledger, and the totals move by the new winners less the ones
-they displace. No batch has to read the whole history of transactions.
+they displace. A batch reads only the pages of the ledger that can hold its displaced ids.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.operators.cleaning import SURVIVOR_ORDER, with_event_day
 from txnlake.operators.contracts import STANDARD_CONTRACT
-from txnlake.operators.dedup import keep_first
 from txnlake.operators.messages import usable_messages
 from txnlake.operators.metrics import finish, merge_totals, negate_totals, totals
 from txnlake.schema import METRIC_KEYS
-from txnlake.sources.tables import Table, partition_value
+from txnlake.sources.tables import Table
+from txnlake.streaming.ledger import Ledger
 from txnlake.streaming.runs import StreamRun
-from txnlake.streaming.sinks import Transform, append_once, update_aggregates
+from txnlake.streaming.sinks import Transform, update_aggregates
 from txnlake.streaming.winners import new_winners
 
 
@@ -69,11 +69,9 @@ def _maintain(
 ) -> StreamingQuery:
     """Keep `table` equal to `present` of the totals, by `keys`, of the winners that count."""
     entries = with_event_day(winners).select(
-        "transaction_id", *keys, "amount", "item_count", "counts", "displaces", "first_seen"
+        "transaction_id", *keys, "amount", "item_count", "counts", "displaces"
     )
-    # All winners of an id are filed under the batch that first saw it, to be found without a scan.
-    columns = f"{entries.schema.toDDL()}, batch_id bigint"
-    ledger = Table(table.spark, f"{run.checkpoint}/ledger", columns, ("first_seen",))
+    ledger = Ledger(table.spark, f"{run.checkpoint}/ledger", entries.schema.toDDL())
 
     def merge(parts: DataFrame) -> DataFrame:
         # A total that fell to zero is kept for one batch, so that its day is rewritten.
@@ -84,22 +82,10 @@ def _maintain(
         return present(parts.where("txn_count > 0"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        gained, lost = _record(batch, batch_id, run, ledger)
+        entered = ledger.enter(batch, batch_id)
+        gained = entered.where("counts")
+        lost = ledger.last_before(entered.where("displaces"), batch_id).where("counts")
         changes = totals(gained, keys).union(negate_totals(totals(lost, keys)))
         update_aggregates(changes, batch_id, run, table, merge, present_filled)
 
     return run.for_each_batch(entries, handle)
-
-
-def _record(
-    batch: DataFrame, batch_id: int, run: StreamRun, ledger: Table
-) -> tuple[DataFrame, DataFrame]:
-    """Enter a batch's winners; return the entries that start to count and those that stop."""
-    numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    files = append_once(numbered, batch_id, run, ledger.folder, ["first_seen"], rebalance=False)
-    entries = ledger.read(first_seen={partition_value(file, "first_seen") for file in files})
-    new = entries.where(F.col("batch_id") == batch_id)
-    earlier = entries.where(F.col("batch_id") < batch_id)
-    rivals = earlier.join(new.where("displaces"), "transaction_id", "left_semi")
-    displaced = keep_first(rivals, ["transaction_id"], [F.desc("batch_id")])
-    return new.where("counts"), displaced.where("counts")

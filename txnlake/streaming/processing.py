@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.lake import Lake
 from txnlake.operators.cleaning import LANDING_KEY, SURVIVOR_ORDER, usable_rows, with_event_day
+from txnlake.operators.contracts import conforming_rows, offending_rows
 from txnlake.operators.dedup import keep_first
-from txnlake.plans.quarantine import store_apart
-from txnlake.session import distinct_days, persisted
-from txnlake.sources.tables import materialized
+from txnlake.session import distinct_days, event_days_by_landing_day
+from txnlake.sources.tables import Table, materialized
 from txnlake.streaming.runs import StreamRun
 
+_KEY = list(LANDING_KEY)
+
 
 def process_stream(
     lake: Lake, run: StreamRun, max_files_per_batch: int | None = None
@@ -19,20 +21,48 @@ def process_stream(
     """Upsert the clean rows of newly landed files, quarantining those that break the contract.
 
     New rows compete with the stored rows of their own landing days, so a later file can displace
-    one, and replaying a batch changes nothing. Those days are rewritten with each batch, which
-    suits an interval of minutes. They are left pending for `finish_pending` to publish.
+    one, and replaying a batch changes nothing. A batch reads the ids of its landing days, appends
+    its winners, and rewrites only the folders that hold a displaced row. Its days are left pending
+    for `finish_pending` to publish.
     """
-    columns = lake.processed.columns
-    arriving = with_event_day(usable_rows(lake.raw.stream(max_files_per_batch)))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with persisted(batch):
-            days = distinct_days(batch, "ingest_dt")
-            held = lake.quarantine.read(ingest_dt=days).select(*columns)
-            candidates = lake.processed.read(ingest_dt=days).union(held).union(batch)
-            winners = keep_first(candidates, LANDING_KEY, [*SURVIVOR_ORDER, "ingest_ts"])
-            with materialized(winners) as rows:
-                store_apart(lake, rows, days)
+        lake.raw.finish_landings()
+        with materialized(keep_first(batch, LANDING_KEY, SURVIVOR_ORDER)) as arrived:
+            if days := distinct_days(arrived, "ingest_dt"):
+                with materialized(_winners(lake, arrived, days)) as winners:
+                    _store(lake, winners)
+                lake.progress.add_pending(days)
 
+    arriving = with_event_day(usable_rows(lake.raw.stream(max_files_per_batch)))
     stamped = arriving.withColumn("ingest_ts", F.current_timestamp())
-    return run.for_each_batch(stamped.select(*columns), upsert)
+    return run.for_each_batch(stamped.select(*lake.processed.columns), upsert)
+
+
+def _winners(lake: Lake, arrived: DataFrame, days: list[str]) -> DataFrame:
+    """The arrived rows whose id is new or whose stored `rival` they come before."""
+
+    def rivals(table: Table) -> DataFrame:
+        # Only ids are read to find the folders with rivals, and whole rows only from those.
+        known = table.read(ingest_dt=days).select(*_KEY, "dt").join(arrived, _KEY, "left_semi")
+        rows = table.read(ingest_dt=days).where(F.col("dt").isin(distinct_days(known, "dt")))
+        place = ["dt", F.lit(table is lake.quarantine).alias("is_held")]
+        rival = F.struct(F.struct(*SURVIVOR_ORDER).alias("rank"), *place).alias("rival")
+        return rows.join(arrived, _KEY, "left_semi").select(*_KEY, rival)
+
+    met = arrived.join(rivals(lake.processed).union(rivals(lake.quarantine)), _KEY, "left")
+    return met.where(F.col("rival").isNull() | (F.struct(*SURVIVOR_ORDER) < F.col("rival.rank")))
+
+
+def _store(lake: Lake, winners: DataFrame) -> None:
+    """Take the losers out before putting the winners in, so that a replay finds one row per id."""
+    losers = winners.where("rival IS NOT NULL").select(*_KEY, "rival.dt", "rival.is_held")
+
+    def remove(table: Table, **scope: list[str]) -> None:
+        table.replace(table.read(**scope).join(losers.select(_KEY), _KEY, "left_anti"), **scope)
+
+    for day, event_days in event_days_by_landing_day(losers.where("NOT is_held")).items():
+        remove(lake.processed, ingest_dt=[day], dt=event_days)
+    remove(lake.quarantine, ingest_dt=distinct_days(losers.where("is_held"), "ingest_dt"))
+    lake.quarantine.write(offending_rows(winners.drop("rival")))
+    lake.processed.write(conforming_rows(winners.drop("rival")))

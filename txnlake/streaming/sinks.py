@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.session import distinct_days
-from txnlake.sources.files import Folder
-from txnlake.sources.tables import DATA_FILES, Table, partition_glob, write_partitioned
+from txnlake.session import distinct_days, local_table
+from txnlake.sources.files import Folder, Renaming
+from txnlake.sources.tables import Table, load, materialized, write_partitioned
 from txnlake.streaming.runs import StreamRun
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -20,33 +20,26 @@ def append_once(
     run: StreamRun,
     folder: Folder,
     partition_by: Sequence[str],
-    final_name: Callable[[str], str] = str,
+    final_name: Renaming = str,
     **options,
-) -> list[str]:
-    """Add a micro-batch's files to a folder exactly once, and return their names.
+) -> set[str]:
+    """Add a micro-batch's files to a folder exactly once, and return the subfolders they went to.
 
     Spark's own file sink keeps a log that hides all other writers' files from readers. Here the
     batch is written aside with `write_partitioned` and its `options`, replacing any broken attempt.
-    A receipt then lists its files, and these are moved in under their `final_name`. A replay that
-    finds its receipt only moves what is left.
+    A receipt then names the batch, and its files are moved in under their `final_name`. A replay
+    that finds its receipt only moves what is left.
     """
     staging = f"_streams/{run.stream_id(batch.sparkSession)}"
-    aside, receipt = f"{staging}/files/", f"{staging}/receipt.json"
-    recorded = json.loads(folder.read_text(receipt) or "{}")
-    is_replay = recorded.get("batch_id") == batch_id
-    if is_replay:
+    aside, receipt = f"{staging}/files", f"{staging}/receipt.json"
+    if json.loads(folder.read_text(receipt) or "{}").get("batch_id") == batch_id:
         # State is only saved for a batch that has been run through.
         batch.write.save(format="noop", mode="append")
     else:
         options["partitionOverwriteMode"] = "static"
         write_partitioned(batch, f"{folder.uri}/{aside}", partition_by, "overwrite", **options)
-    staged = folder.glob(f"{aside}{partition_glob(partition_by, {})}/{DATA_FILES}")
-    moves = {file: final_name(file.removeprefix(aside)) for file in staged}
-    if not is_replay:
-        recorded = {"batch_id": batch_id, "files": list(moves.values())}
-        folder.write_text(receipt, json.dumps(recorded))
-    folder.move(moves)
-    return recorded["files"]
+        folder.write_text(receipt, json.dumps({"batch_id": batch_id}))
+    return folder.move_in(aside, len(partition_by), final_name)
 
 
 def update_aggregates(
@@ -62,18 +55,27 @@ def update_aggregates(
     `merge` gets the changes with `changed` true, together with the aggregates so far with `changed`
     false, and returns the new aggregates with that flag. `present` makes the table's rows of them.
 
-    The aggregates are kept with the checkpoint, in two snapshots that take turns. A replay thus
-    starts from an intact one, whatever state the failure left the table in.
+    The aggregates are kept with the checkpoint. Each day has two slots that take turns, and a batch
+    ends by noting the current slot of every day. So it reads and writes only the days it touches,
+    and a replay starts from intact ones, whatever state the failure left the table in.
     """
-    reader = table.spark.read
-    before, after = (f"{run.checkpoint}/aggregates/{n % 2}" for n in (batch_id - 1, batch_id))
-    parts = changes.withColumn("changed", F.lit(True))
-    if batch_id:
-        so_far = reader.schema(changes.schema).parquet(before)
-        parts = parts.union(so_far.withColumn("changed", F.lit(False)))
-    merged = merge(parts)
-    merged.write.parquet(after, mode="overwrite")
+    spark, folder = table.spark, Folder(table.spark, f"{run.checkpoint}/aggregates")
+    before, after = (f"slots-{number % 2}.json" for number in (batch_id - 1, batch_id))
+    slots = json.loads(folder.read_text(before)) if batch_id else {}
+    columns = f"{changes.schema.toDDL()}, changed boolean, slot int"
 
-    current = reader.schema(merged.schema).parquet(after)
-    days = distinct_days(current.where("changed"), "dt")
-    table.replace(present(current.where(F.col("dt").isin(days))), dt=days)
+    def stored(days: Sequence[str]) -> DataFrame:
+        paths = [f"{folder.uri}/days/dt={day}/slot={slots[day]}" for day in days if day in slots]
+        if not paths:
+            return local_table(spark, [], columns).drop("slot")
+        return load(spark, paths, "parquet", columns, basePath=f"{folder.uri}/days").drop("slot")
+
+    with materialized(changes.withColumn("changed", F.lit(True))) as new:
+        days = distinct_days(new, "dt")
+        merged = merge(new.unionByName(stored(days).withColumn("changed", F.lit(False))))
+        slots |= {day: 1 - slots.get(day, 1) for day in days}
+        slot = F.col("dt").isin([day for day in days if slots[day]]).cast("int")
+        placed = merged.withColumn("slot", slot)
+        write_partitioned(placed, f"{folder.uri}/days", ["dt", "slot"], "overwrite")
+    folder.write_text(after, json.dumps(slots))
+    table.replace(present(stored(days)), dt=days)

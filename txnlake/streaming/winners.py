@@ -16,27 +16,25 @@ from txnlake.streaming.sinks import append_once
 def new_winners(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """For each micro-batch, the rows that have just become the first of their id in `order`.
 
-    The result is for update mode. It has `transaction_id`, the `order` columns, `displaces` if the
-    id had a winner before, and `first_seen`, the time of the batch that first brought the id.
+    The result is for update mode. It has `transaction_id`, the `order` columns, and `displaces` if
+    the id had a winner before.
 
     This is an aggregate rather than `dropDuplicates` because aggregates combine rows before the
     shuffle: an id that is sent in a loop reaches its state partition once per task. Batches are
-    told apart by their start time, which Spark saves and uses again for a replay.
+    told apart by their start time, which Spark saves and uses again for a replay. Times are only
+    tested for equality, so a clock that goes back does no harm: at worst a row displaces its copy.
     """
+    batch_time = F.unix_millis(F.current_timestamp())
     state = (
-        rows.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+        rows.withColumn("batch_time", batch_time)
         .groupBy("transaction_id")
         .agg(
             F.min(F.struct(*order, "batch_time")).alias("winner"),
-            F.min("batch_time").alias("first_seen"),
-            F.max("batch_time").alias("last_seen"),
+            (F.min("batch_time") != F.max("batch_time")).alias("displaces"),
         )
     )
-    return state.where("winner.batch_time = last_seen").selectExpr(
-        "transaction_id",
-        *(f"winner.{name}" for name in order),
-        "first_seen",
-        "first_seen < last_seen AS displaces",
+    return state.where(F.col("winner.batch_time") == batch_time).select(
+        "transaction_id", *(f"winner.{name}" for name in order), "displaces"
     )
 
 
