@@ -24,7 +24,7 @@ from txnlake.llm.tasks import map_batches, map_blocks
 _LINES = "doc_id long, variant long, line_no int, digest binary"
 _SLICES = "start long, once binary, twice binary"
 
-# A line sets four bits of one 64-bit word. At 16 bits a line, about 1% of unique lines are suspected.
+# A line sets four bits of one 64-bit word. At 16 bits a line, under 1% are suspected falsely.
 _BITS_SET = 4
 _LINES_PER_WORD = 4
 _SLICE_WORDS = 1 << 13

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from txnlake.llm import arrays, documents
 from txnlake.llm.scratch import Store, keep, scratch
 from txnlake.llm.suffix_array import common_prefixes, suffix_array
-from txnlake.llm.tasks import add_columns, map_blocks
+from txnlake.llm.tasks import add_columns, map_batches, map_blocks
 
 # A piece is a document or a segment of one; `origin` is where it starts in the document.
 _PLACE = [*documents.IDENTITY, "origin"]
@@ -132,15 +132,9 @@ def _shared_segments(
         .agg(F.collect_set(F.struct("start", "length", "anchor", "load")).alias("segments"))
         .withColumn("segments", F.sort_array("segments"))
     )
-    return store(
-        map_blocks(
-            pieces.join(wanted.hint("shuffle_hash"), _PLACE),
-            _copy_segments,
-            f"{_PLACE_SCHEMA}, anchor long, load long, bytes binary",
-            sized_by="bytes",
-            block_bytes=_SORTED_AT_ONCE,
-        )
-    )
+    listed = pieces.join(wanted.hint("shuffle_hash"), _PLACE)
+    schema = f"{_PLACE_SCHEMA}, anchor long, load long, bytes binary"
+    return store(map_batches(listed, _copy_segments, schema))
 
 
 def _find_segments(block: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
@@ -193,15 +187,16 @@ def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarr
     return changes, hashes[least[changes] & _POSITION_MASK]
 
 
-def _copy_segments(block: pa.RecordBatch) -> list:
-    data, offsets = arrays.flat_bytes(block["bytes"])
-    piece, start, length, anchor, load = arrays.list_fields(
-        block["segments"], "start", "length", "anchor", "load"
-    )
-    doc_id, variant, origin = (block[name].to_numpy()[piece] for name in _PLACE)
-    copied = data[arrays.ranges(offsets[piece] + start, length)]
-    content = arrays.binary_column(copied, arrays.offsets_of(length))
-    return [doc_id, variant, origin + start, anchor, load, content]
+def _copy_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        data, offsets = arrays.flat_bytes(batch["bytes"])
+        fields = arrays.list_fields(batch["segments"], "length", "start", "anchor", "load")
+        for part in arrays.slices(fields[1], _SORTED_AT_ONCE):
+            piece, length, start, anchor, load = (field[part] for field in fields)
+            doc_id, variant, origin = (batch[name].to_numpy()[piece] for name in _PLACE)
+            copied = data[arrays.ranges(offsets[piece] + start, length)]
+            content = arrays.binary_column(copied, arrays.offsets_of(length))
+            yield [doc_id, variant, origin + start, anchor, load, content]
 
 
 def _later_windows(block: pa.RecordBatch, window: int) -> list:

@@ -1,6 +1,7 @@
 """Runs NumPy code inside Spark tasks, on blocks of rows whose size in bytes is bounded."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -112,11 +113,11 @@ def _supply_library(spark: SparkSession) -> None:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("txnlake"), "txnlake"):
-            archive.writestr(name, source)
-    folder = Folder(spark, new_shared_folder(spark, "code"))
-    folder.write_bytes("txnlake-tasks.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri}/txnlake-tasks.zip")
+        for path, source in _sources(resources.files("txnlake"), "txnlake"):
+            archive.writestr(path, source)
+    folder, name = Folder(spark, new_shared_folder(spark, "code")), f"{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
     _supplied_contexts.add(context)
 
 
