@@ -36,8 +36,8 @@ def words(count: int, seed: int) -> list[str]:
 
 def prose(count: int, seed: int) -> str:
     """Invented words in sentences."""
-    rng = random.Random(seed)
-    return " ".join(word + rng.choice(["", "", "", "", "", ",", "."]) for word in words(count, seed))
+    rng, endings = random.Random(seed), ["", "", "", "", "", ",", "."]
+    return " ".join(word + rng.choice(endings) for word in words(count, seed))
 
 
 def documents(spark, rows, partitions: int = 3):

@@ -106,11 +106,12 @@ def test_any_ids_decode_as_in_the_library(name, ids, size):
 
 def test_odd_rows_make_the_round_trip(spark):
     rows = [*enumerate([*samples.AWKWARD_TEXTS, samples.prose(200_000, 1)]), (None, "x"), (1, "")]
-    encoded = bpe.encode(samples.with_clashing_columns(samples.documents(spark, rows)), BYTE_TOKENIZER)
-    found = bpe.decode(encoded, BYTE_TOKENIZER).collect()
+    docs = samples.with_clashing_columns(samples.documents(spark, rows))
+    found = bpe.decode(bpe.encode(docs, BYTE_TOKENIZER), BYTE_TOKENIZER).collect()
     assert len(found) == len(rows) and samples.kept_clashing_columns(found)
     for row in found:
-        assert (row.ids, row.decoded) == (samples.library_ids(BYTE_TOKENIZER, row.text), row.text or "")
+        assert row.ids == samples.library_ids(BYTE_TOKENIZER, row.text)
+        assert row.decoded == (row.text or "")
 
 
 def test_null_and_unknown_ids_are_skipped(spark):

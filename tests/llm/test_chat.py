@@ -68,7 +68,8 @@ def test_shared_turns_are_written_once_and_each_path_sees_only_itself(spark):
 
 def test_a_popular_opening_spreads_over_bounded_trees(spark):
     said = {n: ["Hi", f"Answer number {n}" if n < 300 else "The same"] for n in range(600)}
-    trees = prefix_trees(dialogues(spark, said), BYTE_TOKENIZER, max_tokens=200, max_conversations=50)
+    table = dialogues(spark, said)
+    trees = prefix_trees(table, BYTE_TOKENIZER, max_tokens=200, max_conversations=50)
     assert all(len(t.token_ids) <= 200 and len(t.conversations) <= 50 for t in trees.collect())
     assert {n: [text for _, text in found] for n, found in read_back(trees).items()} == said
 

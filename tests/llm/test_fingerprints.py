@@ -37,11 +37,13 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
         return " ".join(f"f{family}w{number}" for number in range(replaced, replaced + 100))
 
     def prints(replaced: int):
-        return fingerprints(samples.documents(spark, [(n, text(n, replaced)) for n in range(40)]), lexicon)
+        docs = samples.documents(spark, [(n, text(n, replaced)) for n in range(40)])
+        return fingerprints(docs, lexicon)
 
     every_term = [f"f{family}w{number}" for family in range(40) for number in range(200)]
     lexicon = local_table(spark, zip(every_term), "term string")
-    original, alike = prints(0).toDF("doc_id", "n", "own"), likeness(F.col("own"), F.col("fingerprint"))
+    original = prints(0).toDF("doc_id", "n", "own")
+    alike = likeness(F.col("own"), F.col("fingerprint"))
     same, small, half, whole = (
         mean(row[0] for row in prints(replaced).join(original, "doc_id").select(alike).collect())
         for replaced in (0, 1, 50, 100)

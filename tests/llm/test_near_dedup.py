@@ -23,7 +23,8 @@ def brute_force(rows):
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     classes = {doc_id: doc_id for doc_id in bags}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
         if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if own == high else own for doc_id, own in classes.items()}

@@ -27,14 +27,16 @@ def test_the_learnt_rotation_finds_the_corners_of_a_turned_cube():
 
 
 def test_the_sample_reaches_its_recall_with_exact_distances(spark, sample_dir):
-    rows = {r["vec_id"]: np.array(r["embedding"]) for r in samples.table_rows(sample_dir, "embeddings")}
+    table = samples.table_rows(sample_dir, "embeddings")
+    rows = {row["vec_id"]: np.array(row["embedding"]) for row in table}
     found = queries.nearest_neighbours(spark, sample_dir).orderBy("rank").collect()
     query_ids, recalled = [vec_id for vec_id in rows if vec_id % 100 == 0], 0
     for query_id in query_ids:
-        distance = {n: np.linalg.norm(row - rows[query_id]) for n, row in rows.items() if n != query_id}
+        distance = {n: np.linalg.norm(rows[n] - rows[query_id]) for n in rows if n != query_id}
         own = [row for row in found if row.query_id == query_id]
         assert [row.rank for row in own] == list(range(1, 11))
-        assert [row.score for row in own] == pytest.approx(sorted(distance[r.vec_id] for r in own), 1e-12)
+        true_scores = sorted(distance[row.vec_id] for row in own)
+        assert [row.score for row in own] == pytest.approx(true_scores, 1e-12)
         recalled += len({row.vec_id for row in own} & set(sorted(distance, key=distance.get)[:10]))
     assert len(found) == 10 * len(query_ids)
     assert recalled >= 0.9 * len(found)

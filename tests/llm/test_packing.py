@@ -91,7 +91,8 @@ def test_odd_rows_are_packed_whole_into_padded_sequences(spark):
     for sequence in found.collect():
         assert ids_of(sequence)[sequence.n_tokens :] == [9] * (500 - sequence.n_tokens)
         packed += ids_of(sequence)[: sequence.n_tokens]
-    assert packed == [n for _, text in rows for n in (*samples.library_ids(BYTE_TOKENIZER, text), 7)]
+    encoded = (samples.library_ids(BYTE_TOKENIZER, text) for _, text in rows)
+    assert packed == [token for ids in encoded for token in (*ids, 7)]
 
 
 def test_an_empty_table_gives_no_pieces(spark):

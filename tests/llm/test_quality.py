@@ -40,7 +40,8 @@ def test_the_prior_and_the_junk_are_found_without_a_negative_label(spark, good):
     docs = samples.documents(spark, rows)
     model = quality.train(docs, trusted(spark, range(0, good, 3)), sample_rows=500)
     assert model.prior == pytest.approx(good / len(rows), abs=0.03)
-    wrong = [row for row in model.score(docs).collect() if (row.score >= 0.7) != (row.doc_id < good)]
+    scored = model.score(docs).collect()
+    wrong = [row for row in scored if (row.score >= 0.7) != (row.doc_id < good)]
     assert len(wrong) <= 0.005 * len(rows)
 
 
@@ -57,6 +58,7 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
 
 def test_without_trusted_documents_everything_passes(spark):
     docs = samples.documents(spark, [(1, "some text"), (2, None)])
-    assert [row.score for row in quality.train(docs, trusted(spark, [])).score(docs).collect()] == [1, 1]
+    scored = quality.train(docs, trusted(spark, [])).score(docs)
+    assert [row.score for row in scored.collect()] == [1, 1]
     nothing = samples.documents(spark, [])
     assert quality.train(nothing, trusted(spark, [1])).score(nothing).collect() == []

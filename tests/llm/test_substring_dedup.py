@@ -80,7 +80,8 @@ def test_crowded_anchors_change_no_result(spark, window, crowded_bytes):
 def test_repeated_rows_shared_ids_and_missing_ids(spark):
     one, other = samples.prose(30, 1), samples.prose(30, 2)
     rows = [(1, one), (1, one), (2, one), (2, one), (None, one), (3, f"a{other}"), (3, f"b{other}")]
-    kept = [(r.doc_id, bytes(r.kept)) for r in remove_repeats(samples.documents(spark, rows)).collect()]
+    found = remove_repeats(samples.documents(spark, rows))
+    kept = [(row.doc_id, bytes(row.kept)) for row in found.collect()]
     assert kept.count((1, one.encode())) == kept.count((2, b"")) == 2
     assert (None, one.encode()) in kept
     assert sorted(len(text) for doc_id, text in kept if doc_id == 3) == [1, len(other.encode()) + 1]

@@ -39,8 +39,8 @@ def test_odd_urls(spark):
         "http://a.com:80/de/": ("a.com:80", "/de/", None, "allow"),
         f"http://example.org{long_path}": ("example.org", long_path, "example.org/es/", "block"),
     }
-    table = samples.with_clashing_columns(pages(spark, [*expected] * 2)).selectExpr("*", "1 AS Rule")
-    found = judge_urls(table, queries.URL_RULES).collect()
+    table = samples.with_clashing_columns(pages(spark, [*expected] * 2))
+    found = judge_urls(table.selectExpr("*", "1 AS Rule"), queries.URL_RULES).collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in found} == expected
     assert len(found) == 2 * len(expected) and samples.kept_clashing_columns(found)
 
@@ -53,16 +53,20 @@ def test_many_glob_rules_match_as_regular_expressions_do(spark):
 
     def fits(rule: Rule, host: str, path: str) -> bool:
         wanted = re.escape(rule.pattern).replace(r"\*", ".*").replace(r"\?", ".").partition("/")
-        return bool(re.fullmatch(rf"(.*\.)?{wanted[0]}", host) and re.match("".join(wanted[1:]), path))
+        fits_host = re.fullmatch(rf"(.*\.)?{wanted[0]}", host)
+        return bool(fits_host and re.match("".join(wanted[1:]), path))
 
-    patterns = {some("abé.ab*?", 3, 5) + rng.choice(["", "/" + some("abé/*?", 0, 5)]) for _ in range(90)}
+    patterns = {
+        some("abé.ab*?", 3, 5) + rng.choice(["", "/" + some("abé/*?", 0, 5)]) for _ in range(90)
+    }
     rules = [Rule(rng.choice(["allow", "block"]), pattern) for pattern in sorted(patterns)]
     urls = [f"x://{some('abé.', 0, 7)}{some('abé/', 0, 7)}" for _ in range(3000)]
     found = judge_urls(pages(spark, urls), rules, default="block").collect()
     for row in found:
         fitting = [rule for rule in rules if fits(rule, row.host, row.path)]
         best = min(fitting, key=lambda r: (-len(r.pattern), r.verdict != "block"), default=None)
-        assert (row.rule, row.verdict) == ((best.pattern, best.verdict) if best else (None, "block"))
+        expected = (best.pattern, best.verdict) if best else (None, "block")
+        assert (row.rule, row.verdict) == expected
     assert len({row.rule for row in found}) > 30
 
 
