@@ -14,7 +14,7 @@ from txnlake.llm.documents import boxed, unboxed
 from txnlake.llm.line_dedup import drop_common_lines
 from txnlake.llm.near_dedup import drop_near_duplicates
 from txnlake.llm.packing import pack
-from txnlake.llm.scratch import keep
+from txnlake.llm.scratch import keep, scratch
 from txnlake.llm.substring_dedup import remove_repeats
 
 
@@ -55,8 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to `documents`. Each result is written under `spark.checkpoint.dir`."""
+    """Apply `STAGES` to `documents`, through Parquet tables under `spark.checkpoint.dir`."""
     docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (name, last) = STAGES
+    with scratch(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir), name)
