@@ -9,6 +9,7 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
 from collections.abc import Sequence
+from hashlib import sha512
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,11 @@ from pyspark.sql import functions as F
 from txnlake.llm import documents
 from txnlake.llm.scratch import keep
 
-# The share of the lexicon that each hash of a fingerprint covers.
-SUBSET_SHARES = (1, *[2 / 3] * 3, *[1 / 8] * 4, *[1 / 32] * 8, *[1 / 128] * 8)
+# For each hash of a fingerprint, how often the lexicon is halved at random to give its subset.
+HALVINGS = (0, *[1] * 3, *[3] * 8, *[5] * 16, *[7] * 20)
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _MAX_BROADCAST_TERMS = 1_000_000
-_DRAWS = 1 << 20
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 7.0) -> DataFrame:
@@ -42,7 +42,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 7.0) -
 
 
 def fingerprints(
-    docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] = SUBSET_SHARES, min_terms: int = 5
+    docs: DataFrame, lexicon: DataFrame, halvings: Sequence[int] = HALVINGS, min_terms: int = 5
 ) -> DataFrame:
     """Each document's `doc_id`, `n_terms` in the lexicon, and `fingerprint`, an array of hashes.
 
@@ -64,14 +64,14 @@ def fingerprints(
         .agg(F.sort_array(F.array_distinct(F.collect_list("known"))).alias("terms"))
     )
 
-    def subset_hash(share: Column, number: Column) -> Column:
-        def is_drawn(term: Column) -> Column:
-            return F.xxhash64(term, number).bitwiseAND(_DRAWS - 1) < share
+    def subset_hash(subset: Column) -> Column:
+        bits, wanted = subset[0], subset[1]
+        return F.xxhash64(F.filter("terms", lambda term: term.bitwiseAND(bits) == wanted))
 
-        return F.nullif(F.xxhash64(number, F.filter("terms", is_drawn)), F.xxhash64(number))
-
-    hashes = F.transform(F.lit([round(share * _DRAWS) for share in shares]), subset_hash)
-    whole_text = F.array_repeat("variant", len(shares))
+    subsets = F.lit([_subset(number, count) for number, count in enumerate(halvings)])
+    hashes = F.transform(subsets.cast("array<array<long>>"), subset_hash)
+    hashes = F.transform(hashes, lambda value: F.nullif(value, F.xxhash64(F.array())))
+    whole_text = F.array_repeat("variant", len(halvings))
     fingerprint = F.when(F.size("terms") >= min_terms, hashes).otherwise(whole_text)
     return kept.select("doc_id", F.size("terms").alias("n_terms"), fingerprint.alias("fingerprint"))
 
@@ -88,6 +88,13 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda value: F.hex(value)), "-", ""))
 
 
+def _subset(number: int, halvings: int) -> list[int]:
+    """Some bits of a term's hash, and the values that they have in the subset of that number."""
+    draws = sha512(str(number).encode()).digest()
+    chosen = sorted(range(63), key=draws.__getitem__)[:halvings]
+    return [sum(1 << bit for bit in chosen), sum(draws[bit] % 2 << bit for bit in chosen)]
+
+
 def _terms() -> Column:
     """A text's distinct terms. The empty string may be among them, so there is at least one."""
     return F.array_distinct(F.split(F.lower(documents.text()), _BETWEEN_TERMS))
