@@ -4,9 +4,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import samples
-from txnlake.llm import queries
+from txnlake.llm import near_dedup, queries
 from txnlake.llm.bag_minhash import Bags, signatures
 from txnlake.llm.components import components
 from txnlake.llm.near_dedup import Likeness, drop_near_duplicates, with_classes
@@ -71,7 +72,7 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert classes_of(queries.near_duplicate_classes(spark, sample_dir)) == brute_force(rows)
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(tile_texts=12, tile_shingles=900)])
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(tile_texts=4, tile_shingles=300)])
 def test_no_link_is_lost_in_drifting_families_or_under_boilerplate(spark, likeness):
     rng, texts = random.Random(1), [samples.words(100, 0)]
     for number in range(120):
@@ -86,6 +87,24 @@ def test_no_link_is_lost_in_drifting_families_or_under_boilerplate(spark, likene
     assert classes_of(with_classes(samples.documents(spark, rows), likeness)) == expected
 
 
+def test_crowds_that_only_share_a_part_are_not_compared_pair_by_pair(spark, monkeypatch):
+    verify, compared = near_dedup._verified_links, []
+
+    def counting(members, *arguments):
+        pairs = members.groupBy("bucket").agg(F.count_if("is_probe") * F.count("*"))
+        compared.extend(row[1] for row in pairs.collect())
+        return verify(members, *arguments)
+
+    # Two families of near copies, and loners, that all have the same first 160 words.
+    common = samples.words(160, 0)
+    texts = [[*common, *samples.words(30, 1 + n % 2), f"end{n}"] for n in range(2000)]
+    texts += [[*common, *samples.words(30, n)] for n in range(2000, 3000)]
+    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    found = classes_of(with_classes(samples.documents(spark, enumerate(map(" ".join, texts)))))
+    assert found == {n: n % 2 if n < 2000 else n for n in range(3000)}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_odd_texts_counts_and_the_threshold_itself(spark):
     base, long = samples.words(104, 1), samples.words(100_000, 2)
     texts = [None, "", " \n", "two words", "Two\twords ", "two others"]

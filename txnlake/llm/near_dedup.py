@@ -4,10 +4,12 @@
 2. Texts that agree in a band share a bucket. Each is verified against one central text of the
    bucket, which settles a family of near copies with one comparison a member.
 3. A bucket that still spans several classes is finished exactly: the texts outside its largest
-   class are verified against the others, in tiles of bounded size. In crowded buckets, such as
-   those of boilerplate, a bound on the overlap first rules out the texts that can't have a partner.
+   class are verified against the others, in tiles of bounded size. In crowded buckets, bounds on
+   the overlap first rule out texts that only share boilerplate, and large families that only
+   resemble each other.
 
 Verifying computes the true overlap of two bags. A tile returns only the links that join classes.
+The work is quadratic only in those texts of a bucket that no bound can separate from the others.
 """
 
 from dataclasses import dataclass
@@ -96,7 +98,9 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         roots = components(_verified_links(stars, texts, likeness, store), store)
 
         rest = _reclassified(members.where(F.col("doc_id") != F.col("centre")), roots)
-        rest = _within_reach(_open_buckets(rest, store), texts, likeness, store)
+        rest = _open_buckets(rest, store)
+        rest = _without_loners(rest, texts, likeness, store)
+        rest = _without_distant_families(rest, texts, likeness, store)
         links = _verified_links(rest, texts, likeness, store)
         roots = components(links.union(roots), store)
 
@@ -156,7 +160,7 @@ def _open_buckets(members: DataFrame, store: Store) -> DataFrame:
     return store(members.join(buckets, "bucket").withColumn("is_probe", is_probe))
 
 
-def _within_reach(
+def _without_loners(
     members: DataFrame, texts: DataFrame, likeness: Likeness, store: Store
 ) -> DataFrame:
     """Drop the members of crowded buckets that have too many shingles of their own for any link."""
@@ -177,12 +181,50 @@ def _within_reach(
         .groupBy("doc_id")
         .agg(F.sum("count").alias("private"))
     )
-    shared = F.col("weight") - F.coalesce("private", F.lit(0))
-    least_union = F.col("weight") + F.greatest(F.col("lightest") - shared, F.lit(0))
-    can_link = shared >= (likeness.threshold - _SLACK) * least_union
+    can_link = _can_link(F.col("weight") - F.coalesce("private", F.lit(0)), likeness)
     return store(members.join(private, "doc_id", "left").where(~is_crowded | can_link))
 
 
+def _without_distant_families(
+    members: DataFrame, texts: DataFrame, likeness: Likeness, store: Store
+) -> DataFrame:
+    """Let a text of a large class probe only if it shares enough with the other large classes.
+
+    It stays a member, so the probes of small classes still meet it.
+    """
+    family = ["bucket", "class_id"]
+    sizes = members.where(F.col("texts") > likeness.tile_texts).groupBy(*family, "is_probe").count()
+    large = store(sizes.where(F.col("count") > likeness.tile_texts))
+    if large.where("is_probe").isEmpty():
+        return members
+    in_large = members.join(large, family, "left_semi").select("doc_id", "class_id").distinct()
+    shingles = store(
+        map_blocks(
+            texts.join(in_large, "doc_id"),
+            partial(_shingle_rows, width=likeness.shingle_words),
+            "doc_id long, class_id long, shingle long, count long",
+        )
+    )
+    in_several = (F.min("class_id") != F.max("class_id")).alias("in_several")
+    common = store(shingles.groupBy("shingle").agg(in_several).where("in_several"))
+    shared = shingles.join(common, "shingle").groupBy("doc_id").agg(F.sum("count").alias("shared"))
+    joined = members.join(large.drop("is_probe"), family, "left").join(shared, "doc_id", "left")
+    must_probe = F.col("count").isNull() | _can_link(F.coalesce("shared", F.lit(0)), likeness)
+    return store(joined.withColumn("is_probe", F.col("is_probe") & must_probe))
+
+
+def _can_link(overlap: Column, likeness: Likeness) -> Column:
+    """Whether at most so much overlap can link a member with any other of its bucket."""
+    least_union = F.col("weight") + F.greatest(F.col("lightest") - overlap, F.lit(0))
+    return overlap >= (likeness.threshold - _SLACK) * least_union
+
+
+def _shingle_rows(block: pa.RecordBatch, width: int) -> list:
+    bags = shingle_bags(block["text"], width)
+    owners = block.select(["doc_id", "class_id"]).take(bags.row)
+    return [*owners.columns, bags.shingle.view(np.int64), bags.count]
+
+
 def _shingle_owners(block: pa.RecordBatch, width: int) -> list:
     """Each shingle of a block once: one text that has it, its count there, and how many have it."""
     bags = shingle_bags(block["text"], width)
