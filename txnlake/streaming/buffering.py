@@ -8,6 +8,7 @@ import json
 import threading
 import time
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark import InheritableThread
 from pyspark.sql import Column, DataFrame, Window
@@ -42,23 +43,16 @@ class BufferedConsumer:
             raise ValueError(f"max_records must be positive, not {max_records}")
         self._source, self._zone, self._run, self._max_records = source, zone, run, max_records
         self._lock, self._stopping = threading.Lock(), threading.Event()
+        # The slot in use and the last batch taken in. None until storage has been consulted.
+        self._receipt: dict | None = None
         # When each day's buffer is due, for the days that have waiting records.
         self._deadlines: dict[str, float] = {}
         self._timer_error: Exception | None = None
 
     def __enter__(self) -> "BufferedConsumer":
         pause = min(_POLL_SECONDS, self._run.interval_seconds)
-        with self._lock:
-            lines = routed_lines(self._source, self._zone)
-            self.query = replace(self._run, interval_seconds=pause).for_each_batch(lines, self._add)
-            self._staging = f"_streams/{self.query.id}"
-            noted = self._zone.folder.read_text(f"{self._staging}/buffers.json")
-            self._receipt = json.loads(noted) if noted else {"slot": 0, "batch_id": -1}
-            try:
-                self._publish()
-            except BaseException:
-                self.query.stop()
-                raise
+        lines = routed_lines(self._source, self._zone)
+        self.query = replace(self._run, interval_seconds=pause).for_each_batch(lines, self._add)
         self._timer = InheritableThread(self._keep_time, session=self._zone.spark, daemon=True)
         self._timer.start()
         return self
@@ -66,14 +60,20 @@ class BufferedConsumer:
     def __exit__(self, error_type, *_) -> None:
         self._stopping.set()
         self._timer.join()
+        failure = self._timer_error or self.query.exception()
         self.query.stop()
-        if self._timer_error:
-            raise self._timer_error
         if error_type in (None, KeyboardInterrupt):
+            if failure:
+                raise failure
             self._flush(due_by=float("inf"))
 
+    @cached_property
+    def _staging(self) -> str:
+        return f"_streams/{self._run.stream_id(self._zone.spark)}"
+
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
+            self._settle()
             if batch_id > self._receipt["batch_id"]:
                 self._step(batch, batch_id, time.monotonic())
 
@@ -87,6 +87,7 @@ class BufferedConsumer:
 
     def _flush(self, due_by: float) -> None:
         with self._lock:
+            self._settle()
             if any(deadline <= due_by for deadline in self._deadlines.values()):
                 nothing = local_table(self._zone.spark, [], _LINES)
                 self._step(nothing, self._receipt["batch_id"], due_by)
@@ -114,10 +115,10 @@ class BufferedConsumer:
             partitionOverwriteMode="static",
             maxRecordsPerFile=str(self._max_records),
         )
+        self._receipt = None
         receipt = {"slot": slot, "batch_id": batch_id}
         folder.write_text(f"{self._staging}/buffers.json", json.dumps(receipt))
-        self._receipt = receipt
-        self._publish()
+        self._settle()
 
     def _fills_a_file(self, *within: str) -> Column:
         buffer = Window.partitionBy("dataset", "dt", *within)
@@ -127,20 +128,23 @@ class BufferedConsumer:
     def _waiting(self) -> DataFrame:
         if not self._deadlines:
             return local_table(self._zone.spark, [], _LINES)
-        path = f"{self._zone.folder.uri}/{self._slot()}/ready=false"
-        return load(self._zone.spark, [path], "text", _LINES)
+        slot = f"{self._zone.folder.uri}/{self._staging}/slot-{self._receipt['slot']}"
+        return load(self._zone.spark, [f"{slot}/ready=false"], "text", _LINES)
 
-    def _publish(self) -> None:
-        """Move the ready files in, and restart the clock of each buffer that is new or flushed."""
+    def _settle(self) -> None:
+        """Act on a new receipt: move its files in, and time the new and the flushed buffers."""
+        if self._receipt:
+            return
         folder, dataset = self._zone.folder, self._zone.dataset
-        running, self._deadlines = self._deadlines, {}
-        filled = folder.move_in(f"{self._slot()}/ready=true", len(STAGED_LAYOUT), landed_name)
+        noted = folder.read_text(f"{self._staging}/buffers.json")
+        receipt = json.loads(noted) if noted else {"slot": 0, "batch_id": -1}
+        slot = f"{self._staging}/slot-{receipt['slot']}"
+        filled = folder.move_in(f"{slot}/ready=true", len(STAGED_LAYOUT), landed_name)
         report_rejects(self._zone, filled)
+
         flushed = {partition_value(name, "dt") for name in filled if name.startswith(f"{dataset}/")}
+        running = {day: due for day, due in self._deadlines.items() if day not in flushed}
+        waiting = (partition_value(name, "dt") for name in folder.glob(f"{slot}/ready=false/*/*"))
         restarted = time.monotonic() + self._run.interval_seconds
-        for name in folder.glob(f"{self._slot()}/ready=false/*/dt=*"):
-            day = partition_value(name, "dt")
-            self._deadlines[day] = restarted if day in flushed else running.get(day, restarted)
-
-    def _slot(self) -> str:
-        return f"{self._staging}/slot-{self._receipt['slot']}"
+        self._deadlines = {day: running.get(day, restarted) for day in waiting}
+        self._receipt = receipt
