@@ -98,9 +98,10 @@ def test_a_rerun_moves_a_displaced_row_out_of_its_old_day(lake, mirror):
     assert counts(lake) == counts(mirror) == {DAY1: 1}
 
 
-def test_a_backfill_holds_back_only_the_failing_days(lake):
+@pytest.mark.parametrize("days_at_once", [2, 3])
+def test_a_backfill_holds_back_only_the_failing_days(lake, days_at_once):
     land(lake, on("2026-05-31", "z"), on(DAY1, "a", currency=""), on(DAY2, "b"), on(DAY3, None))
-    verdicts = process.backfill(lake, first_day=DAY1)
+    verdicts = process.backfill(lake, first_day=DAY1, days_at_once=days_at_once)
     assert (verdicts.passed, list(verdicts.failed)) == ([DAY2], [DAY1, DAY3])
     assert counts(lake) == {DAY2: 1}
     assert len(files_under(lake.warehouse.path)) == 1

@@ -26,6 +26,8 @@ from txnlake.session import concurrently, persisted
 
 log = logging.getLogger(__name__)
 
+DAYS_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Verdicts:
@@ -66,8 +68,9 @@ def backfill(
     last_day: str | None = None,
     mirror: Lake | None = None,
     contract: Contract = STANDARD_CONTRACT,
+    days_at_once: int = DAYS_AT_ONCE,
 ) -> Verdicts:
-    """Process all landing days within inclusive bounds together. A failing day stops no other."""
+    """Process all landing days within inclusive bounds. A failing day stops no other."""
     days = [
         day
         for day in lake.raw.days()
@@ -76,7 +79,7 @@ def backfill(
     if not days:
         log.warning("%s has no landing days in the given range", lake.raw.path)
         return Verdicts({})
-    return process_days(lake, days, mirror, contract)
+    return process_days(lake, days, mirror, contract, days_at_once)
 
 
 def rerun_stale(
@@ -100,13 +103,21 @@ def process_days(
     days: Sequence[str],
     mirror: Lake | None = None,
     contract: Contract = STANDARD_CONTRACT,
+    days_at_once: int = DAYS_AT_ONCE,
 ) -> Verdicts:
-    """Process landing days from their raw files, and note how much of the passing ones was read."""
-    # Measured first, so that a file which lands during the run makes its day stale.
-    sizes = lake.raw.sizes(days)
-    verdicts = process_rows(lake, lake.raw.read(days), days, mirror, contract)
-    lake.progress.note_raw_sizes({day: sizes.get(day, 0) for day in verdicts.passed})
-    return verdicts
+    """Process landing days from their raw files, and note how much of the passing ones was read.
+
+    Up to `days_at_once` days share their passes, and are cached together.
+    """
+    outcomes = {}
+    for first in range(0, len(days), days_at_once):
+        some = sorted(days)[first : first + days_at_once]
+        # Measured first, so that a file which lands during the run makes its day stale.
+        sizes = lake.raw.sizes(some)
+        verdicts = process_rows(lake, lake.raw.read(some), some, mirror, contract)
+        lake.progress.note_raw_sizes({day: sizes.get(day, 0) for day in verdicts.passed})
+        outcomes |= verdicts.outcomes
+    return Verdicts(outcomes)
 
 
 def process_rows(
