@@ -24,9 +24,12 @@ def brute_force(rows):
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     classes = {doc_id: doc_id for doc_id in bags}
-    groups = set(map(tuple, holders.values()))
-    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
-        if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
+    overlaps, sizes = Counter(), {doc_id: bag.total() for doc_id, bag in bags.items()}
+    for shingle, ids in holders.items():
+        for a, b in combinations(ids, 2):
+            overlaps[a, b] += min(bags[a][shingle], bags[b][shingle])
+    for (a, b), overlap in overlaps.items():
+        if 5 * overlap >= 4 * (sizes[a] + sizes[b] - overlap):
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if own == high else own for doc_id, own in classes.items()}
     return classes
