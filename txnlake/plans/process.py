@@ -150,12 +150,17 @@ def checked(
 def store_rows(lake: Lake, rows: DataFrame, days: Sequence[str]) -> None:
     """Replace the given landing days by cached or stored rows, and note those days as pending."""
     if days:
-        rows = rows.where(F.col("ingest_dt").isin(*days))
-        lake.progress.begin_writes(_marks(rows, days))
-        lake.processed.replace(rows, ingest_dt=days)
+        write_rows(lake, rows, days)
         lake.progress.end_writes(days)
 
 
+def write_rows(lake: Lake, rows: DataFrame, days: Sequence[str]) -> None:
+    """The first step of `store_rows`: note what is about to be written, and write it."""
+    rows = rows.where(F.col("ingest_dt").isin(*days))
+    lake.progress.begin_writes(_marks(rows, days))
+    lake.processed.replace(rows, ingest_dt=days)
+
+
 def finish_pending(
     lake: Lake, mirror: Lake | None = None, contract: Contract = STANDARD_CONTRACT
 ) -> list[str]:

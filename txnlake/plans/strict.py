@@ -6,6 +6,7 @@ repeats no stage that succeeded.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
@@ -171,14 +172,20 @@ class _Run:
         silent = dict.fromkeys(days, "there is no delivery")
         if feed is None:
             return _failures(silent)
-        feed, zone = feed.where(F.col("ingest_dt").isin(days)), self.lake.raw
+        feed, before = feed.where(F.col("ingest_dt").isin(days)), self._raw_lines(source, days)
+        report = job(feed, self.lake.raw, whole_days=True)
         summary = F.expr("concat(count(*), ' rejected, for example as ', min(reason))")
-        faults = dict(job(feed, zone, whole_days=True).groupBy("ingest_dt").agg(summary).collect())
-        landed = {day: 0 for day in distinct_days(feed, "ingest_dt") if day not in faults}
-        if filled := list(filter(zone.has_day, landed)):
-            lines = zone.lines(filled).where(F.col("source") == source)
-            landed |= dict(lines.groupBy("ingest_dt").count().collect())
-        return _failures(silent | faults) | {day: Outcome(OK, rows) for day, rows in landed.items()}
+        faults = dict(report.groupBy("ingest_dt").agg(summary).collect())
+        accepted = [day for day in distinct_days(feed, "ingest_dt") if day not in faults]
+        landed = self._raw_lines(source, accepted) - before
+        return _failures(silent | faults) | {day: Outcome(OK, landed[day]) for day in accepted}
+
+    def _raw_lines(self, source: str, days: list[str]) -> Counter:
+        filled = list(filter(self.lake.raw.has_day, days))
+        if not filled:
+            return Counter()
+        lines = self.lake.raw.lines(filled).where(F.col("source") == source)
+        return Counter(dict(lines.groupBy("ingest_dt").count().collect()))
 
     def _known_rows(self, days: list[str]) -> DataFrame:
         return self.lake.processed.read(dt=days).where("ingest_dt <= dt")

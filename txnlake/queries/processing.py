@@ -87,7 +87,7 @@ def process_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with process.checked(raw, distinct_days(raw, "ingest_dt")) as (rows, verdicts):
         process.store_rows(lake, rows, verdicts.passed[:-1])
         process.finish_pending(lake)
-        process.store_rows(lake, rows, verdicts.passed[-1:])
+        process.write_rows(lake, rows, verdicts.passed[-1:])
     process.finish_pending(lake)
     if first := verdicts.passed[:1]:
         process.process_rows(lake, raw, first)

@@ -23,7 +23,7 @@ def process_stream(
     New rows compete with the stored rows of their own landing days, so a later file can displace
     one, and replaying a batch changes nothing. A batch reads the ids of its landing days, appends
     its winners, and rewrites only the folders that hold a displaced row. Its days are left pending
-    for `finish_pending` to publish.
+    for `finish_pending` to publish. Processing a day once it has closed merges its small files.
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
