@@ -43,6 +43,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, labelled_dir):
     assert dict(docs.groupBy("doc_id").sum("length").collect()) == tokens
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_out"), [("line_dedup", 7), ("minhash_near_dedup", 5), ("suffix_array_dedup", 7)]
+)
+def test_the_dedup_stages_take_odd_rows(spark, labelled_dir, name, rows_out):
+    rows = [(None, None), (None, "a"), (1, None), (2, ""), (3, "b"), (3, "b")]
+    docs = samples.documents(spark, [*rows, (4, samples.prose(100_000, 0))])
+    clashing = (f"7 AS {column}" for column in ("kept", "class_id", "n_lines"))
+    docs = docs.selectExpr("*", "string(NULL) AS lang", *clashing)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, labelled_dir)
+    found = result.collect()
+    assert result.dtypes == docs.dtypes and len(found) == rows_out
+    assert {row[2:] for row in found} == {(None, 7, 7, 7)}
+    assert {row.text or "" for row in found} == {"", "a", "b", samples.prose(100_000, 0)}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, labelled_dir):
     samples.documents(spark, []).write.parquet(f"{labelled_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, labelled_dir).collect() == []
