@@ -59,6 +59,21 @@ def test_the_consumer_and_the_drift_report_see_the_same_objects(spark, number):
     assert kinds.count(OTHER_VALUE) == 3
 
 
+def test_a_repeated_key_does_not_hide_an_object_from_the_drift_report(spark):
+    payloads = [line(extra="?").replace('"?"', '{"a": 1, "a": 2}'), f'{line()[:-1]}, "amount": 2}}']
+    topic = frame(spark, messages(payloads), schema.MESSAGES)
+    assert [row.payload_kind for row in decode_messages(topic).collect()] == [OBJECT] * 2
+    assert schema_drift(topic).where("key_name = 'currency'").first().message_count == 2
+
+
+def test_strings_that_look_like_other_values_or_keys_are_strings(spark):
+    strings = {"a": "7", "b": "{}", 'c":': '":', "d": "\\", "e": "true", "f": ""}
+    others = {"number": -1.5, "boolean": False, "null": None, "array": ["x"], "object": {"k": "v"}}
+    topic = frame(spark, messages([json.dumps(strings | others, indent=1)]), schema.MESSAGES)
+    found = schema_drift(topic).where("NOT in_schema").select("key_name", "json_type").collect()
+    assert dict(found) == dict.fromkeys(strings, "string") | {kind: kind for kind in others}
+
+
 @pytest.mark.parametrize(("number", "text"), [("10.0", "10.0"), ("10", "10"), ("1.50", "1.5")])
 def test_a_number_in_a_text_field_reads_the_same_from_every_feed(spark, number, text):
     sent = line(customer_id="?").replace('"?"', number)

@@ -19,6 +19,7 @@ from txnlake.functions.numbers import is_finite
 from txnlake.schema import FIELD_TYPES, ddl
 
 _MARK = f"end_{uuid.uuid4().hex}"
+_OPEN_STRING = r'"(?:[^"\\]++|\\.)*+'
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 
 
@@ -73,23 +74,19 @@ def with_object(
     return decoded.drop("_values", "_is_json")
 
 
-def members(text: Column) -> Column:
-    """A JSON object as a map of variants, or null if the text is anything else."""
-    return F.when(is_json(text), F.from_json(text, "map<string, variant>"))
+def member_types(text: Column) -> Column:
+    """Which of JSON's six types each key of an object has, or null if the text is anything else."""
 
+    def kind(_key: Column, value: Column) -> Column:
+        names = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+        by_start = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
+        known = F.when(value.isNull(), "null").otherwise(by_start[F.left(value, F.lit(1))])
+        return F.coalesce(known, F.lit("number"))
 
-def json_type(value: Column) -> Column:
-    """Which of JSON's six types a variant holds."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-        "ARRAY": "array",
-        "OBJECT": "object",
-    }
-    by_kind = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
-    return F.when(value.isNotNull(), F.coalesce(by_kind[kind], F.lit("number")))
+    # Values are read as text, which drops the quotes, so strings are emptied to tell them apart.
+    emptied = F.regexp_replace(text, rf'({_OPEN_STRING}"\s*+:)|{_OPEN_STRING}(")', "$1$2$2")
+    values = F.from_json(emptied, "map<string, string>")
+    return F.when(is_json(text), F.transform_values(values, kind))
 
 
 def is_string(value: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.evaluation import once
-from txnlake.functions.json_text import is_string, json_type, members
+from txnlake.functions.json_text import is_string, member_types
 from txnlake.functions.timestamps import SECONDS_PER_DAY, utc_day
 from txnlake.operators.messages import OBJECT, decode_messages, payload_text, with_landing_day
 from txnlake.schema import FIELDS
@@ -14,13 +14,13 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Per arrival day, how often each top-level key has each JSON type, or is absent though due."""
     # Messages come in few shapes, so they are counted by shape before being split into keys.
     shapes = (
-        messages.select("broker_ts", once(members(payload_text())).alias("members"))
+        messages.select("broker_ts", once(member_types(payload_text())).alias("members"))
         .where("members IS NOT NULL")
         .select(
             "broker_ts",
             utc_day(F.col("broker_ts")).alias("arrival_dt"),
             F.map_keys("members").alias("keys"),
-            F.transform(F.map_values("members"), json_type).alias("types"),
+            F.map_values("members").alias("types"),
         )
         .groupBy("arrival_dt", "keys", "types")
         .agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first_seen"))
