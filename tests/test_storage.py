@@ -27,7 +27,7 @@ from txnlake.plans.maintenance import compact
 from txnlake.plans.publish import publish_table
 from txnlake.session import settings
 from txnlake.sources.files import Folder, new_shared_folder, shared_root
-from txnlake.sources.raw_zone import read_lines
+from txnlake.sources.raw_zone import RawZone, read_lines
 from txnlake.sources.tables import Table, materialized
 
 COLUMNS = "dt string, code string, size int"
@@ -153,6 +153,24 @@ def test_the_raw_zone_holds_json_lines_by_day_and_source(spark, lake):
     assert len(lake.raw.read([DAY2]).inputFiles()) == 1
 
 
+@pytest.mark.parametrize("only_hadoop_can_reach_it", [False, True])
+def test_many_files_are_moved_by_tasks_where_they_can(
+    spark, tmp_path, monkeypatch, only_hadoop_can_reach_it
+):
+    move, moved_here = Folder.move, []
+    monkeypatch.setattr(Folder, "move", lambda *call: moved_here.extend(call[1]) or move(*call))
+    monkeypatch.setattr("txnlake.sources.files._MOVES_PER_TASK", 5)
+    lines = spark.range(0, 120, numPartitions=12).selectExpr(
+        "string(id) AS line_text", f"'{DAY1}' AS ingest_dt", "if(id % 2 = 0, 'a/b', 'é') AS source"
+    )
+    root = "viewfs://mounted/lake/raw" if only_hadoop_can_reach_it else f"{tmp_path}/raw zone"
+    with settings(spark, {"fs.viewfs.mounttable.mounted.link./lake": tmp_path.as_uri()}):
+        zone = RawZone(spark, root)
+        zone.land_lines(lines, rebalance=False)
+        assert_same_rows(zone.lines().select(lines.columns), dicts(lines))
+    assert len(moved_here) == 24 * only_hadoop_can_reach_it
+
+
 def test_reading_no_raw_files_is_an_error(spark, lake):
     with pytest.raises(MissingInput):
         read_lines(spark, [], lake.raw.path)

@@ -6,22 +6,26 @@ Only names and small control documents pass through here, never table rows.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
-from itertools import islice
 from posixpath import dirname
+from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
+from txnlake.session import local_table
+
 _PARALLEL_MOVES = 16
-_MOVES_AT_ONCE = 1000
+_MOVES_PER_TASK = 500
 _RECEIPT = "_RECEIPT"
 
-# Gives a file's final path from its path below the folder it was staged in.
-Renaming = Callable[[str], str]
+# Patterns and their replacements, which turn a path below a staging folder into the final one.
+Renaming = Sequence[tuple[str, str]]
 
 
 class Folder:
@@ -105,22 +109,29 @@ class Folder:
 
         self._rename_all(moves, rename)
 
-    def move_in(self, staging: str, depth: int, final_name: Renaming = str) -> set[str]:
+    def move_in(self, staging: str, depth: int, renaming: Renaming = ()) -> set[str]:
         """Move the data files that lie `depth` folders below `staging`; return their new folders.
 
-        Only the names of one folder are held at a time.
+        If there are enough to fill a task, the executors list and move them. Whatever is left, for
+        example because only Hadoop can reach the store, is moved from here, a folder at a time.
         """
-        filled = set()
-        for leaf in self.glob(staging + "/[^_.]*" * depth):
-            staged = iter(self.glob(f"{_literal(leaf)}/[^_.]*"))
-            while files := list(islice(staged, _MOVES_AT_ONCE)):
-                moves = {file: final_name(file.removeprefix(f"{staging}/")) for file in files}
-                self.move(moves)
-                filled.update(map(dirname, moves.values()))
-        return filled
+
+        def final(path: str) -> str:
+            path = path.removeprefix(f"{staging}/")
+            for pattern, replacement in renaming:
+                path = re.sub(pattern, replacement, path)
+            return path
+
+        leaves = self.glob(staging + "/[^_.]*" * depth)
+        if tasks := self._file_count(staging) // _MOVES_PER_TASK:
+            _move_in_tasks(self._spark, self.uri, leaves, final, tasks)
+        for leaf in leaves:
+            if staged := self.glob(f"{_literal(leaf)}/[^_.]*"):
+                self.move({file: final(file) for file in staged})
+        return set(map(final, leaves))
 
     @contextmanager
-    def landing(self, depth: int, final_name: Renaming) -> Iterator[str]:
+    def landing(self, depth: int, renaming: Renaming) -> Iterator[str]:
         """Give a hidden subfolder. All its files reach this folder, or none if the block fails.
 
         A receipt is written before the first move. If the moves break off, it stays with the rest
@@ -134,13 +145,13 @@ class Folder:
             self._fs.delete(own_folder, True)
             raise
         self.write_text(f"{name}/{_RECEIPT}", "")
-        self.move_in(name, depth, final_name)
+        self.move_in(name, depth, renaming)
         self._fs.delete(own_folder, True)
 
-    def finish_landings(self, depth: int, final_name: Renaming) -> None:
+    def finish_landings(self, depth: int, renaming: Renaming) -> None:
         """Complete every `landing` that has begun its moves, so that a reader sees none in part."""
         for receipt in self.glob(f"_landing-*/{_RECEIPT}"):
-            self.move_in(dirname(receipt), depth, final_name)
+            self.move_in(dirname(receipt), depth, renaming)
 
     def install(self, moves: Mapping[str, str]) -> None:
         """Make finished files the new versions of their targets, each in one step."""
@@ -160,6 +171,15 @@ class Folder:
         finally:
             self._fs.delete(own_folder, True)
 
+    def _file_count(self, name: str) -> int:
+        """The files below a folder, or none if another job has removed it."""
+        try:
+            return self._fs.getContentSummary(self._path(name)).getFileCount()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+            return 0
+
     def _rename_all(self, moves: Mapping[str, str], rename) -> None:
         parents = {dirname(target) for target in moves.values()}
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
@@ -194,6 +214,37 @@ def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="txnlake-", ignore_cleanup_errors=True)
 
 
+def _move_in_tasks(
+    spark: SparkSession, uri: str, leaves: Sequence[str], final: Callable[[str], str], tasks: int
+) -> None:
+    """Move the files of some folders through Arrow's file systems, as far as those can."""
+    arrow_uri = quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@")
+
+    # These are nested so that they travel with the job, and executors don't need this package.
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with suppress(OSError, pa.ArrowException):
+            store, root = FileSystem.from_uri(arrow_uri)
+            for leaf in (name for batch in batches for name in batch["name"].to_pylist()):
+                found = store.get_file_info(FileSelector(f"{root}/{leaf}"))
+                names = [f"{leaf}/{f.base_name}" for f in found if f.base_name[0] not in "_."]
+                yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+    def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with suppress(OSError, pa.ArrowException):
+                store, root = FileSystem.from_uri(arrow_uri)
+                moves = {name: f"{root}/{final(name)}" for name in batch["name"].to_pylist()}
+                for folder in set(map(dirname, moves.values())):
+                    store.create_dir(folder)
+                for name, target in moves.items():
+                    store.move(f"{root}/{name}", target)
+            yield batch
+
+    files = local_table(spark, zip(leaves), "name string").mapInArrow(list_files, "name string")
+    moved = files.repartition(tasks, "name").mapInArrow(move_files, "name string")
+    moved.write.save(format="noop", mode="append")
+
+
 def _literal(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

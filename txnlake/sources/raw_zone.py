@@ -20,6 +20,8 @@ LAYOUT = ("dt", "source")
 LINES = "line_text string, ingest_dt string, source string, file_id string, block_start bigint"
 # The folders between the root and a file: the dataset, then the layout.
 DEPTH = 1 + len(LAYOUT)
+# Gives the files of Spark's text writer the raw zone's suffix.
+AS_JSONL = ((r"\.txt$", ".jsonl"),)
 _STORED = "value string, dt string, source string"
 _SUFFIXES = (".jsonl", ".json")
 _FILE_NAMES = "*{" + ",".join(_SUFFIXES) + "}"
@@ -54,13 +56,13 @@ class RawZone:
         per folder.
         """
         stored = lines.select("line_text", F.col("ingest_dt").alias("dt"), "source")
-        with self.folder.landing(DEPTH, jsonl_name) as staging:
+        with self.folder.landing(DEPTH, AS_JSONL) as staging:
             path = f"{self.root}/{staging}/{self.dataset}"
             write_partitioned(stored, path, LAYOUT, file_format="text", rebalance=rebalance)
 
     def finish_landings(self) -> None:
         """Move in the rest of any landing that is visible in part."""
-        self.folder.finish_landings(DEPTH, jsonl_name)
+        self.folder.finish_landings(DEPTH, AS_JSONL)
 
     def days(self) -> list[str]:
         """The landing days that have files, in order."""
@@ -120,11 +122,6 @@ def raw_rows(lines: DataFrame) -> DataFrame:
     return lenient_records(filled, "line_text", keep=["ingest_dt", "source"])
 
 
-def jsonl_name(text_file: str) -> str:
-    """The raw zone's name for a file from Spark's text writer."""
-    return text_file.removesuffix(".txt") + ".jsonl"
-
-
 def _as_lines(stored: DataFrame) -> DataFrame:
     return stored.selectExpr(
         "value AS line_text",

@@ -18,7 +18,7 @@ from txnlake.session import local_table
 from txnlake.sources.raw_zone import RawZone
 from txnlake.sources.tables import load, partition_value, write_partitioned
 from txnlake.sources.topic import Topic
-from txnlake.streaming.landing import STAGED_LAYOUT, landed_name, report_rejects, routed_lines
+from txnlake.streaming.landing import AS_LANDED, STAGED_LAYOUT, report_rejects, routed_lines
 from txnlake.streaming.runs import StreamRun
 
 _POLL_SECONDS = 0.2
@@ -139,7 +139,7 @@ class BufferedConsumer:
         noted = folder.read_text(f"{self._staging}/buffers.json")
         receipt = json.loads(noted) if noted else {"slot": 0, "batch_id": -1}
         slot = f"{self._staging}/slot-{receipt['slot']}"
-        filled = folder.move_in(f"{slot}/ready=true", len(STAGED_LAYOUT), landed_name)
+        filled = folder.move_in(f"{slot}/ready=true", len(STAGED_LAYOUT), AS_LANDED)
         report_rejects(self._zone, filled)
 
         flushed = {partition_value(name, "dt") for name in filled if name.startswith(f"{dataset}/")}

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake.functions.json_text import encode_object
 from txnlake.operators.messages import OBJECT, OTHER_VALUE, decode_messages, with_landing_day
 from txnlake.schema import MESSAGES
-from txnlake.sources.raw_zone import LAYOUT, RawZone, jsonl_name
+from txnlake.sources.raw_zone import AS_JSONL, LAYOUT, RawZone
 from txnlake.sources.topic import Topic
 from txnlake.streaming.runs import StreamRun
 from txnlake.streaming.sinks import append_once
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 SOURCE = "kafka"
 REJECTED_DATASET = "rejected_payloads"
 STAGED_LAYOUT = ("dataset", *LAYOUT)
+AS_LANDED = (("^dataset=", ""), *AS_JSONL)
 
 
 def publish_transactions(
@@ -46,7 +47,7 @@ def land_stream(source: Topic | DataFrame, zone: RawZone, run: StreamRun) -> Str
     """
 
     def flush(batch: DataFrame, batch_id: int) -> None:
-        placed = (zone.folder, STAGED_LAYOUT, landed_name)
+        placed = (zone.folder, STAGED_LAYOUT, AS_LANDED)
         report_rejects(zone, append_once(batch, batch_id, run, *placed, file_format="text"))
 
     return run.for_each_batch(routed_lines(source, zone), flush)
@@ -58,11 +59,6 @@ def rejected_payloads(zone: RawZone) -> DataFrame:
     return lines.select(F.from_json("line_text", MESSAGES).alias("message")).select("message.*")
 
 
-def landed_name(staged: str) -> str:
-    """The raw zone's path for a file that was staged by `STAGED_LAYOUT`."""
-    return jsonl_name(staged.removeprefix("dataset="))
-
-
 def report_rejects(zone: RawZone, filled_folders: set[str]) -> None:
     for folder in sorted(filled_folders):
         if folder.startswith(REJECTED_DATASET):

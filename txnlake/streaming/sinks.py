@@ -20,15 +20,15 @@ def append_once(
     run: StreamRun,
     folder: Folder,
     partition_by: Sequence[str],
-    final_name: Renaming = str,
+    renaming: Renaming = (),
     **options,
 ) -> set[str]:
     """Add a micro-batch's files to a folder exactly once, and return the subfolders they went to.
 
     Spark's own file sink keeps a log that hides all other writers' files from readers. Here the
     batch is written aside with `write_partitioned` and its `options`, replacing any broken attempt.
-    A receipt then names the batch, and its files are moved in under their `final_name`. A replay
-    that finds its receipt only moves what is left.
+    A receipt then names the batch, and its files are moved in under `renaming`. A replay that
+    finds its receipt only moves what is left.
     """
     staging = f"_streams/{run.stream_id(batch.sparkSession)}"
     aside, receipt = f"{staging}/files", f"{staging}/receipt.json"
@@ -39,7 +39,7 @@ def append_once(
         options["partitionOverwriteMode"] = "static"
         write_partitioned(batch, f"{folder.uri}/{aside}", partition_by, "overwrite", **options)
         folder.write_text(receipt, json.dumps({"batch_id": batch_id}))
-    return folder.move_in(aside, len(partition_by), final_name)
+    return folder.move_in(aside, len(partition_by), renaming)
 
 
 def update_aggregates(
