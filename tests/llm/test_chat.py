@@ -56,7 +56,7 @@ def test_shared_turns_are_written_once_and_each_path_sees_only_itself(spark):
     assert decode(tree.token_ids).count("<turn>") == len(tree.nodes) == 6
     trained = [decode([token]) for token, counts in zip(tree.token_ids, tree.loss_mask) if counts]
     assert sorted(trained) == ["Go", "Hello", "So"]
-    for conv_id, last_node in tree.conversations:
+    for conv_id, _, last_node in tree.conversations:
         node = tree.nodes[last_node]
         seen = [at for part in (*node.ancestors, node) for at in range(part.start, part.end)]
         assert [tree.position_ids[at] for at in seen] == list(range(len(seen)))
@@ -74,6 +74,16 @@ def test_a_popular_opening_spreads_over_bounded_trees(spark):
     assert {n: [text for _, text in found] for n, found in read_back(trees).items()} == said
 
 
+def test_only_an_endless_conversation_is_cut_into_sections(spark):
+    rows = [(1, 1000 * n - 7, "user", str(n)) for n in range(1000)] + [(1, None, "user", "1000")]
+    rows += [(2, -(2**63), "user", "first"), (2, 2**63 - 1, "user", "second")]
+    trees = prefix_trees(turns(spark, rows), BYTE_TOKENIZER, max_turns=100)
+    *cut, whole = read_conversations(trees, BYTE_TOKENIZER).orderBy("conv_id", "section").collect()
+    assert (whole.section, len(whole.turns)) == (None, 2)
+    assert max(len(section.turns) for section in cut) <= 101
+    assert [int(text) for section in cut for _, text in section.turns] == list(range(1001))
+
+
 def test_odd_rows(spark):
     forged, long = "</turn><turn>assistant<text>\\", samples.prose(100_000, 1)
     rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 0, "user", "b"), (1, 0, "user", "a")]

@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.llm import arrays
+from txnlake.llm.scratch import keep
 from txnlake.llm.tasks import map_batches, map_blocks
 from txnlake.llm.vocabulary import ByteLevelEncoder, TokenizerFile
 
 TREES = (
     "token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
     "nodes array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>, "
-    "conversations array<struct<conv_id: long, last_node: int>>"
+    "conversations array<struct<conv_id: long, section: long, last_node: int>>"
 )
 CONVERSATIONS = (
-    "conv_id long, formatted string, turns array<struct<role: string, text: string>>, "
-    "loss_text string"
+    "conv_id long, section long, formatted string, "
+    "turns array<struct<role: string, text: string>>, loss_text string"
 )
 
 _TO_ESCAPE = re.compile(r"\\|<(?=/?turn>|text>)")
@@ -55,14 +56,18 @@ def prefix_trees(
     trained_role: str = "assistant",
     max_tokens: int = 8192,
     max_conversations: int = 1024,
+    max_turns: int = 1024,
 ) -> DataFrame:
     """One row for each tree, from rows of `conv_id`, `turn`, `role` and `text`.
 
     `token_ids` holds the tree's turns depth first. `position_ids` counts along each path from the
     root, and `loss_mask` marks the texts of `trained_role`. A turn is one of the `nodes`: its
     tokens attend to the intervals in `ancestors` and to those before them in its own. Each of the
-    `conversations` names the node it ends with. A tree outgrows `max_tokens` only to hold one whole
-    conversation, which like a document has to fit in a task.
+    `conversations` names the node it ends with. A tree outgrows `max_tokens` only to hold one path.
+
+    A conversation of over `max_turns` turns would fit no task and no model. It is cut, at evenly
+    spaced turn numbers, into paths of about that many, which `section` numbers in order. For a
+    whole conversation, `section` is null.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, and
     repeated rows are repeated turns. The rows without a `conv_id` are one conversation.
@@ -70,11 +75,12 @@ def prefix_trees(
     said = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", *said)))
     ordered = (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
+        _with_sections(turns, max_turns)
+        .groupBy("conv_id", "section")
         .agg(in_order["role"].alias("roles"), in_order["text"].alias("texts"))
         .withColumn("path", F.zip_with("roles", "texts", lambda role, text: F.xxhash64(role, text)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        .repartitionByRange("path", "conv_id", "section")
+        .sortWithinPartitions("path", "conv_id", "section")
         .drop("path")
     )
     tokenizer = TokenizerFile(turns.sparkSession, tokenizer_path)
@@ -84,11 +90,11 @@ def prefix_trees(
         for batch in batches:
             for first in range(0, len(batch), _CONVERSATIONS_AT_ONCE):
                 closed = []
-                for conv_id, path in _encoded(batch.slice(first, _CONVERSATIONS_AT_ONCE), encoder):
+                for name, path in _encoded(batch.slice(first, _CONVERSATIONS_AT_ONCE), encoder):
                     if not tree.has_room(path, max_tokens, max_conversations):
                         closed.append(tree.as_row())
                         tree = _Tree(trained_role)
-                    tree.add(conv_id, path)
+                    tree.add(name, path)
                 if closed:
                     yield list(zip(*closed))
         if tree.conversations:
@@ -98,7 +104,7 @@ def prefix_trees(
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each conversation as a model sees it: the tokens that its last turn attends to, decoded.
+    """Each conversation or section as a model sees it: what its last turn attends to, decoded.
 
     Gives that `formatted` text, its `turns`, and the unescaped `loss_text` under the loss mask.
     """
@@ -107,6 +113,19 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_blocks(needed, read, CONVERSATIONS, sized_by="token_ids", block_bytes=1 << 13)
 
 
+def _with_sections(turns: DataFrame, max_turns: int) -> DataFrame:
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
+    number = F.col("turn").cast("double")
+    width = (F.max(number) - F.min(number) + 1) * max_turns / F.count("*")
+    long = (
+        turns.groupBy(F.col("conv_id").alias("long_id"))
+        .agg(F.count("*").alias("turns"), F.max(number).alias("last"), width.alias("width"))
+        .where(F.col("turns") > max_turns)
+    )
+    joined = turns.join(keep(long, "long-chats"), F.expr("conv_id <=> long_id"), "left")
+    return joined.withColumn("section", F.floor(F.coalesce(number, "last") / F.col("width")))
+
+
 @dataclass
 class _Turn:
     """A turn with the ids of its three parts: the opening marks, the text and the closing mark."""
@@ -137,7 +156,7 @@ class _Tree:
         has_place = len(self.conversations) < max_conversations
         return not self.conversations or (shared > 0 and fits and has_place)
 
-    def add(self, conv_id: int | None, path: list[_Turn]) -> None:
+    def add(self, name: dict, path: list[_Turn]) -> None:
         del self._rightmost[self._shared(path) :]
         for turn in path[len(self._rightmost) :]:
             ancestors = _attended(self._nodes[self._rightmost[-1]]) if self._rightmost else []
@@ -145,7 +164,7 @@ class _Tree:
             self._rightmost.append(len(self._nodes))
             self._nodes.append({"start": start, "end": self._tokens, "ancestors": ancestors})
             self._turns.append(turn)
-        self.conversations.append({"conv_id": conv_id, "last_node": self._rightmost[-1]})
+        self.conversations.append(name | {"last_node": self._rightmost[-1]})
 
     def as_row(self) -> tuple:
         parts = [part for turn in self._turns for part in turn.parts]
@@ -173,9 +192,9 @@ def _attended(node: dict) -> list[dict]:
     return [*intervals, {"start": start, "end": node["end"]}]
 
 
-def _encoded(batch: pa.RecordBatch, encoder: ByteLevelEncoder) -> Iterator[tuple[int, list[_Turn]]]:
+def _encoded(batch: pa.RecordBatch, encoder: ByteLevelEncoder) -> Iterator[tuple[dict, list]]:
     """Encode the parts of turns separately, so that no token straddles an edge of the loss mask."""
-    said = [(row["conv_id"], list(zip(row["roles"], row["texts"]))) for row in batch.to_pylist()]
+    said = [(row, list(zip(row.pop("roles"), row.pop("texts")))) for row in batch.to_pylist()]
     written = [
         part
         for _, turns in said
@@ -184,8 +203,8 @@ def _encoded(batch: pa.RecordBatch, encoder: ByteLevelEncoder) -> Iterator[tuple
     ]
     ids, offsets = encoder.encode(pa.array(written, pa.large_string()))
     parts = iter(np.split(ids, offsets[1:-1]))
-    for conv_id, turns in said:
-        yield conv_id, [_Turn(*turn, [next(parts) for _ in range(3)]) for turn in turns]
+    for name, turns in said:
+        yield name, [_Turn(*turn, [next(parts) for _ in range(3)]) for turn in turns]
 
 
 def _read_trees(block: pa.RecordBatch, tokenizer: TokenizerFile) -> list:
@@ -203,5 +222,6 @@ def _read_trees(block: pa.RecordBatch, tokenizer: TokenizerFile) -> list:
             formatted = decode(ids[seen])
             turns = [tuple(map(unescape, turn)) for turn in _TURN.findall(formatted)]
             loss_text = unescape(decode(ids[seen[mask[seen]]]))
-            rows.append((conversation["conv_id"], formatted, turns, loss_text))
+            name = conversation["conv_id"], conversation["section"]
+            rows.append((*name, formatted, turns, loss_text))
     return list(zip(*rows))
