@@ -66,6 +66,25 @@ def test_shared_turns_are_written_once_and_each_path_sees_only_itself(spark):
         )
 
 
+def test_shared_openings_are_found_among_lone_ones_whatever_their_turn_numbers(spark):
+    rows = [(n, 0, "user", f"Question {n}") for n in range(10, 300)]
+    rows += [(n, 1, "assistant", "Hi") for n in range(10, 300)]
+    rows += [(1, 7, "user", "Hi"), (2, None, "user", "Hi"), (None, -3, "user", "Hi")]
+    rows += [(3, 0, "user", text) for text in ("Yes", "Hi", "Why", "So")]
+    trees = prefix_trees(turns(spark, rows).repartition(5), BYTE_TOKENIZER).collect()
+    members = [{member.conv_id for member in tree.conversations} for tree in trees]
+    assert [ids for ids in members if len(ids) > 1] == [{1, 2, 3, None}]
+    assert len(trees) == 291
+
+
+def test_turns_are_gathered_by_one_shuffle(spark, capsys):
+    trees = prefix_trees(dialogues(spark, {1: ["Hi"], 2: ["Hi"], 3: ["Why"]}), BYTE_TOKENIZER)
+    trees.collect()
+    trees.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("+- Exchange hashpartitioning") == plan.count("ReusedExchange") == 1
+
+
 def test_a_popular_opening_spreads_over_bounded_trees(spark):
     said = {n: ["Hi", f"Answer number {n}" if n < 300 else "The same"] for n in range(600)}
     table = dialogues(spark, said)

@@ -3,10 +3,11 @@
 A turn is written `<turn>ROLE<text>TEXT</turn>`. Inside roles and texts a backslash is doubled and
 one is put after the `<` of each of those three marks, so a text can never pose as a turn.
 
-Conversations are sorted by their turns, which puts them in the depth-first order of their prefix
-tree. A task walks its range of that order and writes each turn that the last conversation didn't
-have. A tree that is full is closed and its trunk is written again, so a popular opening spreads
-over any number of trees and tasks.
+Conversations that share an opening are sorted by their turns, which puts them in the depth-first
+order of their prefix tree. A task walks its range of that order and writes each turn that the last
+conversation didn't have. A tree that is full is closed and its trunk is written again, so a popular
+opening spreads over any number of trees and tasks. Any other conversation is a tree by itself, and
+is written where its turns were gathered.
 """
 
 import re
@@ -16,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm import arrays
-from txnlake.llm.scratch import keep
+from txnlake.llm.scratch import keep, scratch
 from txnlake.llm.tasks import map_batches, map_blocks
 from txnlake.llm.vocabulary import ByteLevelEncoder, TokenizerFile
+from txnlake.operators.dedup import skip_unique
 
 TREES = (
     "token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
@@ -38,6 +40,7 @@ _TO_ESCAPE = re.compile(r"\\|<(?=/?turn>|text>)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile("<turn>(.*?)<text>(.*?)</turn>", re.DOTALL)
 _CONVERSATIONS_AT_ONCE = 256
+_PATH_KEY = ("conv_id", "section")
 
 
 def escape(text: str) -> str:
@@ -72,17 +75,7 @@ def prefix_trees(
     A null role or text is empty. Null turn numbers come last, ties go by role and text, and
     repeated rows are repeated turns. The rows without a `conv_id` are one conversation.
     """
-    said = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", *said)))
-    ordered = (
-        _with_sections(turns, max_turns)
-        .groupBy("conv_id", "section")
-        .agg(in_order["role"].alias("roles"), in_order["text"].alias("texts"))
-        .withColumn("path", F.zip_with("roles", "texts", lambda role, text: F.xxhash64(role, text)))
-        .repartitionByRange("path", "conv_id", "section")
-        .sortWithinPartitions("path", "conv_id", "section")
-        .drop("path")
-    )
+    ordered = _in_tree_order(_with_sections(turns, max_turns))
     tokenizer = TokenizerFile(turns.sparkSession, tokenizer_path)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -114,7 +107,8 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _with_sections(turns: DataFrame, max_turns: int) -> DataFrame:
-    turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
+    said = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", *said)
     number = F.col("turn").cast("double")
     width = (F.max(number) - F.min(number) + 1) * max_turns / F.count("*")
     long = (
@@ -126,6 +120,37 @@ def _with_sections(turns: DataFrame, max_turns: int) -> DataFrame:
     return joined.withColumn("section", F.floor(F.coalesce(number, "last") / F.col("width")))
 
 
+def _in_tree_order(turns: DataFrame) -> DataFrame:
+    """Each path's `roles` and `texts`, with the paths that start alike next to each other.
+
+    A path learns that its opening is shared from an extra row among its turns, which saves a join.
+    """
+    is_notice = F.col("text").isNull()
+    turn = F.when(~is_notice, F.struct(F.col("turn").isNull(), "turn", "role", "text"))
+    paths = (
+        turns.unionByName(_sharing_paths(turns), allowMissingColumns=True)
+        .groupBy(*_PATH_KEY)
+        .agg(F.sort_array(F.collect_list(turn)).alias("said"), F.max(is_notice).alias("shares"))
+    )
+    columns = *_PATH_KEY, F.col("said.role").alias("roles"), F.col("said.text").alias("texts")
+    sharing = (
+        paths.where("shares")
+        .withColumn("path", F.transform("said", lambda turn: F.xxhash64(turn.role, turn.text)))
+        .repartitionByRange("path", *_PATH_KEY)
+        .sortWithinPartitions("path", *_PATH_KEY)
+    )
+    return sharing.select(*columns).union(paths.where("NOT shares").select(*columns))
+
+
+def _sharing_paths(turns: DataFrame) -> DataFrame:
+    """The paths whose first turn, or one tied with it, opens another too. Only hashes shuffle."""
+    place = F.rank().over(Window.partitionBy(*_PATH_KEY).orderBy(F.asc_nulls_last("turn")))
+    hashed = turns.select(*_PATH_KEY, "turn", F.xxhash64("role", "text").alias("opening"))
+    with scratch(turns.sparkSession) as store:
+        openings = store(hashed.withColumn("turn", place).where("turn = 1").drop("turn"))
+        return keep(skip_unique(openings, ["opening"]).drop("opening"), "shared-openings")
+
+
 @dataclass
 class _Turn:
     """A turn with the ids of its three parts: the opening marks, the text and the closing mark."""
