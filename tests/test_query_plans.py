@@ -6,9 +6,10 @@ import pytest
 
 from tests.helpers import DAY1, DAY2, frame, processed
 from txnlake import schema
-from txnlake.operators.dedup import skip_unique
+from txnlake.operators.cleaning import rejected_rows
+from txnlake.operators.dedup import mark_repeats, skip_unique
 from txnlake.operators.velocity import with_velocity
-from txnlake.queries import analytics, ingestion, models, quality
+from txnlake.queries import analytics, ingestion, inputs, models, quality
 from txnlake.session import settings
 
 
@@ -53,6 +54,13 @@ def test_one_scan_in_the_jvm_without_pairing_all_rows(spark, sample_dir, capsys,
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_rejects_take_one_scan_of_whole_rows_and_one_of_keys(spark, sample_dir, capsys):
+    plan = final_plan(rejected_rows(inputs.read(spark, sample_dir, "raw_transactions")), capsys)
+    assert plan.count("FileScan") == 2
+    assert "ReadSchema: struct<transaction_id:string,ingest_dt:string>" in plan
+    assert plan.count("RLIKE") == 1
+
+
 def test_reading_a_day_opens_only_its_files_and_columns(spark, lake, capsys):
     lake.processed.write(frame(spark, [processed(), processed(event_time=DAY2)], schema.PROCESSED))
     _, rows = lake.read_day(DAY1)
@@ -62,8 +70,12 @@ def test_reading_a_day_opens_only_its_files_and_columns(spark, lake, capsys):
 
 @pytest.mark.parametrize(
     "operator",
-    [lambda rows: skip_unique(rows, ["customer_id"]), lambda rows: with_velocity(rows, ["guest"])],
-    ids=["skip_unique", "with_velocity"],
+    [
+        lambda rows: skip_unique(rows, ["customer_id"]),
+        lambda rows: mark_repeats(rows, ["customer_id"]),
+        lambda rows: with_velocity(rows, ["guest"]),
+    ],
+    ids=["skip_unique", "mark_repeats", "with_velocity"],
 )
 def test_a_hot_key_is_split_when_its_join_cannot_be_broadcast(spark, capsys, operator):
     rows = spark.range(0, 240_000, numPartitions=12).selectExpr(

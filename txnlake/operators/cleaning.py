@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.evaluation import once
 from txnlake.functions.timestamps import parse_instant, utc_day
-from txnlake.operators.dedup import drop_first, keep_first, skip_unique
+from txnlake.operators.dedup import drop_first, keep_first, mark_repeats
 from txnlake.schema import DETAIL_FIELDS, FIELDS
 
 LANDING_KEY = ("ingest_dt", "transaction_id")
@@ -60,11 +60,15 @@ def clean(raw: DataFrame, keys: Sequence[str] = LANDING_KEY) -> DataFrame:
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The rows that `clean` removes, unchanged, with a defect or "duplicate" as the `reason`."""
-    defective = with_event_ts(raw).withColumn("reason", first_defect()).where("reason IS NOT NULL")
-    contested = usable_rows(skip_unique(raw, LANDING_KEY))
-    duplicates = drop_first(contested, LANDING_KEY, [*SURVIVOR_ORDER, "source"])
-    return defective.union(duplicates.withColumn("reason", F.lit("duplicate"))).drop("event_ts")
+    """The rows that `clean` removes, unchanged, with a defect or "duplicate" as the `reason`.
+
+    Whole rows are read once; a second scan reads only the keys, to find those that repeat.
+    """
+    is_usable = F.col("reason").isNull()
+    judged = with_event_ts(mark_repeats(raw, LANDING_KEY)).withColumn("reason", first_defect())
+    suspects = judged.where(F.col("repeats") | ~is_usable).drop("repeats")
+    rejects = drop_first(suspects, LANDING_KEY, [*SURVIVOR_ORDER, "source"], among=is_usable)
+    return rejects.fillna({"reason": "duplicate"}).drop("event_ts")
 
 
 def funnel(raw: DataFrame) -> DataFrame:

@@ -24,26 +24,45 @@ def keep_latest(rows: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> D
 def skip_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs more than once, and now and then one whose key doesn't.
 
-    Most keys are unique, so this leaves little for costlier steps. Joining on a hash keeps the list
-    of keys small, and gives it a shuffle of its own, without which Spark can't split a hot key.
+    Most keys are unique, so this leaves little for costlier steps.
     """
-    repeated = rows.groupBy(*keys).count().where("count > 1")
-    hashes = repeated.select(F.xxhash64(*keys).alias("_hash"))
-    return rows.withColumn("_hash", F.xxhash64(*keys)).join(hashes, "_hash", "semi").drop("_hash")
+    return _join_repeats(rows, keys, "semi")
 
 
-def drop_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The rows that `keep_first` leaves out.
+def mark_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `repeats`, which says whether `skip_unique` would keep a row."""
+    joined = _join_repeats(rows, keys, "left")
+    return joined.withColumn("repeats", F.col("_inverted").isNotNull()).drop("_inverted")
+
+
+def drop_first(
+    rows: DataFrame, keys: Sequence[str], order: Order, among: Column | None = None
+) -> DataFrame:
+    """The rows that `keep_first` leaves out, if it chooses only `among` those that meet a test.
 
     Ranking them by key would send all of a hot key to one task. So rows first compete within their
     input partition, and only those winners then meet under the bare key.
     """
-    salted = [*keys, "_salt"]
+    salted, wins_heat = [*keys, "_salt"], F.col("_rank") == 1
+    if among is not None:
+        order, wins_heat = [among.desc(), *order], wins_heat & among
     heats = _ranked(rows.withColumn("_salt", F.spark_partition_id()), salted, order)
-    finals = _ranked(heats.withColumn("_salt", F.expr("if(_rank = 1, NULL, _salt)")), salted, order)
+    final_salt = F.when(wins_heat, None).otherwise(F.col("_salt"))
+    finals = _ranked(heats.withColumn("_salt", final_salt), salted, order)
     return finals.where("_salt IS NOT NULL OR _rank > 1").drop("_salt", "_rank")
 
 
+def _join_repeats(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to the hashes that repeat, which are cheaper to count and list than keys.
+
+    Inverting them gives them a shuffle of their own, without which Spark can't split a hot key.
+    """
+    key_hash = F.xxhash64(*keys)
+    repeated = rows.groupBy(key_hash.alias("_hash")).count().where("count > 1")
+    inverted = repeated.select(F.bitwise_not("_hash").alias("_inverted"))
+    return rows.join(inverted, F.bitwise_not(key_hash) == F.col("_inverted"), how)
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     # Sorting is fastest when the first eight bytes differ, which those of ids rarely do.
     window = Window.partitionBy("_hash", *keys).orderBy(*order)
