@@ -143,6 +143,22 @@ def test_a_stopped_run_keeps_the_marker_and_is_finished_from_the_lake(lake, monk
     assert lake.progress.choose_day() == DAY1
 
 
+def test_a_run_reads_back_only_the_rows_of_days_that_another_left_pending(lake, monkeypatch):
+    rows, read, scopes = frame(lake.spark, [on(DAY1, "a"), on(DAY2, "b")]), Table.read, []
+    with process.checked(rows, [DAY1]) as (first_day, _):
+        process.store_rows(lake, first_day, [DAY1])
+
+    def noting_read(table, **scope):
+        if table == lake.processed:
+            scopes.append(scope)
+        return read(table, **scope)
+
+    monkeypatch.setattr(Table, "read", noting_read)
+    process.process_rows(lake, rows, [DAY2])
+    assert scopes == [{"ingest_dt": [DAY1]}]
+    assert counts(lake) == {DAY1: 1, DAY2: 1}
+
+
 @pytest.mark.parametrize("step", ["replace", "_write_empty"])
 def test_a_write_that_broke_off_is_done_again_from_the_raw_zone(lake, monkeypatch, step):
     land(lake, on(DAY2, "a"))

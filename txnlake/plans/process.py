@@ -130,8 +130,9 @@ def process_rows(
     """Process the given landing days from `raw`, which must hold all of their rows."""
     with checked(raw, days, contract) as (rows, verdicts):
         store_rows(lake, rows, verdicts.passed)
+        _store_totals(lake, verdicts.passed, rows)
     if verdicts.passed:
-        finish_pending(lake, mirror, contract)
+        finish_pending(lake, mirror, contract, counted=verdicts.passed)
     return verdicts
 
 
@@ -162,17 +163,21 @@ def write_rows(lake: Lake, rows: DataFrame, days: Sequence[str]) -> None:
 
 
 def finish_pending(
-    lake: Lake, mirror: Lake | None = None, contract: Contract = STANDARD_CONTRACT
+    lake: Lake,
+    mirror: Lake | None = None,
+    contract: Contract = STANDARD_CONTRACT,
+    counted: Sequence[str] = (),
 ) -> list[str]:
     """Write the metrics, the exports and last the marker for the pending days, and return these.
 
     This reads stored state only, so it is also how a stopped run is resumed. A day whose write
-    broke off is first stored again from the raw zone, under `contract`.
+    broke off is first stored again from the raw zone, under `contract`. The rows of the `counted`
+    days, whose totals the caller has just stored, aren't read again.
     """
     _settle_open_writes(lake, contract)
     days = lake.progress.pending()
     if days:
-        _store_totals(lake, days)
+        _store_totals(lake, [day for day in days if day not in counted])
         concurrently(
             lake.spark,
             lambda: _store_metrics(lake, days),
@@ -223,9 +228,11 @@ def _settle_open_writes(lake: Lake, contract: Contract) -> None:
         log.error("the write of %s broke off; these days must be run again", ", ".join(broken))
 
 
-def _store_totals(lake: Lake, days: Sequence[str]) -> None:
-    stored = lake.processed.read(ingest_dt=days)
-    lake.totals.replace(totals(stored, ["ingest_dt", *METRIC_KEYS]), ingest_dt=days)
+def _store_totals(lake: Lake, days: Sequence[str], cached: DataFrame | None = None) -> None:
+    if days:
+        rows = lake.processed.read(ingest_dt=days) if cached is None else cached
+        rows = rows.where(F.col("ingest_dt").isin(*days))
+        lake.totals.replace(totals(rows, ["ingest_dt", *METRIC_KEYS]), ingest_dt=days)
 
 
 def _store_metrics(lake: Lake, days: Sequence[str]) -> None:
