@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm import arrays
-from txnlake.llm.scratch import keep, scratch
+from txnlake.llm.scratch import Store, keep, scratch
 from txnlake.llm.tasks import map_batches, map_blocks
 from txnlake.llm.vocabulary import ByteLevelEncoder, TokenizerFile
 from txnlake.operators.dedup import skip_unique
@@ -68,9 +68,8 @@ def prefix_trees(
     tokens attend to the intervals in `ancestors` and to those before them in its own. Each of the
     `conversations` names the node it ends with. A tree outgrows `max_tokens` only to hold one path.
 
-    A conversation of over `max_turns` turns would fit no task and no model. It is cut, at evenly
-    spaced turn numbers, into paths of about that many, which `section` numbers in order. For a
-    whole conversation, `section` is null.
+    A conversation of over `max_turns` turns would fit no task and no model. It is cut into paths
+    of that many, which `section` numbers from 0. For a whole conversation, `section` is null.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, and
     repeated rows are repeated turns. The rows without a `conv_id` are one conversation.
@@ -109,15 +108,33 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
 def _with_sections(turns: DataFrame, max_turns: int) -> DataFrame:
     said = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
     turns = turns.select(F.col("conv_id").cast("long"), "turn", *said)
-    number = F.col("turn").cast("double")
-    width = (F.max(number) - F.min(number) + 1) * max_turns / F.count("*")
-    long = (
-        turns.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(F.count("*").alias("turns"), F.max(number).alias("last"), width.alias("width"))
-        .where(F.col("turns") > max_turns)
+    whole = turns.withColumn("section", F.lit(None).cast("long"))
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = keep(sizes.where(F.col("count") > max_turns), "long-chats")
+    if long.isEmpty():
+        return whole
+    is_long = F.expr("conv_id <=> long_id")
+    with scratch(turns.sparkSession) as store:
+        numbered = _numbered(turns.join(long, is_long, "semi"), store)
+        cut = numbered.selectExpr(*turns.columns, f"number div {max_turns} AS section")
+        return whole.join(long, is_long, "anti").union(keep(cut, "chat-sections"))
+
+
+def _numbered(turns: DataFrame, store: Store) -> DataFrame:
+    """Add each turn's `number` in its conversation, which may be sorted by any number of tasks."""
+    order = "conv_id", F.asc_nulls_last("turn"), "role", "text"
+    placed = store(
+        turns.withColumn("salt", F.spark_partition_id())
+        .repartitionByRange(*order, "salt")
+        .sortWithinPartitions(*order)
+        .withColumn("stretch", F.struct("conv_id", F.spark_partition_id().alias("task")))
+        .withColumn("place", F.monotonically_increasing_id())
     )
-    joined = turns.join(keep(long, "long-chats"), F.expr("conv_id <=> long_id"), "left")
-    return joined.withColumn("section", F.floor(F.coalesce(number, "last") / F.col("width")))
+    stretches = placed.groupBy("stretch").agg(F.count("*"), F.min("place"))
+    so_far = F.sum("turns").over(Window.partitionBy("stretch.conv_id").orderBy("first"))
+    shift = (so_far - F.col("turns") - F.col("first")).alias("shift")
+    shifts = store(stretches.toDF("stretch", "turns", "first").select("stretch", shift))
+    return placed.join(shifts, "stretch").withColumn("number", F.col("place") + F.col("shift"))
 
 
 def _in_tree_order(turns: DataFrame) -> DataFrame:
