@@ -19,6 +19,16 @@ def test_probing_finds_every_code_within_the_radius(substring):
         assert np.array_equal(tables.within(codes[0], radius), np.flatnonzero(distances <= radius))
 
 
+@pytest.mark.parametrize("remembered", [3, 10_000])
+def test_remembered_probes_serve_other_queries_and_radii(monkeypatch, remembered):
+    monkeypatch.setattr("txnlake.llm.neighbours._PROBES_REMEMBERED", remembered)
+    codes = np.random.default_rng(0).integers(0, 256, (301, 16), np.uint8)
+    tables = SubstringTables(codes)
+    for number, code in enumerate(codes):
+        distances, radius = np.bitwise_count(codes ^ code).sum(axis=1), 40 + number % 30
+        assert np.array_equal(tables.within(code, radius), np.flatnonzero(distances <= radius))
+
+
 def test_the_learnt_rotation_finds_the_corners_of_a_turned_cube():
     rng = np.random.default_rng(0)
     corners = rng.choice([-1.0, 1.0], (2000, 3)) @ np.linalg.qr(rng.normal(size=(3, 3)))[0]

@@ -23,6 +23,7 @@ from txnlake.llm.tasks import add_columns, batch_maker
 
 _HITS = "query_id long, vec_id long, distance double, hamming int"
 _ROTATION_STEPS = 20
+_PROBES_REMEMBERED = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -80,15 +81,19 @@ class Coder:
 
 
 class SubstringTables:
-    """One hash table for each substring of a shard's codes, which are rows of unsigned numbers."""
+    """One hash table for each substring of a shard's codes, which are rows of unsigned numbers.
+
+    Many queries agree in a substring, so what a probe finds is remembered, as a bitmap of rows.
+    """
 
     def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        self._keys = np.arange(1 << 8 * codes.itemsize)
-        buckets = (codes + np.arange(codes.shape[1]) * len(self._keys)).ravel()
+        self._bits_set = np.bitwise_count(np.arange(1 << 8 * codes.itemsize))
+        buckets = (codes + np.arange(codes.shape[1]) * len(self._bits_set)).ravel()
         self._rows = np.argsort(buckets, kind="stable") // codes.shape[1]
-        self._sizes = np.bincount(buckets, minlength=codes.shape[1] * len(self._keys))
+        self._sizes = np.bincount(buckets, minlength=codes.shape[1] * len(self._bits_set))
         self._starts = arrays.offsets_of(self._sizes)
+        self._words = codes.view(f"u{math.gcd(codes[0].nbytes, 8)}").T.copy()
+        self._probed: dict[tuple[int, int, int], np.ndarray] = {}
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """The rows of all codes that differ from `code` in at most `radius` bits.
@@ -96,13 +101,24 @@ class SubstringTables:
         With radius = m * r + a, one of the first a + 1 substrings differs in at most r bits, or
         one of the others in fewer than r.
         """
-        reach = (radius - np.arange(len(code))) // len(code)
-        table, flipped = np.nonzero(np.bitwise_count(self._keys) <= reach[:, None])
-        buckets = table * len(self._keys) + (code[table] ^ flipped)
-        is_found = np.zeros(len(self._codes), bool)
-        is_found[self._rows[arrays.ranges(self._starts[buckets], self._sizes[buckets])]] = True
-        rows = np.flatnonzero(is_found)
-        return rows[np.bitwise_count(self._codes[rows] ^ code).sum(axis=1) <= radius]
+        found = [
+            self._probe(table, key, (radius - table) // len(code))
+            for table, key in enumerate(code.tolist())
+        ]
+        rows = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(found)).view(bool))
+        differing = self._words.take(rows, axis=1) ^ code.view(self._words.dtype)[:, None]
+        return rows[np.bitwise_count(differing).sum(axis=0, dtype=np.int32) <= radius]
+
+    def _probe(self, table: int, key: int, reach: int) -> np.ndarray:
+        """The rows that a table lists under the keys within `reach` bits of `key`."""
+        if (table, key, reach) not in self._probed:
+            if len(self._probed) >= _PROBES_REMEMBERED:
+                self._probed.clear()
+            buckets = table * len(self._bits_set) + (key ^ np.flatnonzero(self._bits_set <= reach))
+            is_found = np.zeros(self._words.shape[1], bool)
+            is_found[self._rows[arrays.ranges(self._starts[buckets], self._sizes[buckets])]] = True
+            self._probed[table, key, reach] = np.packbits(is_found)
+        return self._probed[table, key, reach]
 
 
 @dataclass(frozen=True, eq=False)
@@ -222,7 +238,9 @@ def _nearest(shard: pa.Table, block: pa.Table, k: int, radius: int | None, subst
     hits = {}
     for query_id, vector, code in zip(*unpack(block)):
         rows = candidates(query_id, code)
-        distances = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
+        gaps = vectors.take(rows, axis=0)
+        gaps -= vector
+        distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
         listed = set()
         for at in np.argsort(distances, kind="stable"):
             listed.add(ids[rows[at]])
