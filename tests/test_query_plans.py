@@ -35,6 +35,7 @@ def test_duplicates_are_thinned_before_the_shuffle_and_times_parsed_once(spark,
         analytics.metrics_rollup,
         analytics.customer_metrics,
         analytics.approx_heavy_customers,
+        quality.cleaning_funnel,
         quality.contract_custom_rules,
         quality.raw_column_profile,
         quality.schema_drift_report,
@@ -61,6 +62,13 @@ def test_rejects_take_one_scan_of_whole_rows_and_one_of_keys(spark, sample_dir,
     assert plan.count("RLIKE") == 1
 
 
+def test_the_funnel_parses_times_once_and_shuffles_only_aggregates(spark, sample_dir, capsys):
+    plan = final_plan(quality.cleaning_funnel(spark, sample_dir), capsys)
+    assert plan.count("RLIKE") == 1
+    assert plan.count("Exchange") == 2
+    assert len(re.findall(r"Exchange .*\n.*Aggregate.*partial_", plan)) == 2
+
+
 def test_reading_a_day_opens_only_its_files_and_columns(spark, lake, capsys):
     lake.processed.write(frame(spark, [processed(), processed(event_time=DAY2)], schema.PROCESSED))
     _, rows = lake.read_day(DAY1)

@@ -72,24 +72,33 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 
 def funnel(raw: DataFrame) -> DataFrame:
-    """Per landing day and source, how many rows each cleaning rule removes and how many survive."""
-    keys = ["ingest_dt", "source"]
-    defects = (
+    """Per landing day and source, how many rows each cleaning rule removes and how many survive.
+
+    The table is read once. Every row is tallied under its source and defect, and a usable one also
+    competes for its id. One aggregate does both, and thins hot keys out before the shuffle.
+    """
+    is_tally = F.col("is_tally")
+    entries = (
         with_event_ts(raw)
         .withColumn("defect", first_defect())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("raw_rows"),
-            *(F.count_if(F.col("defect") == name).alias(name) for name in DEFECTS),
-            F.count_if(F.col("defect").isNull()).alias("usable"),
-        )
+        .withColumn("is_tally", F.explode(F.lit([True, False])))
+        .where(is_tally | F.col("defect").isNull())
+        .withColumn("key", F.when(is_tally, F.col("source")).otherwise(F.col("transaction_id")))
     )
-    clean_rows = F.coalesce("count", F.lit(0))
-    return defects.join(survivors(raw).groupBy(*keys).count(), keys, "left").select(
-        *keys,
-        "raw_rows",
-        *DEFECTS,
-        (F.col("usable") - clean_rows).alias("duplicate"),
+    winner = F.min(F.when(~is_tally, F.struct(*SURVIVOR_ORDER, "source")))["source"]
+    # The hash comes first because the aggregate sorts, and ids mostly begin alike.
+    keys = [F.xxhash64("ingest_dt", "key"), "ingest_dt", "key", "is_tally", "defect"]
+    groups = entries.groupBy(*keys).agg(F.count_if(is_tally).alias("rows"), winner.alias("winner"))
+
+    def tallied(defect: str | None) -> Column:
+        return F.sum(F.when(F.col("defect").eqNullSafe(defect), F.col("rows")).otherwise(0))
+
+    source = F.when(is_tally, F.col("key")).otherwise(F.col("winner")).alias("source")
+    clean_rows = F.count_if(~is_tally)
+    return groups.groupBy("ingest_dt", source).agg(
+        F.sum("rows").alias("raw_rows"),
+        *(tallied(name).alias(name) for name in DEFECTS),
+        (tallied(None) - clean_rows).alias("duplicate"),
         clean_rows.alias("clean_rows"),
-        (clean_rows / F.col("raw_rows")).alias("clean_share"),
+        (clean_rows / F.sum("rows")).alias("clean_share"),
     )
