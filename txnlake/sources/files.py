@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from functools import cache
+from operator import attrgetter
 from posixpath import dirname
 from urllib.parse import quote
 
@@ -34,8 +35,7 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._new_path = self._hadoop.Path
+        self._new_path = self._java("hadoop.fs.Path")
         self._fs = self._new_path(uri).getFileSystem(self._configuration)
         self.uri = self._fs.makeQualified(self._new_path(uri)).toString().rstrip("/")
 
@@ -66,8 +66,8 @@ class Folder:
         if not found:
             return []
         # Printing the array in the JVM takes one call instead of several for every path.
-        arrays = self._spark._jvm.org.apache.commons.lang3.ArrayUtils
-        printed = arrays.toString(self._hadoop.FileUtil.stat2Paths(found))[1:-1]
+        paths = self._java("hadoop.fs.FileUtil.stat2Paths")(found)
+        printed = self._java("commons.lang3.ArrayUtils.toString")(paths)[1:-1]
         return sorted(path[1:] for path in f",{printed}".split(f",{self.uri}")[1:])
 
     def read_text(self, name: str) -> str | None:
@@ -155,9 +155,11 @@ class Folder:
 
     def install(self, moves: Mapping[str, str]) -> None:
         """Make finished files the new versions of their targets, each in one step."""
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._configuration)
-        options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        new_context = self._java("hadoop.fs.FileContext.getFileContext")
+        context = new_context(self._fs.getUri(), self._configuration)
+        rename = self._java("hadoop.fs.Options.Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
         self._rename_all(moves, lambda source, target: context.rename(source, target, options))
 
     @contextmanager
@@ -189,6 +191,9 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    def _java(self, name: str):
+        return _resolved(self._spark._jvm, f"org.apache.{name}")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, which every executor can reach.
@@ -209,6 +214,12 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/txnlake/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _resolved(jvm, name: str):
+    """A Java class or static method. Finding it searches the class path for each part of a name."""
+    return attrgetter(name)(jvm)
+
+
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="txnlake-", ignore_cleanup_errors=True)
