@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm import samples
+from txnlake.errors import MissingInput
 from txnlake.llm import queries
-from txnlake.llm.neighbours import Coder, Design, SubstringTables, build_index
+from txnlake.llm.neighbours import Coder, Design, Index, SubstringTables, build_index
 from txnlake.session import local_table
 
 
@@ -76,3 +78,18 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_is_found_without_another_vector(spark, rows):
     assert build_index(vectors(spark, rows)).search(vectors(spark, rows)).collect() == []
+
+
+@pytest.mark.parametrize("count", [300, 0])
+def test_a_saved_index_finds_the_same_and_is_never_overwritten(spark, tmp_path, count):
+    table = vectors(spark, enumerate(np.random.default_rng(2).normal(size=(count, 8)).tolist()))
+    with pytest.raises(MissingInput):
+        Index.load(spark, str(tmp_path))
+    index = build_index(table, design=Design(2, 16, shard_rows=100))
+    index.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(str(tmp_path))
+    loaded, asked = Index.load(spark, str(tmp_path)), table.where("vec_id % 50 = 0")
+    assert (loaded.size, loaded.design, loaded.radius) == (count, index.design, index.radius)
+    found = sorted(loaded.search(asked).collect())
+    assert len(found) == count // 5 and found == sorted(index.search(asked).collect())

@@ -3,6 +3,7 @@ import zlib
 import pytest
 
 from tests.llm import samples
+from txnlake.errors import MissingInput
 from txnlake.llm import quality, queries
 from txnlake.session import local_table
 
@@ -62,3 +63,16 @@ def test_without_trusted_documents_everything_passes(spark):
     assert [row.score for row in scored.collect()] == [1, 1]
     nothing = samples.documents(spark, [])
     assert quality.train(nothing, trusted(spark, [1])).score(nothing).collect() == []
+
+
+@pytest.mark.parametrize("trusted_ids", [range(1, 100, 5), []], ids=["learnt", "nothing trusted"])
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, trusted_ids):
+    rows = [(n, samples.prose(100, n) if n % 5 else junk(n)) for n in range(100)]
+    docs = samples.documents(spark, rows)
+    with pytest.raises(MissingInput):
+        quality.QualityModel.load(spark, str(tmp_path))
+    model = quality.train(docs, trusted(spark, trusted_ids))
+    model.save(spark, str(tmp_path))
+    loaded = quality.QualityModel.load(spark, str(tmp_path))
+    assert loaded.prior == model.prior
+    assert sorted(loaded.score(docs).collect()) == sorted(model.score(docs).collect())

@@ -9,18 +9,22 @@ Vectors are dealt to shards by id, and every block of queries visits every shard
 than one shard and one block, however many vectors share a code.
 """
 
+import json
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnlake.errors import MissingInput
 from txnlake.llm import arrays
 from txnlake.llm.scratch import keep
 from txnlake.llm.tasks import add_columns, batch_maker
+from txnlake.sources.files import Folder
 
+_INDEX_FILE = "index.json"
 _HITS = "query_id long, vec_id long, distance double, hamming int"
 _ROTATION_STEPS = 20
 _PROBES_REMEMBERED = 1 << 14
@@ -165,6 +169,28 @@ class Index:
         share = pairs.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
         return 1.0 if share is None else share
 
+    def save(self, path: str) -> None:
+        """Store the index in a folder that holds none yet.
+
+        Its description is written last, so an index whose write broke off can't be loaded.
+        """
+        self.rows.write.parquet(f"{path}/rows")
+        parts = {"coder": asdict(self.coder), "design": asdict(self.design)}
+        described = parts | {"size": self.size, "radius": self.radius}
+        content = json.dumps(described, default=np.ndarray.tolist)
+        Folder(self.rows.sparkSession, path).write_text(_INDEX_FILE, content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Index":
+        """The index saved in a folder. Raises `MissingInput` if there is no whole one."""
+        content = Folder(spark, path).read_text(_INDEX_FILE)
+        if content is None:
+            raise MissingInput(f"there is no vector index at {path}")
+        saved = json.loads(content)
+        coder = Coder(**{name: np.array(values) for name, values in saved["coder"].items()})
+        rows = spark.read.parquet(f"{path}/rows")
+        return cls(rows, saved["size"], coder, Design(**saved["design"]), saved["radius"])
+
 
 def build_index(
     vectors: DataFrame, k: int = 10, target_recall: float = 0.99, design: Design = Design()

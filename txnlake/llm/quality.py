@@ -9,17 +9,22 @@ The model is linear in how far a text's statistics lie outside the usual range o
 It knows no words, so it carries over to any language that those cover.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.errors import MissingInput
 from txnlake.llm import arrays
 from txnlake.llm.scratch import scratch
 from txnlake.llm.tasks import add_columns, map_batches
+from txnlake.sources.files import Folder
+
+_MODEL_FILE = "quality_model.json"
 
 # Kinds of bytes whose shares are statistics: small and capital letters, digits, blanks, line ends,
 # sentence ends, inner punctuation, symbols, and the bytes of characters outside ASCII.
@@ -70,6 +75,21 @@ class QualityModel:
 
         return add_columns(docs, scores, "score double", F.col("text"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder, so that later crawls are judged by the same standard."""
+        content = json.dumps(asdict(self), default=np.ndarray.tolist)
+        Folder(spark, path).write_text(_MODEL_FILE, content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model last saved in a folder. Raises `MissingInput` if there is none."""
+        content = Folder(spark, path).read_text(_MODEL_FILE)
+        if content is None:
+            raise MissingInput(f"there is no quality model at {path}")
+        saved = json.loads(content)
+        vectors = (np.array(saved[name]) for name in ("centre", "spread", "weights"))
+        return cls(*vectors, saved["prior"])
+
 
 def train(docs: DataFrame, trusted: DataFrame, sample_rows: int = 20_000) -> QualityModel:
     """Learn from all of `docs` as unlabelled, and from those whose `doc_id` is in `trusted`.
