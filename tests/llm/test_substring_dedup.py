@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import samples
-from txnlake.llm import queries
+from txnlake.llm import queries, substring_dedup
 from txnlake.llm.substring_dedup import remove_repeats
 from txnlake.llm.suffix_array import common_prefixes, suffix_array
 
@@ -77,6 +77,30 @@ def test_crowded_anchors_change_no_result(spark, window, crowded_bytes):
     assert outcome(found) == brute_force(rows, window)
 
 
+def test_a_common_passage_is_not_anchored_again_for_each_document(spark, monkeypatch):
+    # Made-up near copies: one passage of about 80 segments, under a different number each time.
+    passage = samples.prose(450, 1)
+    rows = [(n, f"{n} {passage}") for n in range(300)]
+    anchored, shared_segments = [], substring_dedup._shared_segments
+
+    def counting(pieces, *arguments):
+        anchored.append(pieces.count())
+        return shared_segments(pieces, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_shared_segments", counting)
+    found = remove_repeats(samples.documents(spark, rows), crowded_bytes=20_000)
+    assert outcome(found) == brute_force(rows, 100)
+    assert len(rows) < sum(anchored) < 5 * len(rows)
+
+
+def test_a_crowd_of_repeated_rows_is_one_document(spark):
+    passage = samples.prose(60, 1)
+    rows = [(1, f"<{passage}>"), (2, f"({passage})")] * 200
+    found = remove_repeats(samples.documents(spark, rows), crowded_bytes=1000)
+    kept = sorted((row.doc_id, bytes(row.kept).decode()) for row in found.collect())
+    assert kept == [rows[0]] * 200 + [(2, "()")] * 200
+
+
 def test_repeated_rows_shared_ids_and_missing_ids(spark):
     one, other = samples.prose(30, 1), samples.prose(30, 2)
     rows = [(1, one), (1, one), (2, one), (2, one), (None, one), (3, f"a{other}"), (3, f"b{other}")]

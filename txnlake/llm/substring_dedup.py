@@ -7,9 +7,10 @@ equal anchors, and neighbouring windows mostly share theirs, so they travel as o
 1. Anchors are counted. A segment whose anchor occurs once holds no repeat and isn't sent anywhere.
 2. The other segments are shuffled by anchor. A task builds the suffix array of each block of them,
    and finds equal windows as neighbours with a long common prefix.
-3. The segments of a crowded anchor would overload their task. They go through the same steps again
-   with longer anchors, which tell them apart. Each pass sends on only the first of identical
-   pieces, so what can't be told apart shrinks instead.
+3. The segments of a crowded anchor would overload their task, so they are spread over *shards*.
+   A window with an earlier equal in its shard is settled there. Only the others go through the same
+   steps again, with longer anchors that tell them apart. Each pass sends on only the first of
+   identical pieces, so what can't be told apart shrinks instead.
 """
 
 from collections.abc import Iterator
@@ -48,7 +49,7 @@ def remove_repeats(
     the input's UTF-8 bytes, may overlap, and never cross documents. Adds `removed`, the maximal
     removed runs as byte offsets `(start, end)`, and `kept`, the remaining bytes. With
     `whole_characters` the runs grow to the ends of the characters they touch, so that `kept` is
-    valid UTF-8. `crowded_bytes` is the most that one anchor sends to a task; it changes no result.
+    valid UTF-8. An anchor is split into shards of about `crowded_bytes`; that changes no result.
 
     Null, empty and short texts lose nothing. Repeated rows are one document and get one result.
     Different texts under one id are ordered by their hashes. Rows without an id take no part.
@@ -84,20 +85,21 @@ def _repeated_spans(
         copies = _later_copies(pieces, store)
         yield copies.withColumnRenamed("origin", "start")
         segments = _shared_segments(pieces, copies, window, anchor_bytes, store)
-        is_crowded = F.col("load") > most_bytes
-        yield store(
+        judged = store(
             map_blocks(
-                segments.where(~is_crowded).repartition("anchor").sortWithinPartitions("anchor"),
-                partial(_later_windows, window=window),
-                "doc_id long, variant long, start long, end long",
+                _in_shards(segments, most_bytes),
+                partial(_judge_windows, window=window),
+                f"{_PLACE_SCHEMA}, end long, repeated boolean, bytes binary",
                 sized_by="bytes",
                 block_bytes=_SORTED_AT_ONCE,
-                together="anchor",
+                together="shard",
             )
         )
-        if segments.where(is_crowded).isEmpty():
+        yield judged.where("repeated").select(*_PLACE, "end").withColumnRenamed("origin", "start")
+        unsettled = judged.where(~F.col("repeated")).select(*_PLACE, "bytes")
+        if unsettled.isEmpty():
             return
-        pieces = store(segments.where(is_crowded).select(*_PLACE, "bytes").distinct())
+        pieces = store(unsettled)
 
 
 def _later_copies(pieces: DataFrame, store: Store) -> DataFrame:
@@ -137,6 +139,21 @@ def _shared_segments(
     return store(map_batches(listed, _copy_segments, schema))
 
 
+def _in_shards(segments: DataFrame, most_bytes: float) -> DataFrame:
+    """Bring each anchor's segments together: in one `shard`, or in several if it is `crowded`."""
+    is_crowded = F.col("load") > most_bytes
+    part = F.pmod(F.xxhash64(*_PLACE), F.ceil(F.col("load") / max(most_bytes, 1)))
+    shard = F.when(is_crowded, F.xxhash64("anchor", part)).otherwise(F.col("anchor"))
+    # Repeated rows have the same places, so no number of shards would part their segments.
+    return (
+        segments.where(~is_crowded)
+        .union(segments.where(is_crowded).distinct())
+        .select(*_PLACE, shard.alias("shard"), is_crowded.alias("crowded"), "bytes")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+    )
+
+
 def _find_segments(block: pa.RecordBatch, window: int, anchor_bytes: int) -> list:
     """List each piece's segments. `hits` counts the places of the anchor within a segment."""
     data, offsets = arrays.flat_bytes(block["bytes"])
@@ -199,8 +216,12 @@ def _copy_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             yield [doc_id, variant, origin + start, anchor, load, content]
 
 
-def _later_windows(block: pa.RecordBatch, window: int) -> list:
-    """The spans of a block's segments that are covered by windows with an earlier equal."""
+def _judge_windows(block: pa.RecordBatch, window: int) -> list:
+    """The spans of a block's segments that are covered by windows with an earlier equal.
+
+    Those are `repeated`. The other windows of a crowded anchor may have an earlier equal in another
+    shard, so their spans are returned too, with their bytes.
+    """
     data, offsets = arrays.flat_bytes(block["bytes"])
     doc_id, variant, origin = (block[name].to_numpy() for name in _PLACE)
     lengths = np.diff(offsets)
@@ -216,12 +237,17 @@ def _later_windows(block: pa.RecordBatch, window: int) -> list:
     rank[by_document] = arrays.owners(arrays.runs(doc_id[by_document], variant[by_document])[1])
     segment_at, to_document = arrays.owners(lengths), origin - offsets[:-1]
     place = ((rank << 32) + to_document)[segment_at[suffixes]] + suffixes
-    later = np.sort(suffixes[place > np.minimum.reduceat(place, firsts).repeat(equals)])
-
-    firsts, count = arrays.runs(later - np.arange(len(later)), segment_at[later])
-    segment = segment_at[later[firsts]]
-    start = later[firsts] + to_document[segment]
-    return [doc_id[segment], variant[segment], start, start + count + window - 1]
+    is_later = np.zeros(len(data), bool)
+    is_later[suffixes] = place > np.minimum.reduceat(place, firsts).repeat(equals)
+
+    is_crowded = block["crowded"].to_numpy(zero_copy_only=False).repeat(lengths)
+    at = np.flatnonzero(is_later | (is_window & is_crowded))
+    firsts, count = arrays.runs(at - np.arange(len(at)), segment_at[at], is_later[at])
+    at, length = at[firsts], count + window - 1
+    segment, repeated = segment_at[at], is_later[at]
+    start, carried = at + to_document[segment], np.where(repeated, 0, length)
+    content = arrays.binary_column(data[arrays.ranges(at, carried)], arrays.offsets_of(carried))
+    return [doc_id[segment], variant[segment], start, start + length, repeated, content]
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> list:
